@@ -1,0 +1,20 @@
+WITH deliveries AS (
+    SELECT order_id, runner_id,
+           CASE WHEN regexp_full_match(trim(pickup_time), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN TRY_CAST(trim(pickup_time) AS TIMESTAMP) END AS pickup_ts,
+           CASE WHEN NOT (distance IS NULL OR lower(trim(distance)) IN ('', 'null', 'nan')) THEN TRY_CAST(regexp_replace(distance, '[^0-9.]', '', 'g') AS DOUBLE) END AS distance_km,
+           CASE WHEN NOT (duration IS NULL OR lower(trim(duration)) IN ('', 'null', 'nan')) THEN TRY_CAST(regexp_replace(duration, '[^0-9.]', '', 'g') AS DOUBLE) END AS duration_min,
+           (cancellation IS NULL OR lower(trim(cancellation)) IN ('', 'null', 'nan')) AS delivered,
+           CASE WHEN NOT (cancellation IS NULL OR lower(trim(cancellation)) IN ('', 'null', 'nan')) THEN cancellation END AS cancellation_reason
+    FROM (SELECT DISTINCT order_id, runner_id, pickup_time, distance, duration, cancellation FROM runner_orders)
+),
+prep AS (
+    SELECT o.order_id, o.pizzas, CAST(epoch(p.pickup_ts) - epoch(o.t) AS BIGINT) AS s
+    FROM (SELECT order_id, count(*) AS pizzas, min(order_time) AS t FROM customer_orders GROUP BY order_id) o
+    JOIN (SELECT order_id, min(pickup_ts) AS pickup_ts FROM deliveries
+          WHERE delivered AND pickup_ts IS NOT NULL GROUP BY order_id) p USING (order_id)
+    WHERE o.t IS NOT NULL
+)
+SELECT pizzas, count(*) AS orders,
+       CAST((sign(sum(s) * 100) * ((2 * abs(sum(s) * 100) + (count(*) * 60)) // (2 * (count(*) * 60)))) / 100 AS DECIMAL(18,2)) AS avg_prep_minutes
+FROM prep GROUP BY pizzas

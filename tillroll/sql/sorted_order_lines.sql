@@ -1,0 +1 @@
+SELECT * FROM customer_orders ORDER BY order_id, order_time NULLS LAST
