@@ -39,22 +39,21 @@ def is_null_text(c: Column | str) -> Column:
     return c.isNotNull() & F.lower(F.trim(c)).isin("null", "nan")
 
 
-def id_tokens(c: Column | str) -> Column:
-    """Kept tokens of a comma-separated id list: trimmed, non-empty, all digits."""
-    tokens = F.transform(F.split(_c(c), ","), lambda t: F.trim(t))
-    return F.filter(tokens, lambda t: t.rlike("^[0-9]+$"))
+# A comma-separated item that is all digits once surrounding spaces are trimmed.
+ID_ITEM_PATTERN = r"(?:^|,) *([0-9]+) *(?=,|$)"
 
 
 def parse_id_list(c: Column | str) -> Column:
     """Comma-separated ids as ``array<int>`` in list order, repeats kept.
 
-    Missing text gives an empty array, never NULL. Tokens are trimmed; empty tokens
-    and tokens that are not all digits are dropped.
+    Items are trimmed of spaces; empty items and items that are not all digits are
+    dropped, as are ids too large for an int. Missing text (NULL, '', 'null',
+    'nan') has no digit items, so it gives an empty array, never NULL. One regular
+    expression pass extracts the items; no per-element lambda runs.
     """
-    c = _c(c)
-    ids = F.transform(id_tokens(c), lambda t: t.try_cast("int"))
-    ids = F.filter(ids, lambda x: x.isNotNull())
-    return F.when(is_missing(c), F.array().cast("array<int>")).otherwise(ids)
+    items = F.regexp_extract_all(_c(c), F.lit(ID_ITEM_PATTERN), 1)
+    ids = F.array_compact(items.try_cast("array<int>"))
+    return F.coalesce(ids, F.array().cast("array<int>"))
 
 
 def measure_digits(c: Column | str) -> Column:

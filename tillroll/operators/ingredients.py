@@ -9,7 +9,7 @@ partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lookup import check_bounded, map_value
@@ -218,38 +218,53 @@ def _final_ids(recipe: Column) -> Column:
     return F.concat(kept, F.col("extra_ids"))
 
 
+def _topping_order(toppings: DataFrame) -> tuple[Column, Column]:
+    """Toppings ranked by lower-cased name, then name, then id.
+
+    Returns (``map<topping_id, rank>``, ``array<name>`` indexed by rank) as values.
+    """
+    check_bounded(toppings, what="pizza_toppings")
+    ranked = toppings.select(
+        "topping_id",
+        "topping_name",
+        F.row_number()
+        .over(Window.orderBy(F.lower("topping_name"), F.col("topping_name"), F.col("topping_id")))
+        .alias("rank"),
+    )
+    ranks = map_value(ranked, "topping_id", "rank")
+    names = ranked.select(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "topping_name"))), lambda e: e["topping_name"])
+    ).scalar()
+    return ranks, names
+
+
 def ingredient_labels_full(
     lines: DataFrame, recipes: DataFrame, toppings: DataFrame, names: DataFrame
 ) -> DataFrame:
     """Per named line, 'Name: ' + its full ingredient list, 'Nx' on repeats.
 
-    Entries are sorted by lower-cased name, then name.
+    Entries are sorted by lower-cased name, then name. Each topping id becomes its
+    rank in that order, so a line's list is an integer sort, and the repeats of a
+    rank are the span between its first and last position in the sorted list.
     """
+    ranks, ordered_names = _topping_order(toppings)
     rows = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id").withColumns(
-        {"_names": topping_names(toppings), "_recipes": recipe_ids(recipes)}
+        {"_ranks": ranks, "_ordered": ordered_names, "_recipes": recipe_ids(recipes)}
     )
     recipe = F.coalesce(F.element_at(F.col("_recipes"), F.col("pizza_id")), F.array().cast("array<int>"))
-    ids = F.filter(_final_ids(recipe), lambda x: F.element_at(F.col("_names"), x).isNotNull())
-    rows = rows.withColumn("_ids", ids)
-    counted = F.transform(
-        F.array_distinct("_ids"),
-        lambda x: F.struct(
-            F.lower(F.element_at(F.col("_names"), x)).alias("lower"),
-            F.element_at(F.col("_names"), x).alias("name"),
-            F.size(F.filter("_ids", lambda y: y == x)).alias("n"),
-        ),
-    )
-    entries = F.transform(
-        F.array_sort(counted),
-        lambda e: F.when(e["n"] > 1, F.concat(e["n"].cast("string"), F.lit("x"), e["name"])).otherwise(
-            e["name"]
-        ),
-    )
+    ranked = F.array_compact(F.transform(_final_ids(recipe), lambda x: F.element_at(F.col("_ranks"), x)))
+    rows = rows.withColumn("_sorted", F.array_sort(ranked)).withColumn("_desc", F.reverse("_sorted"))
+    last = F.size("_sorted") + 1
+
+    def entry(r: Column) -> Column:
+        n = last - F.array_position(F.col("_desc"), r) - F.array_position(F.col("_sorted"), r) + 1
+        name = F.element_at(F.col("_ordered"), r.cast("int"))
+        return F.when(n > 1, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
+
+    entries = F.transform(F.array_distinct("_sorted"), entry)
     return rows.select(
         "order_id",
-        F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(entries, LIST_SEPARATOR)).alias(
-            "ingredients"
-        ),
+        F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(entries, LIST_SEPARATOR)).alias("ingredients"),
     )
 
 
@@ -268,30 +283,35 @@ def ingredient_usage(
     """Uses of each topping in delivered pizzas; an exclusion removes the topping
     from every line of its order.
 
-    Recipe uses are first counted per (order, topping) and exclusions reduced to
-    distinct (order, topping) pairs, so the anti join compares two aggregates that
-    are already partitioned alike; a hot order is collapsed by partial aggregation
-    before it crosses the shuffle.
+    One pass tags every recipe, exclusion and extra id of each delivered line and
+    counts them per (order, topping) with map-side partial aggregation, so a hot
+    order collapses before the shuffle and no join is needed: a topping's recipe
+    uses in an order count unless that order excludes it, and extras always count.
     """
+    base, excluded, extra = 0, 1, 2
     done = delivered_lines(lines, deliveries).withColumn("_recipes", recipe_ids(recipes))
     recipe = F.coalesce(F.element_at(F.col("_recipes"), F.col("pizza_id")), F.array().cast("array<int>"))
-    base = (
-        done.select("order_id", F.explode(recipe).alias("topping_id"))
-        .groupBy("order_id", "topping_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+
+    def tagged(ids, kind: int) -> Column:
+        return F.transform(ids, lambda x: F.struct(x.alias("topping_id"), F.lit(kind).alias("kind")))
+
+    uses = done.select(
+        "order_id",
+        F.explode(
+            F.concat(tagged(recipe, base), tagged(F.col("exclusion_ids"), excluded), tagged(F.col("extra_ids"), extra))
+        ).alias("u"),
     )
-    excluded = done.select("order_id", F.explode("exclusion_ids").alias("topping_id")).distinct()
-    kept = (
-        base.join(excluded, ["order_id", "topping_id"], "left_anti")
-        .groupBy("topping_id")
-        .agg(F.sum("n").alias("n"))
+    per_order = uses.groupBy("order_id", F.col("u.topping_id").alias("topping_id")).agg(
+        F.count_if(F.col("u.kind") == base).alias("base"),
+        F.count_if(F.col("u.kind") == excluded).alias("excluded"),
+        F.count_if(F.col("u.kind") == extra).alias("extra"),
     )
-    extras = (
-        done.select(F.explode("extra_ids").alias("topping_id"))
-        .groupBy("topping_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+    counted = per_order.select(
+        "topping_id",
+        (F.when(F.col("excluded") > 0, F.lit(0)).otherwise(F.col("base")) + F.col("extra")).alias("n"),
     )
-    return _name_counts(kept.unionByName(extras), toppings, "n")
+    per_topping = counted.groupBy("topping_id").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    return _name_counts(per_topping, toppings, "n")
 
 
 def ingredient_usage_per_line(

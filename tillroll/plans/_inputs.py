@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
-from tillroll.sources.readers import read_source
+from tillroll.sources.readers import read_source, spread
 
 # Namespace the jobs publish their tables in unless told otherwise.
 DEFAULT_NAMESPACE = "tillroll"
@@ -16,8 +16,8 @@ def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed order lines."""
-    return cleaning.clean_order_lines(raw(spark, source_dir, "customer_orders"))
+    """Typed order lines; parsing runs on all cores even when the source is one split."""
+    return cleaning.clean_order_lines(spread(raw(spark, source_dir, "customer_orders")))
 
 
 def deliveries(spark: SparkSession, source_dir: str) -> DataFrame:

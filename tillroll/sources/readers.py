@@ -38,6 +38,10 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
         )
 
 
+# Sources whose file schema was already checked in this process: (path, declared, files).
+_VERIFIED: set[tuple[str, str, tuple[str, ...]]] = set()
+
+
 def read_source(
     spark: SparkSession,
     source_dir: str,
@@ -48,12 +52,33 @@ def read_source(
     """Read raw table ``table`` from ``source_dir`` with its declared schema."""
     declared = schema if schema is not None else SOURCE_SCHEMAS[table]
     path = source_path(source_dir, table)
+    df = spark.read.schema(declared).parquet(path)
     if verify:
-        check_schema(spark.read.parquet(path).schema, declared, table)
-    return spark.read.schema(declared).parquet(path)
+        # Reading footers costs a Spark job; a set of files is checked once per process.
+        key = (path, declared.simpleString(), tuple(sorted(df.inputFiles())))
+        if key not in _VERIFIED:
+            check_schema(spark.read.parquet(path).schema, declared, table)
+            _VERIFIED.add(key)
+    return df
 
 
 def read_sources(
     spark: SparkSession, source_dir: str, *tables: str, verify: bool = True
 ) -> list[DataFrame]:
     return [read_source(spark, source_dir, t, verify=verify) for t in tables]
+
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read in fewer splits than the session has cores.
+
+    A source written as one file with one large row group is read by a single task,
+    and every per-row expression after the scan (id-list parsing, label building)
+    then runs serially. Such an input is redistributed round-robin over the cores.
+    An input already read in enough splits, as any large table on a cluster is, is
+    returned unchanged, so no shuffle is added where the scan is already parallel.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
