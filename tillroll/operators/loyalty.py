@@ -60,20 +60,36 @@ def visit_days(sales: DataFrame) -> DataFrame:
     )
 
 
+# A sale's rank for "first purchase": the day in the high bits, then the product id
+# offset to be non-negative, with a missing product after every real one.
+_PRODUCT_BITS = 33
+_PRODUCT_OFFSET = 2**31
+_NO_PRODUCT = 2**32
+
+
+def _first_sale_key():
+    product = F.coalesce(F.col("product_id").cast("long") + _PRODUCT_OFFSET, F.lit(_NO_PRODUCT))
+    return F.shiftleft(F.unix_date("order_date").cast("long"), _PRODUCT_BITS) + product
+
+
 def first_purchase(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """One earliest sale per customer; ties to the smallest product id, NULL last."""
-    key = F.struct(
-        F.col("order_date"),
-        F.col("product_id").isNull().alias("no_product"),
-        F.col("product_id"),
-    )
+    """One earliest sale per customer; ties to the smallest product id, NULL last.
+
+    The (date, product) order is packed into one long so the per-customer minimum
+    is a hash aggregation with partial aggregation, not a sort of all sales.
+    """
     first = (
         sales.where(F.col("order_date").isNotNull())
         .groupBy("customer_id")
-        .agg(F.min(key).alias("first"))
-        .select("customer_id", "first.order_date", "first.product_id")
+        .agg(F.min(_first_sale_key()).alias("k"))
+    )
+    product = F.col("k").bitwiseAND(F.lit(2**_PRODUCT_BITS - 1))
+    decoded = first.select(
+        "customer_id",
+        F.date_from_unix_date(F.shiftright("k", _PRODUCT_BITS).cast("int")).alias("order_date"),
+        F.when(product != _NO_PRODUCT, (product - _PRODUCT_OFFSET).cast("int")).alias("product_id"),
     )
-    return first.join(menu.select("product_id", "product_name"), "product_id", "left").select(
+    return decoded.join(menu.select("product_id", "product_name"), "product_id", "left").select(
         *SALE_COLUMNS
     )
 
