@@ -368,3 +368,21 @@ def approx_duration_quantiles(deliveries: DataFrame, accuracy: int = 10000) -> D
         F.col("q")[0].alias("approx_median_min"),
         F.col("q")[1].alias("approx_p90_min"),
     )
+
+
+def runner_weekly_deliveries(deliveries: DataFrame, anchor: dt.date = WEEK_ANCHOR) -> DataFrame:
+    """Delivered dispatches per courier and Friday-start pickup week.
+
+    Weeks are those of ``weekly_signups``; dispatches without a pickup time are left
+    out. One row per (courier, week) with deliveries.
+    """
+    d = F.to_date("pickup_ts")
+    week = F.date_sub(d, F.pmod(F.datediff(d, F.lit(anchor)), F.lit(7)))
+    return (
+        deliveries.where(F.col("delivered") & F.col("pickup_ts").isNotNull())
+        .groupBy("runner_id", week.alias("calendar_week"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count("distance_km").alias("with_distance"),
+        )
+    )

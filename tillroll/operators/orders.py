@@ -97,3 +97,15 @@ def weekday_volume(lines: DataFrame) -> DataFrame:
         .orderBy("_first")
         .select("day", "total_pizzas")
     )
+
+
+def weekday_hour_volume(lines: DataFrame) -> DataFrame:
+    """Pizzas ordered per weekday and hour of day, for kitchen rosters."""
+    return (
+        lines.where(F.col("order_time").isNotNull())
+        .groupBy(
+            F.date_format("order_time", WEEKDAY_PATTERN).alias("day"),
+            F.hour("order_time").alias("hours"),
+        )
+        .agg(F.count(F.lit(1)).alias("total_pizzas"))
+    )

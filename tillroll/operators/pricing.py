@@ -189,3 +189,17 @@ def daily_delivery_kpis(
         F.coalesce(F.sum(F.when(delivered, F.col("base_revenue"))), F.lit(0)).cast("long").alias("revenue"),
         units_to_decimal(F.coalesce(F.sum("pay_cents"), F.lit(0)), 2).alias("courier_pay"),
     )
+
+
+def customer_delivered_revenue(
+    lines: DataFrame, deliveries: DataFrame, names: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """Per customer: delivered pizzas of named products and their base revenue."""
+    return (
+        priced_named_lines(delivered_lines(lines, deliveries), names, prices)
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_pizzas"),
+            F.sum("base_price").cast("long").alias("revenue"),
+        )
+    )

@@ -322,3 +322,23 @@ def order_item_labels(spark: SparkSession, source_dir: str) -> DataFrame:
         raw(spark, source_dir, "pizza_toppings"),
         raw(spark, source_dir, "pizza_names"),
     )
+
+
+def weekday_hour_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pizzas ordered per weekday and hour."""
+    return orders.weekday_hour_volume(raw(spark, source_dir, "customer_orders"))
+
+
+def runner_weekly_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries per courier and pickup week."""
+    return couriers.runner_weekly_deliveries(deliveries(spark, source_dir))
+
+
+def customer_delivered_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered pizzas and base revenue per customer."""
+    return pricing.customer_delivered_revenue(
+        raw(spark, source_dir, "customer_orders"),
+        deliveries(spark, source_dir),
+        raw(spark, source_dir, "pizza_names"),
+        raw(spark, source_dir, "pizza_prices"),
+    )
