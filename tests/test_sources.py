@@ -55,3 +55,10 @@ def test_fill_missing_is_idempotent(spark):
     twice = fill_missing_id_lists(once)
     assert [tuple(r)[3:5] for r in once.orderBy("order_id").collect()] == [("0", "0"), ("0", "NaN"), (" 7 ", "NULL")]
     assert once.collect() == twice.collect()
+
+
+def test_published_tables_are_registered(spark, sf0001):
+    tables.rebuild_delivery_tables(spark, sf0001, namespace="catalog_test")
+    names = {t.name for t in spark.catalog.listTables("catalog_test")}
+    assert {"lines", "deliveries", "ratings", "ratings_quarantine", "rating_violations"} <= names
+    assert spark.table("catalog_test.lines").count() == read_source(spark, sf0001, "customer_orders").count()

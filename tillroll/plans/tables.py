@@ -16,7 +16,7 @@ from tillroll.plans._inputs import DEFAULT_NAMESPACE, raw
 from tillroll.session import table_path
 from tillroll.sources.readers import read_source
 from tillroll.sources.schemas import SOURCE_SCHEMAS
-from tillroll.sources.sinks import append_rows, replace_table
+from tillroll.sources.sinks import append_rows, publish_table, register_table, replace_table
 
 # Lines placed before this time form the existing table in the append job.
 LATE_BATCH_START = dt.datetime(2021, 7, 1)
@@ -35,7 +35,7 @@ def load_typed_tables(spark: SparkSession, source_dir: str, namespace: str = DEF
     counts = []
     for table in SOURCE_SCHEMAS:
         df = read_source(spark, source_dir, table)
-        written = replace_table(df, table_path(spark, namespace, table))
+        written = publish_table(spark, df, namespace, table)
         counts.append((table.lower(), written.count()))
     return _counts(spark, counts)
 
@@ -43,7 +43,7 @@ def load_typed_tables(spark: SparkSession, source_dir: str, namespace: str = DEF
 def clean_order_lines(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Publish the clean lines table and check it kept every input row."""
     source = raw(spark, source_dir, "customer_orders")
-    written = replace_table(cleaning.clean_order_lines(source), table_path(spark, namespace, "lines"))
+    written = publish_table(spark, cleaning.clean_order_lines(source), namespace, "lines")
     n_in, n_out = source.count(), written.count()
     if n_in != n_out:
         raise RuntimeError(f"clean lines has {n_out} rows for {n_in} input rows")
@@ -53,7 +53,7 @@ def clean_order_lines(spark: SparkSession, source_dir: str, namespace: str = DEF
 def clean_deliveries(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Publish the clean deliveries table."""
     df = cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders"))
-    return replace_table(df, table_path(spark, namespace, "deliveries"))
+    return publish_table(spark, df, namespace, "deliveries")
 
 
 def clean_deliveries_as_written(
@@ -61,7 +61,7 @@ def clean_deliveries_as_written(
 ) -> DataFrame:
     """Publish dispatches cleaned with the original sentinel values."""
     df = cleaning.clean_deliveries_as_written(raw(spark, source_dir, "runner_orders"))
-    return replace_table(df, table_path(spark, namespace, "runner_orders_cleaned"))
+    return publish_table(spark, df, namespace, "runner_orders_cleaned")
 
 
 def publish_ratings(
@@ -74,13 +74,13 @@ def publish_ratings(
     Returns (accepted table, violation counts table).
     """
     flagged = ratings.flag_ratings(runner_ratings).checkpoint(eager=True)
-    counts = replace_table(ratings.violation_counts(flagged), table_path(spark, namespace, "rating_violations"))
-    quarantine = replace_table(
-        ratings.quarantined_ratings(flagged), table_path(spark, namespace, "ratings_quarantine")
+    counts = publish_table(spark, ratings.violation_counts(flagged), namespace, "rating_violations")
+    quarantine = publish_table(
+        spark, ratings.quarantined_ratings(flagged), namespace, "ratings_quarantine"
     )
     if strict and quarantine.limit(1).count() > 0:
         raise ValueError("ratings break validation rules; see the ratings_quarantine table")
-    accepted = replace_table(ratings.accepted_ratings(flagged), table_path(spark, namespace, "ratings"))
+    accepted = publish_table(spark, ratings.accepted_ratings(flagged), namespace, "ratings")
     return accepted, counts
 
 
@@ -99,13 +99,11 @@ def rebuild_delivery_tables(
 
     A rerun replaces the tables again and never appends copies.
     """
-    lines = replace_table(
-        cleaning.clean_order_lines(raw(spark, source_dir, "customer_orders")),
-        table_path(spark, namespace, "lines"),
+    lines = publish_table(
+        spark, cleaning.clean_order_lines(raw(spark, source_dir, "customer_orders")), namespace, "lines"
     )
-    deliveries = replace_table(
-        cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders")),
-        table_path(spark, namespace, "deliveries"),
+    deliveries = publish_table(
+        spark, cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders")), namespace, "deliveries"
     )
     accepted, _ = publish_ratings(spark, raw(spark, source_dir, "runner_ratings"), namespace)
     return _counts(
@@ -126,13 +124,15 @@ def append_late_lines(spark: SparkSession, source_dir: str, namespace: str = DEF
     path = table_path(spark, namespace, "order_lines")
     replace_table(source.where(early), path)
     batch = source.where(~F.coalesce(early, F.lit(False))).select(*reversed(columns))
-    return append_rows(batch, path, columns)
+    appended = append_rows(batch, path, columns)
+    register_table(spark, namespace, "order_lines", path)
+    return appended
 
 
 def fill_missing_id_lists(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Publish order lines with missing id lists written as '0'."""
     df = cleaning.fill_missing_id_lists(raw(spark, source_dir, "customer_orders"))
-    return replace_table(df, table_path(spark, namespace, "customer_orders_filled"))
+    return publish_table(spark, df, namespace, "customer_orders_filled")
 
 
 def migrate_measure_columns(
@@ -140,7 +140,7 @@ def migrate_measure_columns(
 ) -> DataFrame:
     """Publish dispatches with numeric distance and duration replacing the text."""
     df = cleaning.migrate_measure_columns(raw(spark, source_dir, "runner_orders"))
-    return replace_table(df, table_path(spark, namespace, "runner_orders_migrated"))
+    return publish_table(spark, df, namespace, "runner_orders_migrated")
 
 
 def sorted_order_lines(spark: SparkSession, source_dir: str, order=None) -> DataFrame:
@@ -162,4 +162,4 @@ def ratings_for_delivered_orders(
         raw(spark, source_dir, "customer_orders"),
         cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders")),
     )
-    return replace_table(df, table_path(spark, namespace, "seeded_ratings"))
+    return publish_table(spark, df, namespace, "seeded_ratings")

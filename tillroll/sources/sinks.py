@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import table_path
+from tillroll.session import table_path, table_root
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -31,8 +31,21 @@ def append_rows(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     return df.sparkSession.read.parquet(path).select(*columns)
 
 
-def replace_named_table(
-    spark: SparkSession, df: DataFrame, namespace: str, name: str
-) -> DataFrame:
-    """Replace table ``namespace.name`` under the session's table root."""
-    return replace_table(df, table_path(spark, namespace, name))
+def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Make the files at ``path`` queryable as ``namespace.name`` in the session catalog.
+
+    The namespace is created if missing. The table is external: re-registering it
+    after a rewrite refreshes its schema and never touches the files.
+    """
+    location = f"{table_root(spark).rstrip('/')}/{namespace}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
+
+
+def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> DataFrame:
+    """Replace table ``namespace.name`` under the table root and register it by name."""
+    path = table_path(spark, namespace, name)
+    written = replace_table(df, path)
+    register_table(spark, namespace, name, path)
+    return written
