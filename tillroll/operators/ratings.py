@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Validation rules, in report order.
@@ -29,13 +29,18 @@ def flag_ratings(runner_ratings: DataFrame) -> DataFrame:
     """Every submitted rating with ``violations``: the rules it breaks (empty if none).
 
     A rating id counts as repeated when it occurs more than once in the whole input;
-    every row of a repeated id breaks the rule. The repeat count is a window over
-    rows sharing a non-NULL id, which shuffles once by id; rows without an id never
-    enter that shuffle, so they cannot pile up in one task.
+    every row of a repeated id breaks the rule. Ids are counted by an aggregation
+    (partial counts collapse an id repeated many times before the shuffle) and the
+    repeated ones are joined back; rows without an id skip the join, so they never
+    gather in one task.
     """
-    with_id = runner_ratings.where(F.col("rating_id").isNotNull()).withColumn(
-        "_copies", F.count(F.lit(1)).over(Window.partitionBy("rating_id"))
+    repeated = (
+        runner_ratings.where(F.col("rating_id").isNotNull())
+        .groupBy("rating_id")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
     )
+    with_id = runner_ratings.where(F.col("rating_id").isNotNull()).join(repeated, "rating_id", "left")
     without_id = runner_ratings.where(F.col("rating_id").isNull()).withColumn(
         "_copies", F.lit(None).cast("long")
     )
