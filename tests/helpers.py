@@ -1,6 +1,5 @@
 """Comparison helpers for tests."""
 
-import datetime
 import decimal
 import math
 from collections import Counter
@@ -37,9 +36,3 @@ def close_rows(a, b, rel=1e-9):
     return True
 
 
-def as_tuples(df):
-    return [tuple(r) for r in df.collect()]
-
-
-DATE = datetime.date
-TS = datetime.datetime

@@ -31,9 +31,6 @@ def check_bounded(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, what: str = ""
     return n
 
 
-def is_bounded(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def map_value(df: DataFrame, key: str | Column, value: str | Column) -> Column:
     """The whole of a small table as one ``map<key, value>`` column value.

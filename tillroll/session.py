@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,10 +36,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of a job."""
-    return posixpath.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
-
 
 def table_root(spark: SparkSession) -> str:
     """Folder under which published tables are written.

@@ -62,11 +62,6 @@ def read_source(
     return df
 
 
-def read_sources(
-    spark: SparkSession, source_dir: str, *tables: str, verify: bool = True
-) -> list[DataFrame]:
-    return [read_source(spark, source_dir, t, verify=verify) for t in tables]
-
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
