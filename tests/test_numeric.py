@@ -4,7 +4,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio_half_away, ratio_half_even
 
@@ -26,7 +25,7 @@ def test_ratio_rounding_matches_fractions(spark, pairs):
     pairs = pairs + [(5, 2), (-5, 2), (7, 2), (-7, 2), (1, 2), (0, 3), (3, 6), (45, 2), (-45, 2)]
     df = spark.createDataFrame(pairs, "n long, d long")
     rows = df.select(
-        "n", "d", ratio_half_away(F.col("n"), F.col("d")), ratio_half_even(F.col("n"), F.col("d"))
+        "n", "d", ratio_half_away("n", "d"), ratio_half_even("n", "d")
     ).collect()
     for n, d, away, even in rows:
         assert away == half_away(n, d), (n, d)

@@ -2,8 +2,10 @@
 
 Means and conversions in the reports are rounded to cents, hundredths or whole
 numbers. Floating-point division followed by rounding can land on the wrong side of
-a half, and the answer can depend on the order partial sums were added. These
-helpers round the exact ratio ``num / den`` of two integer columns instead.
+a half, and the answer can depend on the order in which partial sums were added.
+These helpers round the exact ratio ``num / den`` of two integer expressions
+instead. Inputs are SQL expressions; results are Columns (the ``*_sql`` forms return
+the expression text for composing).
 """
 
 from __future__ import annotations
@@ -12,41 +14,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _div(a: Column, b: Column) -> Column:
-    # Integral division of longs, truncating toward zero.
-    return F.call_function("div", a, b)
+def _sign(num: str) -> str:
+    return f"(CASE WHEN ({num}) < 0 THEN -1 ELSE 1 END)"
 
 
-def ratio_half_away(num: Column, den: Column) -> Column:
+def ratio_half_away_sql(num: str, den: str) -> str:
+    return f"({_sign(num)} * ((2 * abs({num}) + ({den})) div (2 * ({den}))))"
+
+
+def ratio_half_away(num: str, den: str) -> Column:
     """``num / den`` rounded to a whole number, halves away from zero; ``den > 0``."""
-    magnitude = _div(F.abs(num) * 2 + den, den * 2)
-    return F.when(num < 0, -magnitude).otherwise(magnitude)
+    return F.expr(ratio_half_away_sql(num, den))
 
 
-def ratio_half_even(num: Column, den: Column) -> Column:
-    """``num / den`` rounded to a whole number, halves to even; ``den > 0``."""
-    a = F.abs(num)
-    q = _div(a, den)
-    twice_rest = (a - q * den) * 2
+def ratio_half_even_sql(num: str, den: str) -> str:
+    q = f"(abs({num}) div ({den}))"
+    twice_rest = f"(2 * (abs({num}) - {q} * ({den})))"
     rounded = (
-        F.when(twice_rest > den, q + 1)
-        .when(twice_rest < den, q)
-        .otherwise(q + F.pmod(q, F.lit(2)))
+        f"(CASE WHEN {twice_rest} > ({den}) THEN {q} + 1 "
+        f"WHEN {twice_rest} < ({den}) THEN {q} ELSE {q} + pmod({q}, 2) END)"
     )
-    return F.when(num < 0, -rounded).otherwise(rounded)
+    return f"({_sign(num)} * {rounded})"
+
+
+def ratio_half_even(num: str, den: str) -> Column:
+    """``num / den`` rounded to a whole number, halves to even; ``den > 0``."""
+    return F.expr(ratio_half_even_sql(num, den))
+
+
+def to_units_sql(c: str, scale: int) -> str:
+    return f"CAST(round(({c}) * {10**scale}, 0) AS BIGINT)"
 
 
-def to_units(c: Column, scale: int) -> Column:
+def to_units(c: str, scale: int) -> Column:
     """A measure as a long count of ``10**-scale`` units.
 
     Exact for values written with at most ``scale`` decimals, such as parsed
     distances ('12.40'); finer values are rounded to the nearest unit.
     """
-    return F.round(c * (10**scale), 0).cast("long")
+    return F.expr(to_units_sql(c, scale))
 
 
-def units_to_decimal(units: Column, scale: int, precision: int = 18) -> Column:
+def units_to_decimal(units: str, scale: int, precision: int = 18) -> Column:
     """A long count of ``10**-scale`` units as ``decimal(precision, scale)``."""
-    return (units.cast(f"decimal(38,{scale})") / (10**scale)).cast(
-        f"decimal({precision},{scale})"
+    return F.expr(
+        f"CAST(CAST(({units}) AS DECIMAL(38,{scale})) / {10**scale} AS DECIMAL({precision},{scale}))"
     )

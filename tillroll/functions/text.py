@@ -1,4 +1,9 @@
-"""Column expressions for messy operational text: missing values, id lists, measures."""
+"""Column expressions for messy operational text: missing values, id lists, measures.
+
+Each helper takes a SQL expression (usually a column name) and returns a Column
+built from one SQL expression string, which Spark parses once; the ``*_sql`` forms
+return the string itself for composing larger expressions.
+"""
 
 from __future__ import annotations
 
@@ -9,41 +14,50 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "null", "nan")
 # Exact, untrimmed, case-sensitive spellings the raw profile counts as missing.
 RAW_MISSING_TOKENS = ("", "null")
+# A comma-separated item that is all digits once surrounding spaces are trimmed.
+ID_ITEM_PATTERN = r"(?:^|,) *([0-9]+) *(?=,|$)"
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _in(tokens: tuple[str, ...]) -> str:
+    return ", ".join(f"'{t}'" for t in tokens)
 
 
-def is_missing(c: Column | str) -> Column:
+def is_missing_sql(c: str) -> str:
+    return f"(({c}) IS NULL OR lower(trim({c})) IN ({_in(MISSING_TOKENS)}))"
+
+
+def is_missing(c: str) -> Column:
     """NULL, or text that trims to '', 'null' or 'nan' in any case. Never NULL itself."""
-    c = _c(c)
-    return c.isNull() | F.lower(F.trim(c)).isin(*MISSING_TOKENS)
+    return F.expr(is_missing_sql(c))
+
 
+def is_raw_missing_sql(c: str) -> str:
+    return f"(({c}) IS NULL OR ({c}) IN ({_in(RAW_MISSING_TOKENS)}))"
 
-def is_raw_missing(c: Column | str) -> Column:
+
+def is_raw_missing(c: str) -> Column:
     """NULL, or exactly '' or 'null' (untrimmed, case-sensitive). Never NULL itself."""
-    c = _c(c)
-    return c.isNull() | c.isin(*RAW_MISSING_TOKENS)
+    return F.expr(is_raw_missing_sql(c))
 
 
-def is_blank(c: Column | str) -> Column:
+def is_blank(c: str) -> Column:
     """Non-NULL text that is empty after trimming."""
-    c = _c(c)
-    return c.isNotNull() & (F.trim(c) == "")
+    return F.expr(f"(({c}) IS NOT NULL AND trim({c}) = '')")
 
 
-def is_null_text(c: Column | str) -> Column:
+def is_null_text(c: str) -> Column:
     """Non-NULL text equal to 'null' or 'nan' after trimming, in any case."""
-    c = _c(c)
-    return c.isNotNull() & F.lower(F.trim(c)).isin("null", "nan")
+    return F.expr(f"(({c}) IS NOT NULL AND lower(trim({c})) IN ('null', 'nan'))")
 
 
-# A comma-separated item that is all digits once surrounding spaces are trimmed.
-ID_ITEM_PATTERN = r"(?:^|,) *([0-9]+) *(?=,|$)"
+def parse_id_list_sql(c: str) -> str:
+    return (
+        f"coalesce(array_compact(try_cast(regexp_extract_all({c}, '{ID_ITEM_PATTERN}', 1) "
+        "AS array<int>)), CAST(array() AS array<int>))"
+    )
 
 
-def parse_id_list(c: Column | str) -> Column:
+def parse_id_list(c: str) -> Column:
     """Comma-separated ids as ``array<int>`` in list order, repeats kept.
 
     Items are trimmed of spaces; empty items and items that are not all digits are
@@ -51,27 +65,27 @@ def parse_id_list(c: Column | str) -> Column:
     'nan') has no digit items, so it gives an empty array, never NULL. One regular
     expression pass extracts the items; no per-element lambda runs.
     """
-    items = F.regexp_extract_all(_c(c), F.lit(ID_ITEM_PATTERN), 1)
-    ids = F.array_compact(items.try_cast("array<int>"))
-    return F.coalesce(ids, F.array().cast("array<int>"))
+    return F.expr(parse_id_list_sql(c))
+
+
+def measure_digits_sql(c: str) -> str:
+    return f"regexp_replace({c}, '[^0-9.]', '')"
 
 
-def measure_digits(c: Column | str) -> Column:
-    """The digits and dots of a measure's text, everything else removed."""
-    return F.regexp_replace(_c(c), r"[^0-9.]", "")
+def parse_measure_sql(c: str) -> str:
+    return f"try_cast({measure_digits_sql(c)} AS double)"
 
 
-def parse_measure(c: Column | str) -> Column:
+def parse_measure(c: str) -> Column:
     """A measure typed with units ('7.5 km', '22mins') as a double.
 
     Keeps only digits and dots and reads the rest as a number. NULL when the text is
     NULL, nothing remains, or the remainder is not a number ('1.2.3'). Signs are lost
     and units are not converted.
     """
-    return measure_digits(c).try_cast("double")
+    return F.expr(parse_measure_sql(c))
 
 
-def measure_parses(c: Column | str) -> Column:
+def measure_parses(c: str) -> Column:
     """True when the digits and dots of present text read as a number and no minus sign."""
-    c = _c(c)
-    return measure_digits(c).try_cast("double").isNotNull() & ~c.contains("-")
+    return F.expr(f"({parse_measure_sql(c)} IS NOT NULL AND NOT contains({c}, '-'))")

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import (
-    is_missing,
-    is_raw_missing,
-    measure_digits,
+    is_missing_sql,
+    is_raw_missing_sql,
+    measure_digits_sql,
     parse_id_list,
-    parse_measure,
+    parse_measure_sql,
 )
 
 # Text the reference cleaning writes in place of missing values.
@@ -44,10 +44,13 @@ def clean_order_lines(customer_orders: DataFrame, keep: tuple[str, ...] = ()) ->
     )
 
 
-def parse_pickup(c: str = "pickup_time"):
+def parse_pickup_sql(c: str = "pickup_time") -> str:
     """Pickup text as ``timestamp_ntz``; NULL when missing or not a real time."""
-    col = F.trim(F.col(c))
-    return F.when(col.rlike(PICKUP_PATTERN), col.try_cast("timestamp_ntz"))
+    return f"CASE WHEN rlike(trim({c}), '{PICKUP_PATTERN}') THEN try_cast(trim({c}) AS timestamp_ntz) END"
+
+
+def _present_measure_sql(c: str) -> str:
+    return f"CASE WHEN NOT {is_missing_sql(c)} THEN {parse_measure_sql(c)} END"
 
 
 def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
@@ -57,15 +60,15 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
     text is NULL or trims to '', 'null' or 'nan' in any case. ``delivered`` is true
     exactly when the cancellation is missing; the reason is kept raw otherwise.
     """
-    cancelled = ~is_missing("cancellation")
-    return runner_orders.dropDuplicates().select(
+    delivered = is_missing_sql("cancellation")
+    return runner_orders.dropDuplicates().selectExpr(
         "order_id",
         "runner_id",
-        parse_pickup().alias("pickup_ts"),
-        F.when(~is_missing("distance"), parse_measure("distance")).alias("distance_km"),
-        F.when(~is_missing("duration"), parse_measure("duration")).alias("duration_min"),
-        (~cancelled).alias("delivered"),
-        F.when(cancelled, F.col("cancellation")).alias("cancellation_reason"),
+        f"{parse_pickup_sql()} AS pickup_ts",
+        f"{_present_measure_sql('distance')} AS distance_km",
+        f"{_present_measure_sql('duration')} AS duration_min",
+        f"{delivered} AS delivered",
+        f"CASE WHEN NOT {delivered} THEN cancellation END AS cancellation_reason",
     )
 
 
@@ -76,22 +79,20 @@ def clean_deliveries_as_written(runner_orders: DataFrame) -> DataFrame:
     missing cancellations 'Not Applicable', missing measures 0. Present measures keep
     their digits and dots (of the trimmed text) read as a number, NULL if that fails.
     """
-    def measure(c: str):
-        return F.when(is_raw_missing(c), F.lit(0.0)).otherwise(
-            measure_digits(F.trim(F.col(c))).try_cast("double")
-        )
+    def measure(c: str) -> str:
+        digits = measure_digits_sql(f"trim({c})")
+        return f"CASE WHEN {is_raw_missing_sql(c)} THEN CAST(0 AS DOUBLE) ELSE try_cast({digits} AS double) END"
 
-    return runner_orders.select(
+    def filled(c: str, text: str) -> str:
+        return f"CASE WHEN {is_raw_missing_sql(c)} THEN '{text}' ELSE {c} END AS {c}"
+
+    return runner_orders.selectExpr(
         "order_id",
         "runner_id",
-        F.when(is_raw_missing("pickup_time"), F.lit(MIDNIGHT_TEXT))
-        .otherwise(F.col("pickup_time"))
-        .alias("pickup_time"),
-        F.when(is_raw_missing("cancellation"), F.lit(NOT_APPLICABLE))
-        .otherwise(F.col("cancellation"))
-        .alias("cancellation"),
-        measure("distance").alias("distance_numeric"),
-        measure("duration").alias("duration_numeric"),
+        filled("pickup_time", MIDNIGHT_TEXT),
+        filled("cancellation", NOT_APPLICABLE),
+        f"{measure('distance')} AS distance_numeric",
+        f"{measure('duration')} AS duration_numeric",
     )
 
 
@@ -100,10 +101,10 @@ def fill_missing_id_lists(customer_orders: DataFrame) -> DataFrame:
 
     Each column is judged on its own value; other text is left as it is. Idempotent.
     """
-    def fill(c: str):
-        return F.when(is_raw_missing(c), F.lit(ZERO_ID_LIST)).otherwise(F.col(c)).alias(c)
+    def fill(c: str) -> str:
+        return f"CASE WHEN {is_raw_missing_sql(c)} THEN '{ZERO_ID_LIST}' ELSE {c} END AS {c}"
 
-    return customer_orders.select(
+    return customer_orders.selectExpr(
         "order_id", "customer_id", "pizza_id", fill("exclusions"), fill("extras"), "order_time"
     )
 
@@ -115,8 +116,12 @@ def migrate_measure_columns(runner_orders: DataFrame) -> DataFrame:
     remains or the remainder is not a number. The text columns are dropped.
     """
     return (
-        runner_orders.withColumn("distance_numeric", parse_measure(F.trim("distance")))
-        .withColumn("duration_numeric", parse_measure(F.trim("duration")))
+        runner_orders.withColumns(
+            {
+                "distance_numeric": F.expr(parse_measure_sql("trim(distance)")),
+                "duration_numeric": F.expr(parse_measure_sql("trim(duration)")),
+            }
+        )
         .drop("distance", "duration")
     )
 

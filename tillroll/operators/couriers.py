@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import (
     ratio_half_away,
+    ratio_half_away_sql,
     ratio_half_even,
     to_units,
     units_to_decimal,
@@ -71,7 +72,7 @@ def avg_pickup_time(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     Per-order minutes are rounded half away from zero to hundredths, averaged and
     rounded again, all in exact integer hundredths.
     """
-    hundredths = ratio_half_away(F.col("wait_seconds") * 100, F.lit(60))
+    hundredths = ratio_half_away("wait_seconds * 100", "60")
     per_runner = (
         pickup_waits(lines, deliveries)
         .groupBy("runner_id")
@@ -79,7 +80,7 @@ def avg_pickup_time(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     return per_runner.select(
         "runner_id",
-        units_to_decimal(ratio_half_away(F.col("s"), F.col("n")), 2).alias("avg_pickup_time_mins"),
+        units_to_decimal(ratio_half_away_sql("s", "n"), 2).alias("avg_pickup_time_mins"),
     )
 
 
@@ -127,7 +128,7 @@ def prep_time_by_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy("pizzas")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("prep_seconds").alias("s"))
     )
-    hundredths = ratio_half_away(F.col("s") * 100, F.col("orders") * 60)
+    hundredths = ratio_half_away_sql("s * 100", "orders * 60")
     return per_size.select("pizzas", "orders", units_to_decimal(hundredths, 2).alias("avg_prep_minutes"))
 
 
@@ -170,14 +171,14 @@ def avg_distance_per_customer(lines: DataFrame, deliveries: DataFrame) -> DataFr
 
     Rounded half to even from exact sums and rendered as e.g. '12 km'.
     """
-    km = F.when(F.col("delivered"), F.coalesce(F.col("distance_km"), F.lit(0.0))).otherwise(0.0)
+    km = "CASE WHEN delivered THEN coalesce(distance_km, CAST(0 AS DOUBLE)) ELSE CAST(0 AS DOUBLE) END"
     per_customer = (
         lines.select("order_id", "customer_id")
         .join(deliveries.select("order_id", "delivered", "distance_km"), "order_id")
         .groupBy("customer_id")
         .agg(F.sum(to_units(km, MEASURE_SCALE)).alias("s"), F.count(F.lit(1)).alias("n"))
     )
-    whole = ratio_half_even(F.col("s"), F.col("n") * (10**MEASURE_SCALE))
+    whole = ratio_half_even("s", f"n * {10**MEASURE_SCALE}")
     return per_customer.select("customer_id", F.concat(whole.cast("string"), F.lit(" km")).alias("avg_distance"))
 
 
@@ -245,16 +246,16 @@ def runner_speed(deliveries: DataFrame) -> DataFrame:
     """
     done = deliveries.where("delivered")
     agg = done.groupBy("runner_id").agg(
-        F.sum(to_units(F.col("distance_km"), MEASURE_SCALE)).alias("dist_s"),
+        F.sum(to_units("distance_km", MEASURE_SCALE)).alias("dist_s"),
         F.count("distance_km").alias("dist_n"),
-        F.sum(to_units(F.col("duration_min"), MEASURE_SCALE)).alias("dur_s"),
+        F.sum(to_units("duration_min", MEASURE_SCALE)).alias("dur_s"),
         F.count("duration_min").alias("dur_n"),
         F.avg(speed()).alias("speed"),
     )
     unit = 10**MEASURE_SCALE
-    km = ratio_half_even(F.col("dist_s"), F.col("dist_n") * unit)
-    minutes = ratio_half_even(F.col("dur_s"), F.col("dur_n") * unit)
-    hours = ratio_half_away(F.col("dur_s") * 100, F.col("dur_n") * unit * 60)
+    km = ratio_half_even("dist_s", f"dist_n * {unit}")
+    minutes = ratio_half_even("dur_s", f"dur_n * {unit}")
+    hours = ratio_half_away("dur_s * 100", f"dur_n * {unit * 60}")
     hours_text = F.format_string(
         "%d.%02d", F.call_function("div", hours, F.lit(100)), F.pmod(hours, F.lit(100))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lookup import check_bounded
-from tillroll.functions.numeric import ratio_half_away, to_units, units_to_decimal
+from tillroll.functions.numeric import ratio_half_away_sql, to_units_sql, units_to_decimal
 from tillroll.operators.cleaning import delivered_lines
 from tillroll.operators.orders import has_change
 
@@ -95,9 +95,9 @@ def revenue_with_extra_fees(
 def courier_pay_cents(rate: Decimal = COURIER_RATE_PER_KM):
     """Pay for one dispatch in cents: distance x rate, half away from zero; 0 without distance."""
     rate_units = int(rate * 100 * 10**RATE_SCALE)
-    km_units = to_units(F.col("distance_km"), DISTANCE_SCALE)
-    cents = ratio_half_away(km_units * rate_units, F.lit(10 ** (DISTANCE_SCALE + RATE_SCALE)))
-    return F.coalesce(cents, F.lit(0))
+    km_units = to_units_sql("distance_km", DISTANCE_SCALE)
+    cents = ratio_half_away_sql(f"{km_units} * {rate_units}", str(10 ** (DISTANCE_SCALE + RATE_SCALE)))
+    return F.expr(f"coalesce({cents}, 0)")
 
 
 def net_profit(
@@ -122,7 +122,7 @@ def net_profit(
         (F.col("sales") * 100 - F.col("pay")).alias("cents")
     )
     total = per_dispatch.agg(F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
-    return total.select(units_to_decimal(F.col("cents"), 2).alias("total_profit"))
+    return total.select(units_to_decimal("cents", 2).alias("total_profit"))
 
 
 def _order_lines(lines: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def daily_delivery_kpis(
         F.count_if(delivered).alias("delivered_orders"),
         F.count_if(F.col("dispatched") & ~delivered).alias("cancelled_orders"),
         F.coalesce(F.sum(F.when(delivered, F.col("base_revenue"))), F.lit(0)).cast("long").alias("revenue"),
-        units_to_decimal(F.coalesce(F.sum("pay_cents"), F.lit(0)), 2).alias("courier_pay"),
+        units_to_decimal("coalesce(sum(pay_cents), 0)", 2).alias("courier_pay"),
     )
 
 

@@ -88,7 +88,7 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
     for i, c in enumerate(df.columns):
         col = F.col(c)
         if _is_text(df, c):
-            blank, null_text = is_blank(col), is_null_text(col)
+            blank, null_text = is_blank(c), is_null_text(c)
             present = col.isNotNull() & ~blank & ~null_text
         else:
             blank = null_text = F.lit(False)

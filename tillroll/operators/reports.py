@@ -24,10 +24,10 @@ REPORT_COLUMNS = [
 
 
 def _timings(df: DataFrame) -> DataFrame:
-    seconds = F.timestamp_diff("SECOND", "order_time", "pickup_ts")
+    seconds = "timestampdiff(SECOND, order_time, pickup_ts)"
     return df.withColumns(
         {
-            "time_to_pickup_mins": ratio_half_away(seconds, F.lit(60)).cast("int"),
+            "time_to_pickup_mins": ratio_half_away(seconds, "60").cast("int"),
             "avg_speed_kmph": F.bround(speed("distance_km", "duration_mins"), 0).cast("int"),
         }
     )
