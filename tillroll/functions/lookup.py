@@ -2,10 +2,12 @@
 
 Menus, products, recipes and toppings are tables of a few dozen rows that do not grow
 with the business. Per-line expressions (naming every id in a topping list, checking
-recipe membership) read them as one map value computed by an uncorrelated scalar
+recipe membership) read them as one value computed by an uncorrelated scalar
 subquery: Spark runs it once and ships the value with the tasks, so order lines are
-never shuffled to look names up. The size of every such dimension is checked first;
-above the bound the caller must use a join-based path instead.
+never shuffled just to look names up. The subquery reads at most ``max_rows + 1``
+rows of the dimension and fails the query when there are more, so the shipped value
+has a proven size bound and a dimension that grew past it is reported, not
+broadcast.
 """
 
 from __future__ import annotations
@@ -13,32 +15,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that may be shipped to tasks as a single map value.
+# Largest dimension that may be shipped to tasks as a single value.
 MAX_LOOKUP_ROWS = 100_000
 
 
-class DimensionTooLargeError(ValueError):
-    """A dimension meant to be shipped whole to tasks exceeds the size bound."""
+def _bounded(df: DataFrame, value: Column, max_rows: int, what: str) -> Column:
+    """``value`` aggregated over at most ``max_rows`` rows of ``df``, as a scalar subquery."""
+    message = f"dimension {what} has more than {max_rows} rows; use a join instead"
+    guarded = F.when(F.count(F.lit(1)) > max_rows, F.raise_error(F.lit(message))).otherwise(value)
+    return df.limit(max_rows + 1).select(guarded).scalar()
 
 
-def check_bounded(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, what: str = "") -> int:
-    """Count ``df`` (reading at most ``max_rows + 1`` rows) and fail above the bound."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise DimensionTooLargeError(
-            f"dimension {what or ''} has more than {max_rows} rows; use a join instead"
-        )
-    return n
+def map_value(
+    df: DataFrame,
+    key: str | Column,
+    value: str | Column,
+    max_rows: int = MAX_LOOKUP_ROWS,
+    what: str = "lookup",
+) -> Column:
+    """The whole of a small table as one ``map<key, value>`` value.
 
-
-
-def map_value(df: DataFrame, key: str | Column, value: str | Column) -> Column:
-    """The whole of a small table as one ``map<key, value>`` column value.
-
-    Keys must be unique and non-NULL. The result is a scalar subquery; project it into
-    a column with ``withColumn`` before using it inside ``transform`` or ``filter``.
+    Keys must be unique; rows with a NULL key are left out. Project the result into a
+    column with ``withColumn`` before using it inside ``transform`` or ``filter``.
     """
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
     entries = df.where(k.isNotNull()).select(F.struct(k.alias("k"), v.alias("v")).alias("e"))
-    return entries.select(F.map_from_entries(F.collect_list("e"))).scalar()
+    return _bounded(entries, F.map_from_entries(F.collect_list("e")), max_rows, what)
+
+
+def array_value(
+    df: DataFrame, column: str, max_rows: int = MAX_LOOKUP_ROWS, what: str = "lookup"
+) -> Column:
+    """The non-NULL values of one column of a small table as one array value."""
+    return _bounded(df.where(F.col(column).isNotNull()), F.collect_list(column), max_rows, what)

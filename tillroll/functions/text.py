@@ -40,14 +40,6 @@ def is_raw_missing(c: str) -> Column:
     return F.expr(is_raw_missing_sql(c))
 
 
-def is_blank(c: str) -> Column:
-    """Non-NULL text that is empty after trimming."""
-    return F.expr(f"(({c}) IS NOT NULL AND trim({c}) = '')")
-
-
-def is_null_text(c: str) -> Column:
-    """Non-NULL text equal to 'null' or 'nan' after trimming, in any case."""
-    return F.expr(f"(({c}) IS NOT NULL AND lower(trim({c})) IN ('null', 'nan'))")
 
 
 def parse_id_list_sql(c: str) -> str:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lookup import check_bounded, map_value
+from tillroll.functions.lookup import array_value, map_value
 from tillroll.functions.text import parse_id_list
 from tillroll.operators.cleaning import delivered_lines
 
@@ -24,20 +24,17 @@ EXCLUSION_KIND, EXTRA_KIND = "exclusion", "extra"
 
 def topping_names(toppings: DataFrame) -> Column:
     """``map<topping_id, topping_name>`` of every topping, as one value."""
-    check_bounded(toppings, what="pizza_toppings")
-    return map_value(toppings, "topping_id", "topping_name")
+    return map_value(toppings, "topping_id", "topping_name", what="pizza_toppings")
 
 
 def topping_id_array(toppings: DataFrame) -> Column:
     """Every known topping id as one ``array<int>`` value."""
-    check_bounded(toppings, what="pizza_toppings")
-    return toppings.select(F.collect_list("topping_id")).scalar()
+    return array_value(toppings, "topping_id", what="pizza_toppings")
 
 
 def recipe_ids(recipes: DataFrame) -> Column:
     """``map<pizza_id, array<int>>`` of each product's parsed recipe ids."""
-    check_bounded(recipes, what="pizza_recipes")
-    return map_value(recipes, F.col("pizza_id"), parse_id_list("toppings"))
+    return map_value(recipes, F.col("pizza_id"), parse_id_list("toppings"), what="pizza_recipes")
 
 
 def recipe_toppings(recipes: DataFrame) -> DataFrame:
@@ -221,9 +218,8 @@ def _final_ids(recipe: Column) -> Column:
 def _topping_order(toppings: DataFrame) -> tuple[Column, Column]:
     """Toppings ranked by lower-cased name, then name, then id.
 
-    Returns (``map<topping_id, rank>``, ``array<name>`` indexed by rank) as values.
+    Returns (``map<topping_id, rank>``, ``map<rank, name>``) as values.
     """
-    check_bounded(toppings, what="pizza_toppings")
     ranked = toppings.select(
         "topping_id",
         "topping_name",
@@ -231,10 +227,8 @@ def _topping_order(toppings: DataFrame) -> tuple[Column, Column]:
         .over(Window.orderBy(F.lower("topping_name"), F.col("topping_name"), F.col("topping_id")))
         .alias("rank"),
     )
-    ranks = map_value(ranked, "topping_id", "rank")
-    names = ranked.select(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "topping_name"))), lambda e: e["topping_name"])
-    ).scalar()
+    ranks = map_value(ranked, "topping_id", "rank", what="pizza_toppings")
+    names = map_value(ranked, "rank", "topping_name", what="pizza_toppings")
     return ranks, names
 
 
@@ -258,7 +252,7 @@ def ingredient_labels_full(
 
     def entry(r: Column) -> Column:
         n = last - F.array_position(F.col("_desc"), r) - F.array_position(F.col("_sorted"), r) + 1
-        name = F.element_at(F.col("_ordered"), r.cast("int"))
+        name = F.element_at(F.col("_ordered"), r)
         return F.when(n > 1, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
 
     entries = F.transform(F.array_distinct("_sorted"), entry)

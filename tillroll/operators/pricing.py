@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lookup import check_bounded
+from tillroll.functions.lookup import array_value
 from tillroll.functions.numeric import ratio_half_away_sql, to_units_sql, units_to_decimal
 from tillroll.operators.cleaning import delivered_lines
 from tillroll.operators.orders import has_change
@@ -55,9 +55,8 @@ def surcharge_pricing(
     fee: int = SURCHARGE_FEE,
 ) -> DataFrame:
     """Per named line, delivered or not: base price plus a fee when the topping is an extra."""
-    check_bounded(toppings, what="pizza_toppings")
-    surcharged = (
-        toppings.where(F.col("topping_name") == topping).select(F.collect_list("topping_id")).scalar()
+    surcharged = array_value(
+        toppings.where(F.col("topping_name") == topping), "topping_id", what="pizza_toppings"
     )
     rows = priced_named_lines(lines, names, prices).withColumn("_ids", surcharged)
     has = F.exists("extra_ids", lambda x: F.array_contains(F.col("_ids"), x)).cast("int")
@@ -79,8 +78,7 @@ def revenue_with_extra_fees(
     fee: int = EXTRA_FEE,
 ) -> DataFrame:
     """Delivered revenue when every named extra costs ``fee`` on top of the base price."""
-    check_bounded(toppings, what="pizza_toppings")
-    known = toppings.select(F.collect_list("topping_id")).scalar()
+    known = array_value(toppings, "topping_id", what="pizza_toppings")
     rows = priced_named_lines(delivered_lines(lines, deliveries), names, prices).withColumn(
         "_known", known
     )

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.text import (
-    is_blank,
     is_missing,
-    is_null_text,
     is_raw_missing,
     measure_parses,
     parse_id_list,
@@ -83,47 +81,39 @@ def missing_breakdown(customer_orders: DataFrame, columns=("exclusions", "extras
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """Rows, NULLs, blanks, 'null'/'nan' text, present and distinct present values per column."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    """Rows, NULLs, blanks, 'null'/'nan' text, present and distinct present values per column.
+
+    All counts of all columns come from one aggregation; the single result row is
+    then turned into one row per column.
+    """
+    aggs = ["count(1) AS rows"]
+    stack = []
     for i, c in enumerate(df.columns):
-        col = F.col(c)
+        q = f"`{c}`"
         if _is_text(df, c):
-            blank, null_text = is_blank(c), is_null_text(c)
-            present = col.isNotNull() & ~blank & ~null_text
+            blank = f"({q} IS NOT NULL AND trim({q}) = '')"
+            null_text = f"({q} IS NOT NULL AND lower(trim({q})) IN ('null', 'nan'))"
+            present = f"({q} IS NOT NULL AND NOT {blank} AND NOT {null_text})"
         else:
-            blank = null_text = F.lit(False)
-            present = col.isNotNull()
+            blank = null_text = "false"
+            present = f"({q} IS NOT NULL)"
         aggs += [
-            F.count_if(col.isNull()).alias(f"n{i}"),
-            F.count_if(blank).alias(f"b{i}"),
-            F.count_if(null_text).alias(f"t{i}"),
-            F.count_distinct(F.when(present, col)).alias(f"d{i}"),
+            f"count_if({q} IS NULL) AS n{i}",
+            f"count_if({blank}) AS b{i}",
+            f"count_if({null_text}) AS t{i}",
+            f"count(DISTINCT CASE WHEN {present} THEN {q} END) AS d{i}",
         ]
-    row = df.agg(*aggs)
-    stack = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("nulls"),
-            F.col(f"b{i}").alias("blank"),
-            F.col(f"t{i}").alias("null_text"),
-            F.col(f"d{i}").alias("distinct_present"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return (
-        row.select("rows", F.explode(F.array(*stack)).alias("p"))
-        .select(
-            F.lit(table).alias("table_name"),
-            "p.column_name",
-            F.col("rows").cast("long").alias("rows"),
-            F.col("p.nulls").cast("long").alias("nulls"),
-            F.col("p.blank").cast("long").alias("blank"),
-            F.col("p.null_text").cast("long").alias("null_text"),
-            (F.col("rows") - F.col("p.nulls") - F.col("p.blank") - F.col("p.null_text"))
-            .cast("long")
-            .alias("present"),
-            F.col("p.distinct_present").cast("long").alias("distinct_present"),
-        )
+        stack.append(f"named_struct('column_name', '{c}', 'nulls', n{i}, 'blank', b{i}, 'null_text', t{i}, 'distinct_present', d{i})")
+    row = df.agg(*[F.expr(a) for a in aggs])
+    return row.selectExpr("rows", f"explode(array({', '.join(stack)})) AS p").selectExpr(
+        f"'{table}' AS table_name",
+        "p.column_name",
+        "CAST(rows AS BIGINT) AS rows",
+        "CAST(p.nulls AS BIGINT) AS nulls",
+        "CAST(p.blank AS BIGINT) AS blank",
+        "CAST(p.null_text AS BIGINT) AS null_text",
+        "CAST(rows - p.nulls - p.blank - p.null_text AS BIGINT) AS present",
+        "CAST(p.distinct_present AS BIGINT) AS distinct_present",
     )
 
 
