@@ -91,3 +91,19 @@ def test_streaming_runner_metrics_drops_resent_dispatches(spark, sf0001, places)
 
 def test_hour_counts_match_batch_shape(spark, sf0001):
     assert orders.hourly_volume(read_source(spark, sf0001, "customer_orders")).count() <= 24
+
+
+def test_continuous_run_picks_up_new_files(spark, sf0001, places):
+    src, out, ckpt = places
+    files = split_source(sf0001, "customer_orders", src, 2)
+    arrive(files, 1)
+    query = incremental.streaming_hourly_volume(spark, src, out, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(files, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(out)
+    lines = read_source(spark, sf0001, "customer_orders")
+    assert sum(r.total_pizzas for r in got.collect()) == lines.where("order_time IS NOT NULL").count()
