@@ -7,6 +7,7 @@ published table read back, so what a caller sees is what was written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tillroll.sources.readers import read_source
 from tillroll.sources.schemas import SOURCE_SCHEMAS
 from tillroll.sources.sinks import append_rows, publish_table, register_table, replace_table
 
+# Independent tables a job writes at the same time.
+PARALLEL_WRITES = 4
 # Lines placed before this time form the existing table in the append job.
 LATE_BATCH_START = dt.datetime(2021, 7, 1)
 
@@ -32,11 +35,13 @@ def load_typed_tables(spark: SparkSession, source_dir: str, namespace: str = DEF
     Fails on any schema difference; values are not changed and identical rows are
     kept. Returns one row per table with the number of rows written.
     """
-    counts = []
-    for table in SOURCE_SCHEMAS:
-        df = read_source(spark, source_dir, table)
-        written = publish_table(spark, df, namespace, table)
-        counts.append((table.lower(), written.count()))
+    def load(table: str) -> tuple[str, int]:
+        written = publish_table(spark, read_source(spark, source_dir, table), namespace, table)
+        return table.lower(), written.count()
+
+    # The tables are independent; their write jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        counts = list(pool.map(load, SOURCE_SCHEMAS))
     return _counts(spark, counts)
 
 
@@ -99,17 +104,26 @@ def rebuild_delivery_tables(
 
     A rerun replaces the tables again and never appends copies.
     """
-    lines = publish_table(
-        spark, cleaning.clean_order_lines(raw(spark, source_dir, "customer_orders")), namespace, "lines"
-    )
-    deliveries = publish_table(
-        spark, cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders")), namespace, "deliveries"
-    )
-    accepted, _ = publish_ratings(spark, raw(spark, source_dir, "runner_ratings"), namespace)
-    return _counts(
-        spark,
-        [("lines", lines.count()), ("deliveries", deliveries.count()), ("ratings", accepted.count())],
-    )
+    def write_lines():
+        return publish_table(
+            spark, cleaning.clean_order_lines(raw(spark, source_dir, "customer_orders")), namespace, "lines"
+        )
+
+    def write_deliveries():
+        return publish_table(
+            spark, cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders")), namespace, "deliveries"
+        )
+
+    def write_ratings():
+        return publish_ratings(spark, raw(spark, source_dir, "runner_ratings"), namespace)[0]
+
+    # The three tables are independent; their write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = {
+            name: pool.submit(job)
+            for name, job in (("lines", write_lines), ("deliveries", write_deliveries), ("ratings", write_ratings))
+        }
+        return _counts(spark, [(name, f.result().count()) for name, f in futures.items()])
 
 
 def append_late_lines(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
