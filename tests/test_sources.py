@@ -62,3 +62,15 @@ def test_published_tables_are_registered(spark, sf0001):
     names = {t.name for t in spark.catalog.listTables("catalog_test")}
     assert {"lines", "deliveries", "ratings", "ratings_quarantine", "rating_violations"} <= names
     assert spark.table("catalog_test.lines").count() == read_source(spark, sf0001, "customer_orders").count()
+
+
+def test_update_where_leaves_null_conditions_alone(spark):
+    from tillroll.operators.maintenance import fill_missing, migrate_column, update_where
+
+    df = spark.createDataFrame([(1, "a", 5.0), (2, None, None), (None, "c", 7.0)], "k int, s string, x double")
+    updated = update_where(df, "k > 1", {"s": "'z'", "x": "x * 2"}).orderBy("x").collect()
+    assert [tuple(r) for r in updated] == [(2, "z", None), (1, "a", 5.0), (None, "c", 7.0)]
+    filled = fill_missing(df, {"s": "?", "x": 0.0}).orderBy("x").collect()
+    assert [tuple(r) for r in filled] == [(2, "?", 0.0), (1, "a", 5.0), (None, "c", 7.0)]
+    moved = migrate_column(df, "x", "x_int", "CAST(x AS INT)")
+    assert moved.columns == ["k", "s", "x_int"]

@@ -16,8 +16,9 @@ from tillroll.functions.text import (
     parse_id_list,
     parse_measure_sql,
 )
+from tillroll.operators.maintenance import fill_missing, migrate_column
 
-# Text the reference cleaning writes in place of missing values.
+# Sentinel text the original cleaned dispatch table uses in place of missing values.
 NOT_APPLICABLE = "Not Applicable"
 MIDNIGHT_TEXT = "00:00:00"
 ZERO_ID_LIST = "0"
@@ -101,11 +102,11 @@ def fill_missing_id_lists(customer_orders: DataFrame) -> DataFrame:
 
     Each column is judged on its own value; other text is left as it is. Idempotent.
     """
-    def fill(c: str) -> str:
-        return f"CASE WHEN {is_raw_missing_sql(c)} THEN '{ZERO_ID_LIST}' ELSE {c} END AS {c}"
-
-    return customer_orders.selectExpr(
-        "order_id", "customer_id", "pizza_id", fill("exclusions"), fill("extras"), "order_time"
+    lists = ("exclusions", "extras")
+    return fill_missing(
+        customer_orders,
+        {c: ZERO_ID_LIST for c in lists},
+        {c: F.expr(is_raw_missing_sql(c)) for c in lists},
     )
 
 
@@ -115,15 +116,10 @@ def migrate_measure_columns(runner_orders: DataFrame) -> DataFrame:
     The numbers keep the digits and dots of the trimmed text; NULL when nothing
     remains or the remainder is not a number. The text columns are dropped.
     """
-    return (
-        runner_orders.withColumns(
-            {
-                "distance_numeric": F.expr(parse_measure_sql("trim(distance)")),
-                "duration_numeric": F.expr(parse_measure_sql("trim(duration)")),
-            }
-        )
-        .drop("distance", "duration")
+    migrated = migrate_column(
+        runner_orders, "distance", "distance_numeric", parse_measure_sql("trim(distance)")
     )
+    return migrate_column(migrated, "duration", "duration_numeric", parse_measure_sql("trim(duration)"))
 
 
 def delivered_order_ids(deliveries: DataFrame) -> DataFrame:
