@@ -9,7 +9,7 @@ import pytest
 from helpers import bag, close_rows
 from tillroll.plans import delivery, loyalty, quality, streams, tables
 
-SQL_DIR = Path(__file__).resolve().parents[1] / "tillroll" / "sql"
+SQL_DIR = Path(__file__).resolve().parents[1] / "tillroll" / "plans" / "sql"
 JOB_MODULES = (tables, quality, loyalty, delivery, streams)
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
