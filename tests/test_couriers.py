@@ -10,6 +10,7 @@ T = dt.datetime
 
 
 def dispatches(spark):
+    # Made up for the test; several rows carry deliberately malformed text.
     rows = [
         (1, 1, "2021-01-01 18:15:34", "20km", "32 minutes", ""),
         (2, 1, "2021-01-01 19:10:54", "20", "27 mins", "null"),

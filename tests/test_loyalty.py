@@ -5,6 +5,7 @@ import datetime as dt
 from tillroll.operators import loyalty
 
 D = dt.date
+# Made up for the test.
 SALES = [
     ("A", D(2021, 1, 1), 1),
     ("A", D(2021, 1, 1), 2),

@@ -13,6 +13,7 @@ from tillroll.sources.schemas import RUNNER_RATINGS
 
 
 def submissions(spark):
+    # Made up for the test; several rows are deliberately malformed.
     rows = [
         (1, 10, 7, 5, "03-01-2021"),
         (2, 10, 7, 4, "2021-01-03"),  # ISO date

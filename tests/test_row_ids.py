@@ -11,6 +11,7 @@ T = dt.datetime
 
 
 def lines(spark):
+    # Made up for the test.
     rows = [
         (3, 101, 1, "4", "", T(2021, 1, 2, 10, 0)),
         (1, 101, 1, None, None, T(2021, 1, 1, 18, 5)),

@@ -36,6 +36,7 @@ def test_parse_id_list_long_list(spark):
 
 
 def test_parse_measure(spark):
+    # Made up for the test, including deliberately malformed measures.
     values = ["18km", "7.5 km", "12.40", "7 KM", "5kms", "km", "1.2.3", "-5km", "31 minutes", "22mins", "0", None, "about 20 minutes"]
     got = [r[0] for r in one_col(spark, values).select(parse_measure("v")).collect()]
     assert got == [18.0, 7.5, 12.4, 7.0, 5.0, None, None, 5.0, 31.0, 22.0, 0.0, None, 20.0]
