@@ -1,8 +1,10 @@
 """Streaming jobs over a source folder, with tables and checkpoints placed per source.
 
-The checkpoint lives under the session's ``spark.checkpoint.dir`` and the table under
-the table root; both carry a key derived from the source folder, so a rerun on the
-same source resumes its own progress and never mixes sources.
+The checkpoint lives under the configured ``spark.checkpoint.dir`` (not the
+application's own subfolder, so a new application resumes the old progress) and the
+table under the table root. The table's name carries a key of the source folder and
+the checkpoint's a key of (source, table), so a rerun resumes exactly the progress of
+the table it appends to and never mixes sources or tables.
 """
 
 from __future__ import annotations
@@ -13,14 +15,16 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans._inputs import DEFAULT_NAMESPACE, raw
-from tillroll.session import checkpoint_root, table_path
+from tillroll.session import durable_checkpoint_root, table_path
 from tillroll.streaming import incremental
 
 
 def _places(spark: SparkSession, source_dir: str, name: str, namespace: str) -> tuple[str, str]:
+    """(table, checkpoint) for a stream; the checkpoint belongs to that table alone."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     target = table_path(spark, namespace, f"{name}_{key}")
-    checkpoint = posixpath.join(checkpoint_root(spark), "streams", namespace, f"{name}_{key}")
+    pair = hashlib.sha1(f"{source_dir.rstrip('/')}|{target}".encode()).hexdigest()[:16]
+    checkpoint = posixpath.join(durable_checkpoint_root(spark), "streams", f"{name}_{pair}")
     return target, checkpoint
 
 

@@ -31,6 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return directory
 
 
+def durable_checkpoint_root(spark: SparkSession) -> str:
+    """Folder for state that must outlive the application, such as streaming progress.
+
+    ``SparkContext`` checkpoints go to a fresh per-application subfolder; a stream
+    restarted by a new application must find its old checkpoint, so streaming jobs
+    use the configured folder itself (``spark.checkpoint.dir``), or ``_checkpoints``
+    under the table root when none is configured.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured or posixpath.join(table_root(spark), "_checkpoints")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``Dataset.checkpoint()`` usable: sets the context's folder from the conf."""
     return checkpoint_root(spark)
