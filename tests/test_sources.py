@@ -74,3 +74,13 @@ def test_update_where_leaves_null_conditions_alone(spark):
     assert [tuple(r) for r in filled] == [(2, "?", 0.0), (1, "a", 5.0), (None, "c", 7.0)]
     moved = migrate_column(df, "x", "x_int", "CAST(x AS INT)")
     assert moved.columns == ["k", "s", "x_int"]
+
+
+def test_spread_only_splits_narrow_inputs(spark):
+    from tillroll.sources.readers import spread
+
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(0, 1000, numPartitions=6)
+    assert spread(wide, 4) is wide
+    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(1000))
