@@ -278,6 +278,13 @@ def delivery_speeds(deliveries: DataFrame) -> DataFrame:
 TREND_DAYS = 30
 
 
+def _day_number(c: str) -> Column:
+    """A wall-clock ``timestamp_ntz`` as fractional days since 1970-01-01, free of time zones."""
+    t = F.col(c)
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.unix_date(F.to_date(t)) + seconds / SECONDS_PER_DAY
+
+
 def speed_trend_verdict(deliveries: DataFrame, min_r2: float = MIN_R2_FOR_TREND) -> DataFrame:
     """Trend of each courier's delivery speed over time, as a slope and a verdict.
 
@@ -287,7 +294,7 @@ def speed_trend_verdict(deliveries: DataFrame, min_r2: float = MIN_R2_FOR_TREND)
     rows = deliveries.where("delivered").select(
         "runner_id",
         speed().alias("kmph"),
-        (F.unix_micros(F.col("pickup_ts").cast("timestamp")) / 8.64e10).alias("day"),
+        _day_number("pickup_ts").alias("day"),
     )
     fit = rows.groupBy("runner_id").agg(
         F.count("kmph").alias("deliveries"),
