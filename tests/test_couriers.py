@@ -108,3 +108,12 @@ def test_report_minutes_and_speed(spark):
     assert rows[8].avg_speed_kmph is None  # zero duration
     assert rows[4].total_pizzas == 2
     assert rows[11].time_to_pickup_mins is None and rows[11].avg_speed_kmph == 22
+
+
+def test_verdicts_state_a_conclusion(spark):
+    trend = couriers.speed_trend_verdict(clean(spark)).collect()
+    assert {r.runner_id for r in trend} == {1, 2, 3, None}
+    allowed = {"not enough deliveries", "getting faster", "getting slower", "no clear trend"}
+    assert all(r.verdict in allowed for r in trend)
+    fit = couriers.prep_time_relationship_verdict(lines(spark), clean(spark)).first()
+    assert fit.n_orders >= 3 and isinstance(fit.verdict, str) and fit.verdict
