@@ -15,7 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans._inputs import DEFAULT_NAMESPACE, raw
-from tillroll.session import durable_checkpoint_root, table_path
+from tillroll.session import configured_checkpoint_dir, table_path
 from tillroll.streaming import incremental
 
 
@@ -24,7 +24,7 @@ def _places(spark: SparkSession, source_dir: str, name: str, namespace: str) ->
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     target = table_path(spark, namespace, f"{name}_{key}")
     pair = hashlib.sha1(f"{source_dir.rstrip('/')}|{target}".encode()).hexdigest()[:16]
-    checkpoint = posixpath.join(durable_checkpoint_root(spark), "streams", f"{name}_{pair}")
+    checkpoint = posixpath.join(configured_checkpoint_dir(spark), "streams", f"{name}_{pair}")
     return target, checkpoint
 
 

@@ -78,7 +78,7 @@ def publish_ratings(
     evaluation. With ``strict`` the job fails when any rating is quarantined.
     Returns (accepted table, violation counts table).
     """
-    flagged = ratings.flag_ratings(runner_ratings).checkpoint(eager=True)
+    flagged = save_scratch(ratings.flag_ratings(runner_ratings))
     counts = publish_table(spark, ratings.violation_counts(flagged), namespace, "rating_violations")
     quarantine = publish_table(
         spark, ratings.quarantined_ratings(flagged), namespace, "ratings_quarantine"

@@ -3,50 +3,61 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session conf naming the folder under which jobs publish their tables.
 TABLE_ROOT_CONF = "tillroll.table.root"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def configured_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which all executors must share.
 
-    Jobs that cut lineage or keep streaming progress put their files here, so that a
-    lost executor never takes state with it. A cluster sets it to shared storage;
-    when it is unset, a ``_checkpoints`` folder under the table root is used.
-    """
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        # No checkpoint folder named: keep checkpoints beside the published tables,
-        # which live on the same shared storage.
-        spark.sparkContext.setCheckpointDir(posixpath.join(table_root(spark), "_checkpoints"))
-        directory = spark.sparkContext.getCheckpointDir()
-    return directory
-
-
-def durable_checkpoint_root(spark: SparkSession) -> str:
-    """Folder for state that must outlive the application, such as streaming progress.
-
-    ``SparkContext`` checkpoints go to a fresh per-application subfolder; a stream
-    restarted by a new application must find its old checkpoint, so streaming jobs
-    use the configured folder itself (``spark.checkpoint.dir``), or ``_checkpoints``
-    under the table root when none is configured.
+    State that must outlive the application, such as a stream's progress, is kept directly
+    under it. A session on one machine may leave it unset and then uses a folder beside its
+    tables; on a cluster that would be a different disk on every machine, so it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured or posixpath.join(table_root(spark), "_checkpoints")
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return posixpath.join(table_root(spark), "_checkpoints")
+
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``Dataset.checkpoint()`` usable in a session whose context has no folder yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured_checkpoint_dir(spark))
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``Dataset.checkpoint()`` usable: sets the context's folder from the conf."""
-    return checkpoint_root(spark)
 
+def save_scratch(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it back, which cuts its lineage.
+
+    Later reads don't depend on any executor. The files go when the application ends, or
+    earlier through ``drop_scratch``.
+    """
+    spark = df.sparkSession
+    folder = posixpath.join(configured_checkpoint_dir(spark), f"scratch-{uuid.uuid4()}")
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    saved = spark.read.schema(df.schema).parquet(folder)
+    _SCRATCH[id(saved)] = (saved, folder)
+    return saved
+
+
+def drop_scratch(saved: DataFrame) -> None:
+    """Remove the files of a table that ``save_scratch`` returned and nothing reads any more."""
+    _, folder = _SCRATCH.pop(id(saved))
+    spark = saved.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+# Scratch tables of this process that have not been removed, with their folders.
+_SCRATCH: dict[int, tuple[DataFrame, str]] = {}
 
 
 def table_root(spark: SparkSession) -> str:
