@@ -21,7 +21,7 @@ from tillroll.llm.texts import map_texts
 # Weights in the model; the hash of an n-gram picks one.
 BUCKETS = 1 << 18
 # Labelled documents that the model learns from at most, taken in the order of a hash of ids.
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 10_000
 PASSES = 2
 
 _TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\x00-\x20\x7f0-9A-Za-z\x80-\xff]+")
@@ -118,11 +118,13 @@ def train_quality_model(
         return lambda batch: (tuple(x.tolist() for x in example(text)) for text in batch)
 
     found = map_texts(texts, ["_id", "_label"], "_text", _EXAMPLE, start)
-    table = found.toArrow().to_pandas()
-    table["order"] = [crc32(str(i).encode()) for i in table["_id"]]
-    table = table.sort_values(["order", "_id"], kind="stable")
-    rows = zip(table["buckets"], table["values"], table["_label"])
-    return train([(np.asarray(b), np.asarray(v, np.float64), int(y)) for b, v, y in rows])
+    table = found.toArrow().combine_chunks()
+    ids, labels = table.column("_id").to_pylist(), table.column("_label").to_pylist()
+    buckets, values = (table.column(c).combine_chunks() for c in ("buckets", "values"))
+    starts, at, value = (x.to_numpy() for x in (buckets.offsets, buckets.values, values.values))
+    order = sorted(range(len(ids)), key=lambda i: (crc32(str(ids[i]).encode()), ids[i], labels[i]))
+    parts = [(slice(starts[i], starts[i + 1]), labels[i]) for i in order]
+    return train([(at[part], value[part], label) for part, label in parts])
 
 
 def score_quality(
