@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.texts import map_texts
+from tillroll.session import save_scratch
 
 # Characters a line must have, and documents that must hold it, to be removed.
 MIN_CHARS = 40
@@ -65,11 +66,10 @@ def drop_shared_lines(
         .withColumnRenamed(id_column, "_id")
         .select("_id", F.explode("keys").alias("key"))
     )
-    shared = (
-        held.groupBy("key")
-        .agg(F.count_distinct("_id").alias("n"), F.max("_id").alias("keeper"))
-        .filter(F.col("n") >= min_documents)
-    )
+    counts = held.groupBy("key").agg(F.count_distinct("_id").alias("n"), F.max("_id").alias("keeper"))
+    # A table of its own, not the end of an aggregation: only then can Spark split the join for
+    # a line that very many documents hold.
+    shared = save_scratch(counts.filter(F.col("n") >= min_documents))
     lost = (
         held.join(shared, "key")
         .filter(F.col("_id") < F.col("keeper"))
