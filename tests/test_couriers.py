@@ -1,119 +1,46 @@
-"""Courier metrics on hand-built dispatches: rounding, midnight wrap, ties and odd text."""
+"""Times of orders and pickups in a session whose clock skips an hour."""
 
 import datetime as dt
 from decimal import Decimal
 
-from tillroll.operators import cleaning, couriers, pricing, reports
-from tillroll.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
-
-T = dt.datetime
-
-
-def dispatches(spark):
-    # Made up for the test; several rows carry deliberately malformed text.
-    rows = [
-        (1, 1, "2021-01-01 18:15:34", "20km", "32 minutes", ""),
-        (2, 1, "2021-01-01 19:10:54", "20", "27 mins", "null"),
-        (3, 1, "2021-01-03 00:12:37", "13.4km", "20 mins", None),
-        (4, 2, "2021-01-04 13:53:03", "23.4", "40", "NaN"),
-        (5, 3, "2021-01-08 21:10:57", "10", "15", "null"),
-        (6, 3, "null", "null", "null", "Restaurant Cancellation"),
-        (7, 2, "2021-01-08 23:50:00", "25km", "20 minutes", "null"),  # ends after midnight
-        (8, 2, "2021-01-10 00:15:02", "-5km", "0", ""),  # sign dropped, zero duration
-        (9, 2, "null", "null", "null", "Customer Cancellation "),
-        (10, 1, "2021-01-11 18:50:20", "1.2.3", "10minutes", ""),  # distance not a number
-        (10, 1, "2021-01-11 18:50:20", "1.2.3", "10minutes", ""),  # sent twice
-        (11, None, "2021-01-12 10:00:00", "45", "120", ""),  # 22.5 km/h, no courier
-    ]
-    return spark.createDataFrame(rows, RUNNER_ORDERS)
-
-
-def lines(spark):
-    rows = [
-        (1, 101, 1, "", "", T(2021, 1, 1, 18, 5, 2)),
-        (2, 101, 1, "", "", T(2021, 1, 1, 19, 0, 52)),
-        (3, 102, 1, "", "", T(2021, 1, 2, 23, 51, 23)),
-        (3, 102, 2, "", None, T(2021, 1, 2, 23, 51, 23)),
-        (4, 103, 1, "4", "", T(2021, 1, 4, 13, 23, 46)),
-        (4, 103, 1, "4", "", T(2021, 1, 4, 13, 23, 46)),
-        (5, 104, 1, None, "1", T(2021, 1, 8, 21, 0, 29)),
-        (7, 105, 2, None, "1", T(2021, 1, 8, 21, 20, 29)),
-        (8, 102, 1, None, None, T(2021, 1, 9, 23, 54, 33)),
-        (10, 104, 1, None, None, T(2021, 1, 11, 18, 34, 49)),
-        (11, None, 1, None, None, None),
-    ]
-    return spark.createDataFrame(rows, CUSTOMER_ORDERS)
-
-
-def clean(spark):
-    return cleaning.clean_deliveries(dispatches(spark))
-
-
-def test_cleaning(spark):
-    d = {r.order_id: r for r in clean(spark).collect()}
-    assert len(d) == 11
-    assert d[8].distance_km == 5.0 and d[8].duration_min == 0.0 and d[8].delivered
-    assert d[10].distance_km is None and d[10].duration_min == 10.0
-    assert not d[6].delivered and d[6].pickup_ts is None and d[6].cancellation_reason == "Restaurant Cancellation"
-    assert d[4].delivered and d[4].cancellation_reason is None
+import pytest
 
-
-def test_delivery_time_spread_wraps_midnight(spark):
-    row = couriers.delivery_time_spread(clean(spark)).first()
-    # order 7 ends at 00:10:00, the earliest clock time; order 5 ends last, at 21:25:57
-    assert tuple(row) == ("21:25:57", "00:10:00", "21:15:57")
-
-
-def test_runner_speed_rounding(spark):
-    got = {r.runner_id: r for r in couriers.runner_speed(clean(spark)).collect()}
-    # courier without id: one delivery of 45 km in 120 min -> 22.5 km/h rounds to even 22
-    assert got[None].avg_speed_kmph == "22 km"
-    assert got[None].duration_in_hours == "2.00 hours"
-    # courier 1: distances 20, 20, 13.4 (order 10 has none) -> mean 17.8 -> 18
-    assert got[1].distance_km == "18 km"
-    # durations 32, 27, 20, 10 -> 22.25 -> 22 minutes; hours 0.370833 -> 0.37
-    assert got[1].duration_in_minutes == "22 minutes" and got[1].duration_in_hours == "0.37 hours"
-
-
-def test_success_rate_counts_resent_dispatch_once(spark):
-    got = {r.runner_id: r for r in couriers.runner_success_rate(clean(spark)).collect()}
-    assert (got[1].successful_delivery_count, got[1].total_count) == (4, 4)
-    assert (got[2].successful_delivery_count, got[2].total_count) == (3, 4)
-    assert got[2].successful_delivery_percentage == 75.0
-
-
-def test_avg_pickup_time_rounds_each_order_then_the_mean(spark):
-    got = dict(tuple(r) for r in couriers.avg_pickup_time(lines(spark), clean(spark)).collect())
-    # courier 3: order 5 waited 10:28 -> 10.47 minutes
-    assert got[3] == Decimal("10.47")
-    # courier 1: orders 1, 2, 3, 10 -> 10.53, 10.03, 21.23, 15.52 -> mean 14.3275 -> 14.33
-    assert got[1] == Decimal("14.33")
-
-
-def test_net_profit_pays_cents_per_dispatch(spark):
-    names = spark.createDataFrame([(1, "Meat"), (2, "Veg")], "pizza_id int, pizza_name string")
-    prices = spark.createDataFrame([(1, 12)], "pizza_id int, price int")
-    got = pricing.net_profit(cleaning.clean_order_lines(lines(spark)), clean(spark), names, prices).first()[0]
-    # delivered dispatches whose order has a named line; unpriced products earn 0
-    sales = {1: 12, 2: 12, 3: 12, 4: 24, 5: 12, 7: 0, 8: 12, 10: 12, 11: 12}
-    km = {1: 20, 2: 20, 3: 13.4, 4: 23.4, 5: 10, 7: 25, 8: 5, 10: None, 11: 45}
-    pay = {o: (round(k * 30) if k is not None else 0) for o, k in km.items()}
-    assert got == Decimal(sum(sales.values()) * 100 - sum(pay.values())) / 100
+from tillroll.operators import cleaning, couriers, profiling, reports
+from tillroll.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
 
 
-def test_report_minutes_and_speed(spark):
+@pytest.fixture()
+def new_york(spark):
+    """New York clocks went from 02:00 to 03:00 on 2021-03-14."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, new_york):
+    # Made up for the test.
+    placed = [(1, 5, 1, None, None, dt.datetime(2021, 3, 14, 1, 50)), (2, 5, 1, None, None, dt.datetime(2021, 3, 14, 3, 5))]
+    lines = cleaning.clean_order_lines(spark.createDataFrame(placed, CUSTOMER_ORDERS))
+    sent = [(1, 9, "2021-03-14 02:10:00", "5", "10", None), (2, 9, "2021-03-14 02:45:00", "5", "10", None)]
+    deliveries = cleaning.clean_deliveries(spark.createDataFrame(sent, RUNNER_ORDERS))
+    assert couriers.avg_pickup_time(lines, deliveries).first()[1] == Decimal("0.00")  # 20 and -20 minutes
+    detail = {r[0] for r in couriers.prep_time_detail(lines, deliveries).select("pickup_time").collect()}
+    assert detail == {"2021-03-14 02:10:00", "2021-03-14 02:45:00"}
+    assert {r.prep_seconds for r in couriers.order_prep_times(lines, deliveries).collect()} == {1200, -1200}
+    assert profiling.pickup_before_order(lines, deliveries).first().seconds_early == 1200
     ratings = spark.createDataFrame([], "rating_id long, order_id long, runner_id long, rating int, rating_date date")
-    rows = {r.order_id: r for r in reports.delivery_report_per_order(lines(spark), clean(spark), ratings).collect()}
-    assert rows[1].time_to_pickup_mins == 11  # 10:32 -> 10.53 -> 11
-    assert rows[8].avg_speed_kmph is None  # zero duration
-    assert rows[4].total_pizzas == 2
-    assert rows[11].time_to_pickup_mins is None and rows[11].avg_speed_kmph == 22
+    report = reports.delivery_report_per_order(lines, deliveries, ratings).collect()
+    assert {r.time_to_pickup_mins for r in report} == {20, -20}
 
 
 def test_verdicts_state_a_conclusion(spark):
-    trend = couriers.speed_trend_verdict(clean(spark)).collect()
-    assert {r.runner_id for r in trend} == {1, 2, 3, None}
-    allowed = {"not enough deliveries", "getting faster", "getting slower", "no clear trend"}
-    assert all(r.verdict in allowed for r in trend)
-    fit = couriers.prep_time_relationship_verdict(lines(spark), clean(spark)).first()
-    assert fit.n_orders >= 3 and isinstance(fit.verdict, str) and fit.verdict
+    start = dt.datetime(2021, 5, 1, 12)  # made up for the test: larger orders take longer
+    placed = [(i, 5, 1, None, None, start) for i in range(1, 7) for _ in range(i)]
+    lines = cleaning.clean_order_lines(spark.createDataFrame(placed, CUSTOMER_ORDERS))
+    sent = [(i, 9, f"2021-05-{i:02d} 12:{5 + 5 * i}:00", "10", str(10 + i), None) for i in range(1, 7)]
+    deliveries = cleaning.clean_deliveries(spark.createDataFrame(sent, RUNNER_ORDERS))
+    fit = couriers.prep_time_relationship_verdict(lines, deliveries).first()
+    assert fit.n_orders == 6 and fit.verdict
+    (trend,) = couriers.speed_trend_verdict(deliveries).collect()
+    assert trend.runner_id == 9 and trend.verdict in ("getting slower", "not enough deliveries")

@@ -1,100 +1,110 @@
-"""Loyalty operators on hand-built sales with ties, duplicates, NULLs and unknown products."""
+"""Loyalty operators on a few sales whose answers were worked out by hand.
+
+The sales are made up for the test: ties, repeated purchases, missing dates and products,
+products that are not on the menu, and two accounts that differ only by case.
+"""
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tillroll.operators import loyalty
 
-D = dt.date
-# Made up for the test.
+MENU = [(10, "flat white", 4), (11, "bagel", 6), (12, "nigiri set", 9), (13, "water", None)]
 SALES = [
-    ("A", D(2021, 1, 1), 1),
-    ("A", D(2021, 1, 1), 2),
-    ("A", D(2021, 1, 7), 2),
-    ("A", D(2021, 1, 10), 3),
-    ("A", D(2021, 1, 10), 3),  # identical purchase
-    ("B", D(2021, 1, 1), 2),
-    ("B", D(2021, 1, 2), 2),
-    ("B", D(2021, 1, 4), 1),
-    ("B", D(2021, 2, 1), 3),
-    ("B", None, 3),
-    ("C", D(2021, 1, 1), 3),
-    ("C", D(2021, 1, 1), 3),
-    ("C", D(2021, 1, 7), 99),  # not on the menu
-    ("D", D(2021, 1, 5), None),
-    ("a", D(2021, 1, 5), 1),  # case differs from A
+    ("kim", "2021-03-02", 11), ("kim", "2021-03-02", 10), ("kim", "2021-03-09", 12),
+    ("kim", "2021-03-20", 10), ("kim", "2021-03-20", 10),
+    ("lou", "2021-01-15", 10), ("lou", "2021-01-08", 11), ("lou", None, 11), ("lou", "2021-02-02", 77),
+    ("Kim", "2021-03-02", 10), ("may", "2021-02-10", None),
 ]
-MENU = [(1, "nigiri set", 10), (2, "curry", 15), (3, "ramen", 12), (4, "tea", None)]
-MEMBERS = [("A", D(2021, 1, 7)), ("B", D(2021, 1, 9)), ("B", D(2021, 1, 12)), ("A", D(2021, 1, 7)), ("E", None)]
-
-
-def frames(spark):
-    s = spark.createDataFrame(SALES, "customer_id string, order_date date, product_id int")
-    m = spark.createDataFrame(MENU, "product_id int, product_name string, price int")
-    j = spark.createDataFrame(MEMBERS, "customer_id string, join_date date")
-    return s, j, m
-
-
-def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+MEMBERS = [("kim", "2021-03-30"), ("kim", "2021-03-09"), ("lou", "2021-01-05"), ("may", None), ("zoe", "2021-01-06")]
 
 
-def test_customer_spend(spark):
-    s, _, m = frames(spark)
-    assert dict(rows(loyalty.customer_spend(s, m))) == {"A": 64, "B": 64, "C": 24, "D": None, "a": 10}
+def day(text):
+    return text and dt.date.fromisoformat(text)
 
 
-def test_first_purchase_tie_goes_to_smallest_product(spark):
-    s, _, m = frames(spark)
-    got = {r[0]: r[2] for r in rows(loyalty.first_purchase(s, m))}
-    assert got == {"A": 1, "B": 2, "C": 3, "D": None, "a": 1}
+@pytest.fixture(scope="module")
+def shop(spark):
+    sales = [(customer, day(date), product) for customer, date, product in SALES]
+    members = [(customer, day(date)) for customer, date in MEMBERS]
+    return (
+        spark.createDataFrame(sales, "customer_id string, order_date date, product_id int"),
+        spark.createDataFrame(members, "customer_id string, join_date date"),
+        spark.createDataFrame(MENU, "product_id int, product_name string, price int"),
+    )
 
 
-def test_favourite_products_keep_ties(spark):
-    s, _, m = frames(spark)
-    got = {(r[0], r[1], r[3]) for r in rows(loyalty.favourite_products(s, m))}
-    assert got == {("A", 2, 2), ("A", 3, 2), ("B", 2, 2), ("B", 3, 2), ("C", 3, 2), ("a", 1, 1)}
+def rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns or df.columns).collect()), key=repr)
 
 
-def test_first_purchase_after_join(spark):
-    s, j, m = frames(spark)
-    strict = rows(loyalty.first_purchase_after_join(s, j, m))
-    assert [(r[0], r[1], r[2]) for r in strict] == [("A", D(2021, 1, 10), 3), ("A", D(2021, 1, 10), 3), ("B", D(2021, 2, 1), 3)]
-    inclusive = rows(loyalty.first_purchase_after_join(s, j, m, inclusive=True))
-    assert [(r[0], r[2]) for r in inclusive] == [("A", 2), ("B", 3)]
+def test_spend_and_products(shop):
+    sales, _, menu = shop
+    assert dict(rows(loyalty.customer_spend(sales, menu))) == {"kim": 27, "lou": 16, "Kim": 4, "may": None}
+    first = dict(rows(loyalty.first_purchase(sales, menu), "customer_id", "product_id"))
+    assert first == {"kim": 10, "lou": 11, "Kim": 10, "may": None}
+    favourites = rows(loyalty.favourite_products(sales, menu), "customer_id", "product_id", "total_count")
+    assert favourites == [("Kim", 10, 1), ("kim", 10, 3), ("lou", 11, 2)]
+    assert dict(rows(loyalty.visit_days(sales))) == {"kim": 3, "lou": 3, "Kim": 1, "may": 1}
 
 
-def test_last_purchase_before_join(spark):
-    s, j, m = frames(spark)
-    got = rows(loyalty.last_purchase_before_join(s, j, m))
-    assert [(r[0], r[1], r[2]) for r in got] == [("A", D(2021, 1, 1), 1), ("A", D(2021, 1, 1), 2), ("B", D(2021, 1, 4), 1)]
+def test_visits_around_joining(shop):
+    sales, members, menu = shop
+    columns = "customer_id", "product_id"
+    after = rows(loyalty.first_purchase_after_join(sales, members, menu), *columns)
+    assert after == [("kim", 10), ("kim", 10), ("lou", 11)]
+    on_day = rows(loyalty.first_purchase_after_join(sales, members, menu, inclusive=True), *columns)
+    assert on_day == [("kim", 12), ("lou", 11)]
+    before = rows(loyalty.last_purchase_before_join(sales, members, menu), *columns)
+    assert before == [("kim", 10), ("kim", 11)]
+    assert rows(loyalty.pre_membership_spend(sales, members, menu)) == [("kim", 2, 10)]
 
 
-def test_points(spark):
-    s, j, m = frames(spark)
-    assert dict(rows(loyalty.loyalty_points(s, m)))["A"] == 10 * 20 + 15 * 10 * 2 + 12 * 10 * 2
-    promo = dict(rows(loyalty.promo_points(s, j, m)))
-    assert promo == {"A": 64 * 20, "B": 64 * 10}
-    first_week = dict(rows(loyalty.promo_points_first_week(s, j, m)))
-    # A joins 01-07: 01-07 and 01-10 sales doubled, nigiri on 01-01 doubled, curry on 01-01 single
-    assert first_week["A"] == 10 * 20 + 15 * 10 + 15 * 20 + 12 * 20 * 2
+def test_points(shop):
+    sales, members, menu = shop
+    # The nigiri set earns double: 18 x 10 + 9 x 20.
+    assert dict(rows(loyalty.loyalty_points(sales, menu)))["kim"] == 360
+    assert dict(rows(loyalty.promo_points(sales, members, menu))) == {"kim": 270, "lou": 320}
+    # Until the end of January: a bagel in the first week, a coffee after it.
+    assert dict(rows(loyalty.promo_points_first_week(sales, members, menu))) == {"lou": 6 * 20 + 4 * 10}
 
 
-def test_ranked_ledgers(spark):
-    s, j, m = frames(spark)
-    ranked = [r for r in rows(loyalty.ranked_membership_ledger(s, j, m)) if r[0] == "A"]
-    assert [(r[1], r[5], r[6]) for r in sorted(ranked, key=lambda r: (r[1], r[2]))] == [
-        (D(2021, 1, 1), "N", None), (D(2021, 1, 1), "N", None), (D(2021, 1, 7), "Y", 2),
-        (D(2021, 1, 10), "Y", 3), (D(2021, 1, 10), "Y", 3),
+def test_ledgers(shop):
+    sales, members, menu = shop
+    ledger = rows(loyalty.membership_ledger(sales, members, menu), "customer_id", "product_id", "member")
+    assert len(ledger) == len(SALES)
+    assert [x for x in ledger if x[0] == "lou"] == [
+        ("lou", 10, "Y"), ("lou", 11, "N"), ("lou", 11, "Y"), ("lou", 77, "Y"),
     ]
-    own = [r for r in rows(loyalty.ranked_membership_ledger_members_only(s, j, m)) if r[0] == "A" and r[5] == "Y"]
-    assert sorted(r[6] for r in own) == [1, 2, 2]
-
-
-def test_customer_360_matches_parts(spark):
-    s, j, m = frames(spark)
-    profile = {r.customer_id: r for r in loyalty.customer_360(s, j, m).collect()}
-    assert profile["B"].items_bought == 5
-    assert profile["B"].total_visiting_days == 4
-    assert profile["B"].join_date == D(2021, 1, 9)
-    assert profile["B"].member_amount == 12
-    assert profile["D"].total_amount is None and profile["D"].member_amount == 0
+    ranks = rows(loyalty.ranked_membership_ledger(sales, members, menu), "customer_id", "ranking")
+    assert [r for c, r in ranks if c == "kim"] == [2, 3, 3, None, None]
+    own = rows(loyalty.ranked_membership_ledger_members_only(sales, members, menu), "customer_id", "ranking")
+    assert [r for c, r in own if c == "kim"] == [1, 2, 2, None, None]
+
+
+def test_customer_profile(shop):
+    sales, members, menu = shop
+    profile = {r.customer_id: r for r in loyalty.customer_360(sales, members, menu).collect()}
+    lou = profile["lou"]
+    assert (lou.items_bought, lou.total_visiting_days, lou.member_amount) == (4, 3, 10)
+    assert profile["kim"].join_date == dt.date(2021, 3, 9)
+    assert profile["may"].total_amount is None and profile["may"].member_amount == 0
+
+
+def test_one_account_meets_join_dates_in_many_tasks(spark):
+    sales = spark.range(20_000).selectExpr(
+        "'guest' AS customer_id", "date_add(DATE'2021-01-01', int(id % 300)) AS order_date", "int(id % 40) AS product_id"
+    )
+    members = spark.createDataFrame([("guest", dt.date(2021, 2, 1))], "customer_id string, join_date date")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        spark.conf.set("spark.sql.adaptive.enabled", False)
+        joined = loyalty.with_join_date(sales, members)
+        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000

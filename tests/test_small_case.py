@@ -1,8 +1,8 @@
-"""A small restaurant and delivery example whose answers were worked out by hand.
+"""A few pizza orders whose answers were worked out by hand.
 
-The rows are a tiny hand-made data set (three customers, ten delivery orders) with
-the usual traps: tied first purchases, identical rows, '', 'null' and NULL in one
-column, unit suffixes, cancellations and a pickup after midnight.
+Orders and dispatches are made up for the test, with the ways in which they go wrong: missing
+values in several spellings, a dispatch sent twice, a pickup before midnight that ends after it,
+an unnamed product and a phone number typed as a distance.
 """
 
 import datetime as dt
@@ -10,169 +10,144 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.operators import cleaning, couriers, ingredients, loyalty, orders, pricing
-
-D, T = dt.date, dt.datetime
-
-SALES = [
-    ("A", D(2021, 1, 1), 1), ("A", D(2021, 1, 1), 2), ("A", D(2021, 1, 7), 2), ("A", D(2021, 1, 10), 3),
-    ("A", D(2021, 1, 11), 3), ("A", D(2021, 1, 11), 3), ("B", D(2021, 1, 1), 2), ("B", D(2021, 1, 2), 2),
-    ("B", D(2021, 1, 4), 1), ("B", D(2021, 1, 11), 1), ("B", D(2021, 1, 16), 3), ("B", D(2021, 2, 1), 3),
-    ("C", D(2021, 1, 1), 3), ("C", D(2021, 1, 1), 3), ("C", D(2021, 1, 7), 3),
-]
-MENU = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
-MEMBERS = [("A", D(2021, 1, 7)), ("B", D(2021, 1, 9))]
+from tillroll.operators import cleaning, couriers, ingredients, orders, pricing, profiling, reports
+from tillroll.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
 
 LINES = [
-    (1, 101, 1, "", "", T(2020, 1, 1, 18, 5, 2)), (2, 101, 1, "", "", T(2020, 1, 1, 19, 0, 52)),
-    (3, 102, 1, "", "", T(2020, 1, 2, 23, 51, 23)), (3, 102, 2, "", None, T(2020, 1, 2, 23, 51, 23)),
-    (4, 103, 1, "4", "", T(2020, 1, 4, 13, 23, 46)), (4, 103, 1, "4", "", T(2020, 1, 4, 13, 23, 46)),
-    (4, 103, 2, "4", "", T(2020, 1, 4, 13, 23, 46)), (5, 104, 1, "null", "1", T(2020, 1, 8, 21, 0, 29)),
-    (6, 101, 2, "null", "null", T(2020, 1, 8, 21, 3, 13)), (7, 105, 2, "null", "1", T(2020, 1, 8, 21, 20, 29)),
-    (8, 102, 1, "null", "null", T(2020, 1, 9, 23, 54, 33)), (9, 103, 1, "4", "1, 5", T(2020, 1, 10, 11, 22, 59)),
-    (10, 104, 1, "null", "null", T(2020, 1, 11, 18, 34, 49)), (10, 104, 1, "2, 6", "1, 4", T(2020, 1, 11, 18, 34, 49)),
+    (501, 7, 1, "3", None, "2021-06-04 12:00:00"),
+    (501, 7, 2, "1", "2, 2", "2021-06-04 12:00:00"),
+    (502, 8, 1, None, "null", "2021-06-05 18:30:00"),
+    (503, 7, 2, "1,3", "3", "2021-06-05 23:50:00"),
+    (504, 9, 3, "", "", "2021-06-07 09:15:00"),
+    (505, None, 1, "NaN", "9", None),
 ]
 DISPATCHES = [
-    (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""), (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", ""),
-    (3, 1, "2020-01-03 00:12:37", "13.4km", "20 mins", None), (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),
-    (5, 3, "2020-01-08 21:10:57", "10", "15", None), (6, 3, "null", "null", "null", "Restaurant Cancellation"),
-    (7, 2, "2020-01-08 21:30:45", "25km", "25mins", "null"), (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null"),
-    (9, 2, "null", "null", "null", "Customer Cancellation"), (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
+    (501, 21, "2021-06-04 12:10:20", "6km", "15 minutes", ""),
+    (501, 21, "2021-06-04 12:10:20", "6km", "15 minutes", ""),
+    (502, 21, "2021-06-05 18:50:10", "9.5 km", "20mins", None),
+    (503, 22, "2021-06-05 23:58:00", "4", "5", "null"),
+    (504, 22, "null", "null", "null", "Rider ill "),
+    (505, None, "2021-06-08 10:00:00", "0711234567890", "60", ""),
 ]
-RUNNERS = [(1, D(2021, 1, 1)), (2, D(2021, 1, 3)), (3, D(2021, 1, 8)), (4, D(2021, 1, 15))]
-NAMES = [(1, "Meatlovers"), (2, "Vegetarian")]
-RECIPES = [(1, "1, 2, 3, 4, 5, 6, 8, 10"), (2, "4, 6, 7, 9, 11, 12")]
-TOPPINGS = [
-    (1, "Bacon"), (2, "BBQ Sauce"), (3, "Beef"), (4, "Cheese"), (5, "Chicken"), (6, "Mushrooms"),
-    (7, "Onions"), (8, "Pepperoni"), (9, "Peppers"), (10, "Salami"), (11, "Tomatoes"), (12, "Tomato Sauce"),
-]
-PRICES = [(1, 12), (2, 10)]
-
-
-@pytest.fixture(scope="module")
-def diner(spark):
-    return (
-        spark.createDataFrame(SALES, "customer_id string, order_date date, product_id int"),
-        spark.createDataFrame(MEMBERS, "customer_id string, join_date date"),
-        spark.createDataFrame(MENU, "product_id int, product_name string, price int"),
-    )
 
 
 @pytest.fixture(scope="module")
-def pizza(spark):
-    from tillroll.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
-
-    raw_lines = spark.createDataFrame(LINES, CUSTOMER_ORDERS)
+def shop(spark):
+    lines = [(*row[:5], row[5] and dt.datetime.fromisoformat(row[5])) for row in LINES]
+    raw_lines = spark.createDataFrame(lines, CUSTOMER_ORDERS)
+    raw_deliveries = spark.createDataFrame(DISPATCHES, RUNNER_ORDERS)
     return {
+        "raw_deliveries": raw_deliveries,
         "raw_lines": raw_lines,
         "lines": cleaning.clean_order_lines(raw_lines),
-        "deliveries": cleaning.clean_deliveries(spark.createDataFrame(DISPATCHES, RUNNER_ORDERS)),
-        "runners": spark.createDataFrame(RUNNERS, "runner_id long, registration_date date"),
-        "names": spark.createDataFrame(NAMES, "pizza_id int, pizza_name string"),
-        "recipes": spark.createDataFrame(RECIPES, "pizza_id int, toppings string"),
-        "toppings": spark.createDataFrame(TOPPINGS, "topping_id int, topping_name string"),
-        "prices": spark.createDataFrame(PRICES, "pizza_id int, price int"),
+        "deliveries": cleaning.clean_deliveries(raw_deliveries),
+        "names": spark.createDataFrame([(1, "Funghi"), (2, "Marinara")], "pizza_id int, pizza_name string"),
+        "prices": spark.createDataFrame([(1, 11)], "pizza_id int, price int"),
+        "recipes": spark.createDataFrame([(1, "1, 3"), (2, "2")], "pizza_id int, toppings string"),
+        "toppings": spark.createDataFrame(
+            [(1, "Basil"), (2, "Capers"), (3, "Olives")], "topping_id int, topping_name string"
+        ),
     }
 
 
-def as_dict(df):
-    return {r[0]: (r[1] if len(r) == 2 else tuple(r[1:])) for r in df.collect()}
-
-
-def test_loyalty_answers(diner):
-    s, m, menu = diner
-    assert as_dict(loyalty.customer_spend(s, menu)) == {"A": 76, "B": 74, "C": 36}
-    assert as_dict(loyalty.visit_days(s)) == {"A": 4, "B": 6, "C": 2}
-    assert {r.customer_id: r.product_name for r in loyalty.first_purchase(s, menu).collect()} == {
-        "A": "sushi", "B": "curry", "C": "ramen"}
-    assert [tuple(r) for r in loyalty.top_product(s, menu).collect()] == [("ramen", 8)]
-    fav = sorted((r.customer_id, r.product_name, r.total_count) for r in loyalty.favourite_products(s, menu).collect())
-    assert fav == [("A", "ramen", 3), ("B", "curry", 2), ("B", "ramen", 2), ("B", "sushi", 2), ("C", "ramen", 3)]
-    after = sorted((r.customer_id, r.product_name) for r in loyalty.first_purchase_after_join(s, m, menu).collect())
-    assert after == [("A", "ramen"), ("B", "sushi")]
-    incl = sorted((r.customer_id, r.product_name) for r in loyalty.first_purchase_after_join(s, m, menu, True).collect())
-    assert incl == [("A", "curry"), ("B", "sushi")]
-    before = sorted((r.customer_id, r.product_name) for r in loyalty.last_purchase_before_join(s, m, menu).collect())
-    assert before == [("A", "curry"), ("A", "sushi"), ("B", "sushi")]
-    assert as_dict(loyalty.pre_membership_spend(s, m, menu)) == {"A": (2, 25), "B": (3, 40)}
-
-
-def test_points_answers(diner):
-    s, m, menu = diner
-    assert as_dict(loyalty.loyalty_points(s, menu, bonus_product="sushi")) == {"A": 860, "B": 940, "C": 360}
-    assert as_dict(loyalty.promo_points(s, m, menu)) == {"A": 1520, "B": 740}
-    assert as_dict(loyalty.promo_points_first_week(s, m, menu, bonus_product="sushi")) == {"A": 1370, "B": 820}
-
-
-def test_ranked_ledger_answers(diner):
-    s, m, menu = diner
-    ledger = loyalty.ranked_membership_ledger(s, m, menu).collect()
-    assert len(ledger) == 15 and sum(r.ranking is None for r in ledger) == 8
-    ranks = lambda rows, c: sorted(r.ranking for r in rows if r.customer_id == c and r.ranking is not None)
-    assert ranks(ledger, "A") == [2, 3, 4, 4] and ranks(ledger, "B") == [4, 5, 6]
-    own = loyalty.ranked_membership_ledger_members_only(s, m, menu).collect()
-    assert ranks(own, "A") == [1, 2, 3, 3] and ranks(own, "B") == [1, 2, 3]
-
-
-def test_order_answers(pizza):
-    lines, dl, names = pizza["lines"], pizza["deliveries"], pizza["names"]
-    assert orders.items_ordered(lines).first()[0] == 14
-    assert orders.unique_orders(lines).first()[0] == 10
-    assert as_dict(orders.deliveries_per_runner(dl)) == {1: 4, 2: 3, 3: 1}
-    assert {r.pizza_name: r.delivered_pizzas for r in orders.delivered_by_product(lines, dl, names).collect()} == {
-        "Meatlovers": 9, "Vegetarian": 3}
-    assert [tuple(r) for r in orders.largest_delivered_order(lines, dl).collect()] == [(4, 3)]
-    flags = {(r.customer_id, r.change_flag): r.total_pizzas for r in orders.change_breakdown(lines, dl).collect()}
-    assert flags == {(103, "At least 1 Change"): 3, (104, "At least 1 Change"): 2, (105, "At least 1 Change"): 1,
-                     (101, "No Change"): 2, (102, "No Change"): 3, (104, "No Change"): 1}
-    assert orders.fully_customised_items(lines, dl).first()[0] == 1
-    assert as_dict(orders.hourly_volume(lines)) == {11: 1, 13: 3, 18: 3, 19: 1, 21: 3, 23: 3}
-    assert [tuple(r) for r in orders.weekday_volume(lines).collect()] == [
-        ("Wednesday", 5), ("Thursday", 3), ("Saturday", 5), ("Friday", 1)]
-
-
-def test_courier_answers(pizza):
-    lines, dl = pizza["raw_lines"], pizza["deliveries"]
-    assert as_dict(couriers.weekly_signups(pizza["runners"])) == {D(2021, 1, 1): 2, D(2021, 1, 8): 1, D(2021, 1, 15): 1}
-    assert as_dict(couriers.avg_pickup_time(lines, dl)) == {1: Decimal("14.33"), 2: Decimal("20.01"), 3: Decimal("10.47")}
-    detail = couriers.prep_time_detail(lines, dl).collect()
-    assert len(detail) == 14 and {r.order_id for r in detail if r.pickup_time == "00:00:00"} == {6, 9}
-    assert as_dict(couriers.avg_distance_per_customer(lines, dl)) == {
-        101: "13 km", 102: "17 km", 103: "18 km", 104: "10 km", 105: "25 km"}
-    assert tuple(couriers.delivery_time_spread(dl).first()) == ("21:55:45", "00:30:02", "21:25:43")
-    assert tuple(couriers.delivery_duration_range(dl).first()) == (40.0, 10.0, 30.0)
-    assert as_dict(couriers.runner_success_rate(dl)) == {1: (4, 4, 100.0), 2: (3, 4, 75.0), 3: (1, 2, 50.0)}
-    speed = as_dict(couriers.runner_speed(dl))
-    assert speed[1] == ("16 km", "22 minutes", "0.37 hours", "46 km")
-    assert speed[2] == ("24 km", "27 minutes", "0.44 hours", "63 km")
-    assert speed[3] == ("10 km", "15 minutes", "0.25 hours", "40 km")
-
-
-def test_ingredient_answers(pizza):
-    lines, dl, recipes, toppings, names = (pizza[k] for k in ("lines", "deliveries", "recipes", "toppings", "names"))
-    std = as_dict(ingredients.standard_ingredients(recipes, toppings, names))
-    assert std[1] == ("Meatlovers", "Bacon, BBQ Sauce, Beef, Cheese, Chicken, Mushrooms, Pepperoni, Salami")
-    assert std[2] == ("Vegetarian", "Cheese, Mushrooms, Onions, Peppers, Tomatoes, Tomato Sauce")
-    assert [tuple(r) for r in ingredients.top_extra(lines, toppings).collect()] == [("Bacon", 4)]
-    assert [tuple(r) for r in ingredients.top_exclusion(lines, toppings).collect()] == [("Cheese", 4)]
-    usage = as_dict(ingredients.ingredient_usage(lines, dl, recipes, toppings))
-    assert usage["Bacon"] == 12 and usage["Cheese"] == 10 and usage["Mushrooms"] == 10
-    assert usage["BBQ Sauce"] == 7 and usage["Onions"] == 3
-    per_line = as_dict(ingredients.ingredient_usage_per_line(lines, dl, recipes, toppings))
-    assert per_line["Mushrooms"] == 11 and per_line["BBQ Sauce"] == 8 and per_line["Bacon"] == 12
-    labels = {r.order_id: r.final_order_ingredients for r in ingredients.ingredient_labels(lines, recipes, toppings, names).collect()
-              if r.final_order_ingredients is not None}
-    assert labels[7] == "Vegetarian: Bacon, " and labels[9] == "Meatlovers: 2xBacon, 2xChicken, "
-    full = [r.ingredients for r in ingredients.ingredient_labels_full(lines, recipes, toppings, names).collect() if r.order_id == 9]
-    assert full == ["Meatlovers: 2xBacon, BBQ Sauce, Beef, 2xChicken, Mushrooms, Pepperoni, Salami"]
-    named = sorted(r.order_item for r in ingredients.order_item_labels_named(lines, toppings, names).collect() if r.order_id in (1, 5))
-    assert named == ["Meatlovers", "Meatlovers - Extra Bacon"]
-
-
-def test_pricing_answers(pizza):
-    lines, dl, names, prices, toppings = (pizza[k] for k in ("lines", "deliveries", "names", "prices", "toppings"))
-    assert pricing.delivered_revenue(lines, dl, names, prices).first()[0] == "$138"
-    rows = pricing.surcharge_pricing(lines, names, toppings, prices, topping="Cheese").collect()
-    assert len(rows) == 14 and sum(r.has_cheese for r in rows) == 1 and sum(r.total_price for r in rows) == 161
-    assert tuple(pricing.revenue_with_extra_fees(lines, dl, names, prices, toppings).first()) == (138, 4, 142)
-    assert pricing.net_profit(lines, dl, names, prices).first()[0] == Decimal("94.44")
+def rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns or df.columns).collect()), key=repr)
+
+
+def test_orders(shop):
+    lines, deliveries, names = shop["lines"], shop["deliveries"], shop["names"]
+    assert orders.items_ordered(lines).first()[0] == 6 and orders.unique_orders(lines).first()[0] == 5
+    assert rows(orders.deliveries_per_runner(deliveries)) == [(21, 2), (22, 1), (None, 1)]
+    delivered = rows(orders.delivered_by_product(lines, deliveries, names), "pizza_name", "delivered_pizzas")
+    assert delivered == [("Funghi", 3), ("Marinara", 2)]
+    assert rows(orders.largest_delivered_order(lines, deliveries)) == [(501, 2)]
+    changes = rows(orders.change_breakdown(lines, deliveries), "customer_id", "change_flag", "total_pizzas")
+    assert changes == [(7, "At least 1 Change", 3), (8, "No Change", 1), (None, "At least 1 Change", 1)]
+    assert orders.fully_customised_items(lines, deliveries).first()[0] == 2
+    mix = rows(orders.customer_product_mix(lines, names), "customer_id", "pizza_name", "total_pizza")
+    assert mix == [(7, "Funghi", 1), (7, "Marinara", 2), (8, "Funghi", 1), (None, "Funghi", 1)]
+    weekdays = [tuple(r) for r in orders.weekday_volume(lines).collect()][:3]
+    assert weekdays == [("Friday", 2), ("Saturday", 2), ("Monday", 1)]
+
+
+def test_couriers(shop):
+    lines, deliveries = shop["lines"], shop["deliveries"]
+    # 620 s and 1,210 s are 10.33 and 20.17 minutes.
+    waits = rows(couriers.avg_pickup_time(lines, deliveries))
+    assert waits == [(21, Decimal("15.25")), (22, Decimal("8.00"))]
+    spread = couriers.delivery_time_spread(deliveries).first()
+    assert tuple(spread) == ("19:10:10", "00:03:00", "19:07:10")
+    success = rows(couriers.runner_success_rate(deliveries))
+    assert success == [(21, 2, 2, 100.0), (22, 1, 2, 50.0), (None, 1, 1, 100.0)]
+    speeds = {r[0]: tuple(r[1:]) for r in rows(couriers.runner_speed(deliveries))}
+    assert speeds[21] == ("8 km", "18 minutes", "0.29 hours", "26 km")
+    assert speeds[22] == ("4 km", "5 minutes", "0.08 hours", "48 km")
+    sizes = {r[0]: tuple(r[1:3]) for r in rows(couriers.prep_time_by_size(lines, deliveries))}
+    assert sizes == {1: (2, Decimal("14.08")), 2: (1, Decimal("10.33"))}
+    detail = rows(couriers.prep_time_detail(lines, deliveries), "order_id", "pickup_time")
+    assert len(detail) == 6 and (504, "00:00:00") in detail and (502, "2021-06-05 18:50:10") in detail
+
+
+def test_profiles(shop):
+    reasons = rows(profiling.cancellation_breakdown(shop["deliveries"]))
+    assert reasons == [("rider ill", 1)]
+    assert profiling.pickup_before_order(shop["lines"], shop["deliveries"]).count() == 0
+    assert profiling.split_order_times(shop["raw_lines"]).count() == 0
+
+
+def test_ingredients(shop):
+    lines, deliveries, names = shop["lines"], shop["deliveries"], shop["names"]
+    recipes, toppings = shop["recipes"], shop["toppings"]
+    assert rows(ingredients.recipe_toppings(recipes)) == [(1, 1, 1), (1, 2, 3), (2, 1, 2)]
+    assert ingredients.exploded_toppings(lines).count() == 8
+    standard = rows(ingredients.standard_ingredients(recipes, toppings, names), "standard_toppings")
+    assert standard == [("Basil, Olives",), ("Capers",)]
+    assert rows(ingredients.top_extra(lines, toppings)) == [("Capers", 2)]
+    assert rows(ingredients.top_exclusion(lines, toppings)) == [("Basil", 2)]
+    # The Marinara of order 501 goes without basil, which also counts for its Funghi.
+    usage = dict(rows(ingredients.ingredient_usage(lines, deliveries, recipes, toppings)))
+    assert usage == {"Basil": 2, "Capers": 4, "Olives": 3}
+    per_line = dict(rows(ingredients.ingredient_usage_per_line(lines, deliveries, recipes, toppings)))
+    assert per_line == {"Basil": 3, "Capers": 4, "Olives": 3}
+    extras = rows(ingredients.ingredient_labels(lines, recipes, toppings, names), "final_order_ingredients")
+    assert [x for (x,) in extras if x] == ["Marinara: 2xCapers, 2xCapers, ", "Marinara: Olives, "]
+    full = rows(ingredients.ingredient_labels_full(lines, recipes, toppings, names), "ingredients")
+    assert sorted(x for (x,) in full) == [
+        "Funghi: Basil", "Funghi: Basil, Olives", "Funghi: Basil, Olives", "Marinara: 3xCapers",
+        "Marinara: Capers, Olives",
+    ]
+    named = rows(ingredients.order_item_labels_named(lines, toppings, names), "order_item")
+    assert sorted(x for (x,) in named) == [
+        "Funghi", "Funghi", "Funghi - Exclude Olives", "Marinara - Exclude Basil - Extra Capers, Capers",
+        "Marinara - Exclude Basil, Olives - Extra Olives",
+    ]
+
+
+def test_pricing(shop):
+    lines, deliveries, names, prices = (shop[k] for k in ("lines", "deliveries", "names", "prices"))
+    assert pricing.delivered_revenue(lines, deliveries, names, prices).first()[0] == "$33"
+    priced = pricing.surcharge_pricing(lines, names, shop["toppings"], prices, topping="Olives")
+    assert [r[0] for r in rows(priced, "total_price")] == [0, 1, 11, 11, 11]
+    fees = pricing.revenue_with_extra_fees(lines, deliveries, names, prices, shop["toppings"]).first()
+    assert tuple(fees) == (33, 3, 36)
+    # 33.00 of sales; 1.80, 2.85 and 1.20 of pay, and that of the mistyped distance.
+    assert pricing.net_profit(lines, deliveries, names, prices).first()[0] == Decimal("-213370370339.85")
+
+
+def test_couriers_are_paid_for_named_products_only(spark, shop):
+    day = dt.datetime(2021, 6, 4, 12)
+    lines = cleaning.clean_order_lines(
+        spark.createDataFrame([(1, 1, 1, None, None, day), (2, 1, 3, None, None, day)], CUSTOMER_ORDERS)
+    )
+    sent = [(order, 5, "2021-06-04 12:30:00", "10", "9", None) for order in (1, 2)]
+    deliveries = cleaning.clean_deliveries(spark.createDataFrame(sent, RUNNER_ORDERS))
+    kpis = pricing.daily_delivery_kpis(lines, deliveries, shop["names"], shop["prices"]).first()
+    assert (kpis.orders, kpis.revenue, kpis.courier_pay) == (2, 11, Decimal("3.00"))
+    assert pricing.net_profit(lines, deliveries, shop["names"], shop["prices"]).first()[0] == Decimal("8.00")
+
+
+def test_report(spark, shop):
+    ratings = spark.createDataFrame([], "rating_id long, order_id long, runner_id long, rating int, rating_date date")
+    report = reports.delivery_report_per_order(shop["lines"], shop["deliveries"], ratings)
+    found = {r.order_id: (r.time_to_pickup_mins, r.avg_speed_kmph, r.total_pizzas) for r in report.collect()}
+    assert {order: found[order] for order in (501, 502, 503)} == {501: (10, 24, 2), 502: (20, 28, 1), 503: (8, 48, 1)}

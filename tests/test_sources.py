@@ -7,6 +7,7 @@ import pytest
 from tillroll.plans import tables
 from tillroll.sources.readers import SchemaMismatchError, read_source
 from tillroll.sources.schemas import SOURCE_SCHEMAS
+from tillroll.sources.sinks import publish_table
 
 
 def test_every_source_reads_with_its_schema(spark, sf0001):
@@ -76,11 +77,18 @@ def test_update_where_leaves_null_conditions_alone(spark):
     assert moved.columns == ["k", "s", "x_int"]
 
 
-def test_spread_only_splits_narrow_inputs(spark):
-    from tillroll.sources.readers import spread
+def test_every_part_file_is_checked(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "runners.parquet")
+    good = spark.createDataFrame([(1, None)], "runner_id long, registration_date date")
+    good.write.parquet(path)
+    assert read_source(spark, scratch_dir, "runners").count() == 1
+    good.selectExpr("int(runner_id) AS runner_id", "registration_date").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        read_source(spark, scratch_dir, "runners")
+
 
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(0, 1000, numPartitions=6)
-    assert spread(wide, 4) is wide
-    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(1000))
+def test_table_can_be_made_from_itself(spark):
+    first = publish_table(spark, spark.range(3), "versions_test", "numbers")
+    publish_table(spark, spark.table("versions_test.numbers").selectExpr("id + 10 AS id"), "versions_test", "numbers")
+    assert sorted(r.id for r in spark.table("versions_test.numbers").collect()) == [10, 11, 12]
+    assert first.count() == 3  # the earlier version is still there for its readers

@@ -8,6 +8,7 @@ import pytest
 from helpers import bag
 from tillroll.operators import cleaning, loyalty, orders
 from tillroll.operators.couriers import runner_success_rate
+from tillroll.plans import streams
 from tillroll.sources.readers import read_source
 from tillroll.streaming import incremental
 
@@ -107,3 +108,13 @@ def test_continuous_run_picks_up_new_files(spark, sf0001, places):
     got = spark.read.parquet(out)
     lines = read_source(spark, sf0001, "customer_orders")
     assert sum(r.total_pizzas for r in got.collect()) == lines.where("order_time IS NOT NULL").count()
+
+
+def test_jobs_read_tables_of_many_files(spark, sf0001, scratch_dir):
+    files = split_source(sf0001, "customer_orders", os.path.join(scratch_dir, "customer_orders.parquet"), 3)
+    arrive(files, 2)
+    streams.streaming_hourly_volume(spark, scratch_dir)
+    arrive(files, 3)
+    total = streams.streaming_hourly_volume(spark, scratch_dir)
+    lines = read_source(spark, sf0001, "customer_orders").where("order_time IS NOT NULL")
+    assert total.agg({"total_pizzas": "sum"}).first()[0] == lines.count()

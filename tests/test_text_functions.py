@@ -45,16 +45,3 @@ def test_parse_measure(spark):
 def test_parse_id_list_never_null(spark):
     df = one_col(spark, [None, "", "null", "4"]).select(parse_id_list("v").alias("ids"))
     assert df.where(F.col("ids").isNull()).count() == 0
-
-
-def test_lookup_values_are_size_checked(spark):
-    import pytest
-
-    from tillroll.functions.lookup import array_value, map_value
-
-    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, name string")
-    probe = spark.range(1)
-    assert probe.select(map_value(dim, "id", "name", max_rows=3)).first()[0] == {1: "a", 2: "b", 3: "c"}
-    assert sorted(probe.select(array_value(dim, "id", max_rows=3)).first()[0]) == [1, 2, 3]
-    with pytest.raises(Exception, match="more than 2 rows"):
-        probe.select(map_value(dim, "id", "name", max_rows=2)).collect()

@@ -14,6 +14,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def seconds_between_sql(start: str, end: str) -> str:
+    """Whole seconds from ``start`` to ``end``, timestamps without time zone.
+
+    Unlike ``timestampdiff``, this never goes through the session's time zone, where an hour
+    may be missing or repeated.
+    """
+    return f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS BIGINT)"
+
+
+def seconds_between(start: str, end: str) -> Column:
+    return F.expr(seconds_between_sql(start, end))
+
+
 def _sign(num: str) -> str:
     return f"(CASE WHEN ({num}) < 0 THEN -1 ELSE 1 END)"
 

@@ -16,6 +16,7 @@ from tillroll.functions.numeric import (
     ratio_half_away,
     ratio_half_away_sql,
     ratio_half_even,
+    seconds_between,
     to_units,
     units_to_decimal,
 )
@@ -28,7 +29,6 @@ MEASURE_SCALE = 4
 SECONDS_PER_DAY = 86400
 # Text shown for a pickup that never happened.
 NO_PICKUP_TEXT = "00:00:00"
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
 def weekly_signups(runners: DataFrame, anchor: dt.date = WEEK_ANCHOR) -> DataFrame:
@@ -62,7 +62,7 @@ def pickup_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return pickups.join(ordered, "order_id").select(
         "runner_id",
         "order_id",
-        F.timestamp_diff("SECOND", "earliest_order_time", "pickup_ts").alias("wait_seconds"),
+        seconds_between("earliest_order_time", "pickup_ts").alias("wait_seconds"),
     )
 
 
@@ -91,7 +91,7 @@ def prep_time_detail(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         "pizza_id",
         "order_time",
         "runner_id",
-        F.coalesce(F.date_format("pickup_ts", TIMESTAMP_TEXT), F.lit(NO_PICKUP_TEXT)).alias(
+        F.coalesce(F.col("pickup_ts").cast("string"), F.lit(NO_PICKUP_TEXT)).alias(
             "pickup_time"
         ),
     )
@@ -116,7 +116,7 @@ def order_prep_times(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         .select(
             "order_id",
             "pizzas",
-            F.timestamp_diff("SECOND", "first_time", "pickup_ts").alias("prep_seconds"),
+            seconds_between("first_time", "pickup_ts").alias("prep_seconds"),
         )
     )
 

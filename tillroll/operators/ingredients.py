@@ -1,18 +1,15 @@
 """Ingredients: recipes, topping lists, labels and usage (bill of materials).
 
-Products, recipes and toppings are small fixed tables. Per-line work looks ids up in
-map values built from them once (see ``tillroll.functions.lookup``), so labels are
-array expressions evaluated where each line already is; order lines are never
-shuffled just to be named. Usage counts explode ids and aggregate with map-side
-partial aggregation.
+Where toppings are only counted, ids are exploded, counted and then joined with their
+names. Labels need the names of one line together: its ids are exploded, joined and put
+together again (``with_names``), whatever the number of toppings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lookup import array_value, map_value
 from tillroll.functions.text import parse_id_list
 from tillroll.operators.cleaning import delivered_lines
 
@@ -22,19 +19,31 @@ RECIPE_MARK = "2x"
 EXCLUSION_KIND, EXTRA_KIND = "exclusion", "extra"
 
 
-def topping_names(toppings: DataFrame) -> Column:
-    """``map<topping_id, topping_name>`` of every topping, as one value."""
-    return map_value(toppings, "topping_id", "topping_name", what="pizza_toppings")
+def with_names(rows: DataFrame, toppings: DataFrame, *id_lists: str) -> DataFrame:
+    """``rows`` with ``_names``, a map from the topping ids in their ``id_lists`` to names.
 
-
-def topping_id_array(toppings: DataFrame) -> Column:
-    """Every known topping id as one ``array<int>`` value."""
-    return array_value(toppings, "topping_id", what="pizza_toppings")
+    Ids without a topping are not in the map. Rows are spread over their ids, joined with the
+    toppings and put together again; identical rows go through that as one.
+    """
+    once = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    used = once.withColumn("_id", F.explode_outer(F.array_distinct(F.concat(*id_lists))))
+    names = toppings.select(F.col("topping_id").alias("_id"), "topping_name", F.lit(True).alias("_known"))
+    entry = F.when(F.col("_known"), F.struct("_id", "_name"))
+    return (
+        used.join(names.withColumnRenamed("topping_name", "_name"), "_id", "left")
+        .withColumn("_entry", entry)
+        .groupBy(*rows.columns, "_copies")
+        .agg(F.map_from_entries(F.collect_list("_entry")).alias("_names"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        .drop("_copy", "_copies")
+    )
 
 
-def recipe_ids(recipes: DataFrame) -> Column:
-    """``map<pizza_id, array<int>>`` of each product's parsed recipe ids."""
-    return map_value(recipes, F.col("pizza_id"), parse_id_list("toppings"), what="pizza_recipes")
+def with_recipe(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Lines with ``_recipe``, the topping ids of their product's recipe; empty without one."""
+    parsed = recipes.select("pizza_id", parse_id_list("toppings").alias("_recipe"))
+    none = F.array().cast("array<int>")
+    return lines.join(parsed, "pizza_id", "left").withColumn("_recipe", F.coalesce("_recipe", none))
 
 
 def recipe_toppings(recipes: DataFrame) -> DataFrame:
@@ -71,16 +80,11 @@ def _joined_or_null(names: Column) -> Column:
 
 def standard_ingredients(recipes: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
     """Each named product's recipe as a comma-separated list of topping names."""
-    return (
-        recipes.join(names.select("pizza_id", "pizza_name"), "pizza_id")
-        .withColumn("_names", topping_names(toppings))
-        .select(
-            "pizza_id",
-            "pizza_name",
-            F.array_join(_names(parse_id_list("toppings"), F.col("_names")), LIST_SEPARATOR).alias(
-                "standard_toppings"
-            ),
-        )
+    products = names.select("pizza_id", "pizza_name").join(recipes, "pizza_id")
+    products = products.select("pizza_id", "pizza_name", parse_id_list("toppings").alias("_recipe"))
+    listed = F.array_join(_names(F.col("_recipe"), F.col("_names")), LIST_SEPARATOR)
+    return with_names(products, toppings, "_recipe").select(
+        "pizza_id", "pizza_name", listed.alias("standard_toppings")
     )
 
 
@@ -108,18 +112,11 @@ def approx_top_extras(lines: DataFrame, toppings: DataFrame, k: int = 5) -> Data
     """The k most added extras with counts, in one pass of bounded memory.
 
     Extras are counted per topping id with map-side partial aggregation: the state
-    per task is one counter per distinct topping, which is bounded by the topping
-    table, so the pass never holds more than that whatever the number of lines.
-    Only ids with a topping row are counted, and the counts are exact, which
-    satisfies any error bound.
+    per task is one counter per distinct id, whatever the number of lines, and Spark
+    spills it if need be. The counts are exact, which satisfies any error bound.
     """
-    known = lines.withColumn("_known", topping_id_array(toppings))
     counts = (
-        known.select(
-            F.explode(F.filter("extra_ids", lambda x: F.array_contains(F.col("_known"), x))).alias(
-                "topping_id"
-            )
-        )
+        lines.select(F.explode("extra_ids").alias("topping_id"))
         .groupBy("topping_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -133,8 +130,7 @@ def approx_top_extras(lines: DataFrame, toppings: DataFrame, k: int = 5) -> Data
 
 
 def _change_lists(lines: DataFrame, toppings: DataFrame) -> DataFrame:
-    with_map = lines.withColumn("_names", topping_names(toppings))
-    return with_map.withColumns(
+    return with_names(lines, toppings, "exclusion_ids", "extra_ids").withColumns(
         {
             "exclusions_list": _joined_or_null(_names(F.col("exclusion_ids"), F.col("_names"))),
             "extras_list": _joined_or_null(_names(F.col("extra_ids"), F.col("_names"))),
@@ -185,15 +181,13 @@ def ingredient_labels(
 
     NULL when the line adds no named extra; exclusions and the base recipe are left out.
     """
-    rows = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id", "left").withColumns(
-        {"_names": topping_names(toppings), "_recipes": recipe_ids(recipes)}
-    )
-    recipe = F.coalesce(F.element_at(F.col("_recipes"), F.col("pizza_id")), F.array().cast("array<int>"))
+    named = with_names(lines, toppings, "extra_ids").join(names.select("pizza_id", "pizza_name"), "pizza_id", "left")
+    rows = with_recipe(named, recipes)
     known = F.filter("extra_ids", lambda x: F.element_at(F.col("_names"), x).isNotNull())
     entries = F.transform(
         known,
         lambda x: F.concat(
-            F.when(F.array_contains(recipe, x), F.lit(RECIPE_MARK)).otherwise(F.lit("")),
+            F.when(F.array_contains(F.col("_recipe"), x), F.lit(RECIPE_MARK)).otherwise(F.lit("")),
             F.element_at(F.col("_names"), x),
         ),
     )
@@ -209,53 +203,33 @@ def ingredient_labels(
     return rows.select("order_id", label.alias("final_order_ingredients"))
 
 
-def _final_ids(recipe: Column) -> Column:
+def _final_ids() -> Column:
     """Recipe ids minus every occurrence of an exclusion id, then every extra."""
-    kept = F.filter(recipe, lambda x: ~F.array_contains(F.col("exclusion_ids"), x))
+    kept = F.filter("_recipe", lambda x: ~F.array_contains(F.col("exclusion_ids"), x))
     return F.concat(kept, F.col("extra_ids"))
 
 
-def _topping_order(toppings: DataFrame) -> tuple[Column, Column]:
-    """Toppings ranked by lower-cased name, then name, then id.
-
-    Returns (``map<topping_id, rank>``, ``map<rank, name>``) as values.
-    """
-    ranked = toppings.select(
-        "topping_id",
-        "topping_name",
-        F.row_number()
-        .over(Window.orderBy(F.lower("topping_name"), F.col("topping_name"), F.col("topping_id")))
-        .alias("rank"),
-    )
-    ranks = map_value(ranked, "topping_id", "rank", what="pizza_toppings")
-    names = map_value(ranked, "rank", "topping_name", what="pizza_toppings")
-    return ranks, names
-
-
 def ingredient_labels_full(
     lines: DataFrame, recipes: DataFrame, toppings: DataFrame, names: DataFrame
 ) -> DataFrame:
     """Per named line, 'Name: ' + its full ingredient list, 'Nx' on repeats.
 
-    Entries are sorted by lower-cased name, then name. Each topping id becomes its
-    rank in that order, so a line's list is an integer sort, and the repeats of a
-    rank are the span between its first and last position in the sorted list.
+    Entries are sorted by lower-cased name, then name, then id.
     """
-    ranks, ordered_names = _topping_order(toppings)
-    rows = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id").withColumns(
-        {"_ranks": ranks, "_ordered": ordered_names, "_recipes": recipe_ids(recipes)}
-    )
-    recipe = F.coalesce(F.element_at(F.col("_recipes"), F.col("pizza_id")), F.array().cast("array<int>"))
-    ranked = F.array_compact(F.transform(_final_ids(recipe), lambda x: F.element_at(F.col("_ranks"), x)))
-    rows = rows.withColumn("_sorted", F.array_sort(ranked)).withColumn("_desc", F.reverse("_sorted"))
-    last = F.size("_sorted") + 1
+    products = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id")
+    final = with_recipe(products, recipes).select("order_id", "pizza_name", _final_ids().alias("_ids"))
+    rows = with_names(final, toppings, "_ids")
+
+    def sortable(x: Column) -> Column:
+        name = F.element_at("_names", x)
+        return F.struct(F.lower(name).alias("lower"), name.alias("name"), x.alias("id"))
 
-    def entry(r: Column) -> Column:
-        n = last - F.array_position(F.col("_desc"), r) - F.array_position(F.col("_sorted"), r) + 1
-        name = F.element_at(F.col("_ordered"), r)
-        return F.when(n > 1, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
+    def entry(topping: Column) -> Column:
+        n = F.size(F.filter("_ids", lambda x: x == topping["id"]))
+        return F.when(n > 1, F.concat(n.cast("string"), F.lit("x"), topping["name"])).otherwise(topping["name"])
 
-    entries = F.transform(F.array_distinct("_sorted"), entry)
+    known = F.filter(F.array_distinct("_ids"), lambda x: F.element_at("_names", x).isNotNull())
+    entries = F.transform(F.array_sort(F.transform(known, sortable)), entry)
     return rows.select(
         "order_id",
         F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(entries, LIST_SEPARATOR)).alias("ingredients"),
@@ -277,34 +251,24 @@ def ingredient_usage(
     """Uses of each topping in delivered pizzas; an exclusion removes the topping
     from every line of its order.
 
-    One pass tags every recipe, exclusion and extra id of each delivered line and
-    counts them per (order, topping) with map-side partial aggregation, so a hot
-    order collapses before the shuffle and no join is needed: a topping's recipe
-    uses in an order count unless that order excludes it, and extras always count.
+    Products are counted before their recipes are looked up. Only lines of orders with
+    exclusions are looked at again, to take off what their recipes would have used.
     """
-    base, excluded, extra = 0, 1, 2
-    done = delivered_lines(lines, deliveries).withColumn("_recipes", recipe_ids(recipes))
-    recipe = F.coalesce(F.element_at(F.col("_recipes"), F.col("pizza_id")), F.array().cast("array<int>"))
-
-    def tagged(ids, kind: int) -> Column:
-        return F.transform(ids, lambda x: F.struct(x.alias("topping_id"), F.lit(kind).alias("kind")))
-
-    uses = done.select(
-        "order_id",
-        F.explode(
-            F.concat(tagged(recipe, base), tagged(F.col("exclusion_ids"), excluded), tagged(F.col("extra_ids"), extra))
-        ).alias("u"),
-    )
-    per_order = uses.groupBy("order_id", F.col("u.topping_id").alias("topping_id")).agg(
-        F.count_if(F.col("u.kind") == base).alias("base"),
-        F.count_if(F.col("u.kind") == excluded).alias("excluded"),
-        F.count_if(F.col("u.kind") == extra).alias("extra"),
-    )
-    counted = per_order.select(
-        "topping_id",
-        (F.when(F.col("excluded") > 0, F.lit(0)).otherwise(F.col("base")) + F.col("extra")).alias("n"),
+    done = delivered_lines(lines, deliveries)
+    recipe = recipes.select("pizza_id", F.explode(parse_id_list("toppings")).alias("topping_id"))
+    count = F.count(F.lit(1)).alias("n")
+    base = done.groupBy("pizza_id").agg(count).join(recipe, "pizza_id").select("topping_id", "n")
+    excluded = done.select("order_id", F.explode("exclusion_ids").alias("topping_id")).distinct()
+    left_out = (
+        done.join(excluded, "order_id")
+        .groupBy("pizza_id", "topping_id")
+        .agg(count)
+        .join(recipe, ["pizza_id", "topping_id"])
+        .select("topping_id", (-F.col("n")).alias("n"))
     )
-    per_topping = counted.groupBy("topping_id").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    extra = done.select(F.explode("extra_ids").alias("topping_id")).groupBy("topping_id").agg(count)
+    uses = base.unionByName(left_out).unionByName(extra)
+    per_topping = uses.groupBy("topping_id").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
     return _name_counts(per_topping, toppings, "n")
 
 
@@ -312,10 +276,9 @@ def ingredient_usage_per_line(
     lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Uses of each topping in delivered pizzas, exclusions acting per line."""
-    done = delivered_lines(lines, deliveries).withColumn("_recipes", recipe_ids(recipes))
-    recipe = F.coalesce(F.element_at(F.col("_recipes"), F.col("pizza_id")), F.array().cast("array<int>"))
+    done = with_recipe(delivered_lines(lines, deliveries), recipes)
     uses = (
-        done.select(F.explode(_final_ids(recipe)).alias("topping_id"))
+        done.select(F.explode(_final_ids()).alias("topping_id"))
         .groupBy("topping_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -3,8 +3,8 @@
 Customer ids are compared exactly as stored. Identical sales rows are separate
 purchases and always count. Work is arranged so that a very large customer (the
 walk-in account, or any member with a huge share of sales) never lands whole in one
-task: per-customer results are aggregations with map-side partial aggregation, and
-"rows on the first/last date" are found by aggregating the date and joining back on
+task: per-customer results are aggregations with map-side partial aggregation, join dates
+are met on the customer and a part of their sales, and "rows on the first/last date" are found by aggregating the date and joining back on
 (customer, date) rather than by sorting each customer's rows in a window.
 """
 
@@ -28,6 +28,8 @@ FIRST_WEEK_DAYS = 7
 FIRST_WEEK_CUTOFF = dt.date(2021, 1, 31)
 
 MEMBER, NOT_MEMBER = "Y", "N"
+# Tasks over which the sales of one customer are spread when they meet the join date.
+JOIN_PARTS = 32
 
 SALE_COLUMNS = ["customer_id", "order_date", "product_id", "product_name"]
 
@@ -41,6 +43,17 @@ def join_dates(members: DataFrame) -> DataFrame:
     )
 
 
+def with_join_date(sales: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
+    """Sales with their customer's join date.
+
+    The join key has a part that depends on the sale's date and product, and every join date is
+    copied to each part, so one account's sales always meet it in many tasks.
+    """
+    part = F.pmod(F.xxhash64("order_date", "product_id"), F.lit(JOIN_PARTS)).cast("int")
+    dates = join_dates(members).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    return sales.withColumn("_part", part).join(dates, ["customer_id", "_part"], how).drop("_part")
+
+
 def priced_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Sales with product name and price; NULL for products without a menu row."""
     return sales.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
@@ -127,7 +140,7 @@ def _sales_on_edge_date(
     sales: DataFrame, members: DataFrame, menu: DataFrame, keep, pick
 ) -> DataFrame:
     """Every member sale on the earliest/latest qualifying date, duplicates kept."""
-    member_sales = sales.join(join_dates(members), "customer_id").where(keep)
+    member_sales = with_join_date(sales, members).where(keep)
     edge = member_sales.groupBy("customer_id").agg(pick("order_date").alias("order_date"))
     return (
         member_sales.join(edge, ["customer_id", "order_date"])
@@ -158,7 +171,7 @@ def last_purchase_before_join(sales: DataFrame, members: DataFrame, menu: DataFr
 def pre_membership_spend(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Items and spend of each member strictly before joining, on-menu products only."""
     return (
-        sales.join(join_dates(members), "customer_id")
+        with_join_date(sales, members)
         .where(F.col("order_date") < F.col("join_date"))
         .join(menu.select("product_id", "price"), "product_id")
         .groupBy("customer_id")
@@ -201,7 +214,7 @@ def promo_points(
     """
     in_cohort = F.col("join_date").between(F.lit(cohort_start), F.lit(cohort_end))
     return (
-        sales.join(join_dates(members), "customer_id")
+        with_join_date(sales, members)
         .join(menu.select("product_id", "price"), "product_id")
         .groupBy("customer_id")
         .agg(
@@ -233,7 +246,7 @@ def promo_points_first_week(
     doubled = first_week | (F.col("product_name") == bonus_product)
     return (
         sales.where(F.col("order_date") <= F.lit(cutoff))
-        .join(join_dates(members), "customer_id")
+        .transform(with_join_date, members)
         .join(menu.select("product_id", "product_name", "price"), "product_id")
         .groupBy("customer_id")
         .agg(
@@ -248,8 +261,7 @@ def membership_ledger(sales: DataFrame, members: DataFrame, menu: DataFrame) ->
     """Every sale with product, price and 'Y' when on or after the customer's join date."""
     is_member = F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date"))
     return (
-        priced_sales(sales, menu)
-        .join(join_dates(members), "customer_id", "left")
+        with_join_date(priced_sales(sales, menu), members, "left")
         .select(
             "customer_id",
             "order_date",
@@ -295,7 +307,7 @@ def ranked_membership_ledger_members_only(
 ) -> DataFrame:
     """Ledger with member rows ranked from 1 at the first visit as a member."""
     days = (
-        sales.join(join_dates(members), "customer_id")
+        with_join_date(sales, members)
         .where(F.col("order_date") >= F.col("join_date"))
         .select("customer_id", "order_date")
         .distinct()
@@ -314,7 +326,7 @@ def customer_360(
     """One marketing profile row per customer, in a single aggregation pass."""
     factor = F.when(F.col("product_name") == bonus_product, rate * multiplier).otherwise(rate)
     as_member = F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date"))
-    rows = priced_sales(sales, menu).join(join_dates(members), "customer_id", "left")
+    rows = with_join_date(priced_sales(sales, menu), members, "left")
     return rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("items_bought"),
         F.sum("price").cast("long").alias("total_amount"),

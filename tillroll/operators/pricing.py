@@ -1,20 +1,19 @@
 """Pricing, revenue, profit and order-level facts.
 
 Money is whole dollars for prices and exact cents for courier pay: pay per dispatch
-is ``distance x rate`` rounded half away from zero to cents from the distance in
-ten-thousandths of a km, and totals are sums of integers.
+is ``distance x rate`` rounded half away from zero to cents, and totals are exact decimals.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lookup import array_value
-from tillroll.functions.numeric import ratio_half_away_sql, to_units_sql, units_to_decimal
+from tillroll.functions.numeric import units_to_decimal
 from tillroll.operators.cleaning import delivered_lines
+from tillroll.operators.ingredients import with_names
 from tillroll.operators.orders import has_change
 
 SURCHARGE_TOPPING = "Mozzarella"
@@ -22,9 +21,6 @@ SURCHARGE_FEE = 1
 EXTRA_FEE = 1
 COURIER_RATE_PER_KM = Decimal("0.30")
 CURRENCY = "$"
-DISTANCE_SCALE = 4
-# Courier rates are exact to ten-thousandths of a cent per km.
-RATE_SCALE = 4
 
 
 def priced_named_lines(lines: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
@@ -55,11 +51,9 @@ def surcharge_pricing(
     fee: int = SURCHARGE_FEE,
 ) -> DataFrame:
     """Per named line, delivered or not: base price plus a fee when the topping is an extra."""
-    surcharged = array_value(
-        toppings.where(F.col("topping_name") == topping), "topping_id", what="pizza_toppings"
-    )
-    rows = priced_named_lines(lines, names, prices).withColumn("_ids", surcharged)
-    has = F.exists("extra_ids", lambda x: F.array_contains(F.col("_ids"), x)).cast("int")
+    rows = with_names(priced_named_lines(lines, names, prices), toppings, "extra_ids")
+    charged = F.exists("extra_ids", lambda x: F.element_at("_names", x) == topping)
+    has = F.coalesce(charged, F.lit(False)).cast("int")
     return rows.select(
         "order_id",
         "pizza_name",
@@ -78,24 +72,25 @@ def revenue_with_extra_fees(
     fee: int = EXTRA_FEE,
 ) -> DataFrame:
     """Delivered revenue when every named extra costs ``fee`` on top of the base price."""
-    known = array_value(toppings, "topping_id", what="pizza_toppings")
-    rows = priced_named_lines(delivered_lines(lines, deliveries), names, prices).withColumn(
-        "_known", known
+    rows = priced_named_lines(delivered_lines(lines, deliveries), names, prices)
+    extras = rows.select(F.explode("extra_ids").alias("topping_id")).join(toppings, "topping_id", "left_semi")
+    none = F.lit(0).cast("long")
+    parts = rows.agg(F.sum("base_price").cast("long").alias("base"), none.alias("extras")).union(
+        extras.agg(none.alias("base"), (F.count(F.lit(1)) * fee).alias("extras"))
     )
-    extras = F.size(F.filter("extra_ids", lambda x: F.array_contains(F.col("_known"), x)))
-    totals = rows.agg(
-        F.coalesce(F.sum("base_price"), F.lit(0)).cast("long").alias("base_revenue"),
-        F.coalesce(F.sum(extras * fee), F.lit(0)).cast("long").alias("extras_revenue"),
+    totals = parts.agg(
+        F.coalesce(F.sum("base"), none).alias("base_revenue"), F.sum("extras").alias("extras_revenue")
     )
     return totals.withColumn("total_revenue", F.col("base_revenue") + F.col("extras_revenue"))
 
 
-def courier_pay_cents(rate: Decimal = COURIER_RATE_PER_KM):
-    """Pay for one dispatch in cents: distance x rate, half away from zero; 0 without distance."""
-    rate_units = int(rate * 100 * 10**RATE_SCALE)
-    km_units = to_units_sql("distance_km", DISTANCE_SCALE)
-    cents = ratio_half_away_sql(f"{km_units} * {rate_units}", str(10 ** (DISTANCE_SCALE + RATE_SCALE)))
-    return F.expr(f"coalesce({cents}, 0)")
+def courier_pay_cents(rate: Decimal = COURIER_RATE_PER_KM) -> Column:
+    """Pay for one dispatch in cents: distance x rate, half away from zero; 0 without distance.
+
+    Decimals hold any distance a courier can mistype, such as a phone number.
+    """
+    km = F.expr("try_cast(distance_km AS DECIMAL(18,4))")
+    return F.coalesce(F.round(km * F.lit(rate) * F.lit(100), 0), F.lit(0)).cast("decimal(28,0)")
 
 
 def net_profit(
@@ -134,6 +129,7 @@ def _order_lines(lines: DataFrame, names: DataFrame, prices: DataFrame) -> DataF
         F.min("order_time").alias("first_order_time"),
         F.count(F.lit(1)).alias("pizzas"),
         F.count_if(has_change()).alias("changed_pizzas"),
+        F.count("_named").alias("named_pizzas"),
         F.sum(line_price).cast("long").alias("base_revenue"),
     )
 
@@ -174,7 +170,7 @@ def daily_delivery_kpis(
     """Orders, pizzas, outcomes, revenue and courier pay per order day.
 
     Both facts are first reduced to one row per order, then joined and rolled up
-    by day.
+    by day. As in ``net_profit``, couriers are paid for orders with a named product only.
     """
     orders = _order_lines(lines, names, prices).where(F.col("first_order_time").isNotNull())
     facts = orders.join(_order_dispatch(deliveries, rate), "order_id", "left")
@@ -185,7 +181,7 @@ def daily_delivery_kpis(
         F.count_if(delivered).alias("delivered_orders"),
         F.count_if(F.col("dispatched") & ~delivered).alias("cancelled_orders"),
         F.coalesce(F.sum(F.when(delivered, F.col("base_revenue"))), F.lit(0)).cast("long").alias("revenue"),
-        units_to_decimal("coalesce(sum(pay_cents), 0)", 2).alias("courier_pay"),
+        units_to_decimal("coalesce(sum(CASE WHEN named_pizzas > 0 THEN pay_cents END), 0)", 2).alias("courier_pay"),
     )
 
 

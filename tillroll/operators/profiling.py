@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.numeric import seconds_between
 from tillroll.functions.text import (
     is_missing,
     is_raw_missing,
     measure_parses,
     parse_id_list,
 )
+from tillroll.operators.ingredients import with_names
 
 
 def _is_text(df: DataFrame, c: str) -> bool:
@@ -150,16 +152,12 @@ def reference_integrity(
     runner_orders: DataFrame,
     runner_ratings: DataFrame,
     pizza_names: DataFrame,
-    topping_ids: Column,
+    pizza_toppings: DataFrame,
 ) -> DataFrame:
-    """Rows (or distinct orders) of the delivery tables whose references point nowhere.
-
-    ``topping_ids`` is an ``array<int>`` value of every known topping id.
-    """
-    line_ids = F.concat(parse_id_list("exclusions"), parse_id_list("extras"))
-    known = customer_orders.withColumn("_known", topping_ids)
-    unknown_topping = known.where(
-        F.exists(line_ids, lambda x: ~F.array_contains(F.col("_known"), x))
+    """Rows (or distinct orders) of the delivery tables whose references point nowhere."""
+    ids = customer_orders.select(F.concat(parse_id_list("exclusions"), parse_id_list("extras")).alias("_ids"))
+    unknown_topping = with_names(ids, pizza_toppings, "_ids").where(
+        F.exists("_ids", lambda x: ~F.map_contains_key("_names", x))
     )
     line_orders = customer_orders.select("order_id").distinct()
     dispatch_orders = runner_orders.select("order_id").distinct()
@@ -199,7 +197,7 @@ def pickup_before_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
             "runner_id",
             "earliest_order_time",
             "pickup_ts",
-            F.timestamp_diff("SECOND", "pickup_ts", "earliest_order_time").alias("seconds_early"),
+            seconds_between("pickup_ts", "earliest_order_time").alias("seconds_early"),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import ratio_half_away
+from tillroll.functions.numeric import ratio_half_away, seconds_between_sql
 from tillroll.operators.couriers import speed
 
 REPORT_COLUMNS = [
@@ -24,11 +24,11 @@ REPORT_COLUMNS = [
 
 
 def _timings(df: DataFrame) -> DataFrame:
-    seconds = "timestampdiff(SECOND, order_time, pickup_ts)"
+    seconds = seconds_between_sql("order_time", "pickup_ts")
     return df.withColumns(
         {
             "time_to_pickup_mins": ratio_half_away(seconds, "60").cast("int"),
-            "avg_speed_kmph": F.bround(speed("distance_km", "duration_mins"), 0).cast("int"),
+            "avg_speed_kmph": F.bround(speed("distance_km", "duration_mins"), 0).try_cast("int"),
         }
     )
 

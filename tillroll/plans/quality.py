@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, ingredients, profiling, ratings
+from tillroll.operators import cleaning, profiling, ratings
 from tillroll.plans._inputs import deliveries, raw
 
 DIRTY_TABLES = ("customer_orders", "runner_orders")
@@ -52,7 +52,7 @@ def reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
         raw(spark, source_dir, "runner_orders"),
         raw(spark, source_dir, "runner_ratings"),
         raw(spark, source_dir, "pizza_names"),
-        ingredients.topping_id_array(raw(spark, source_dir, "pizza_toppings")),
+        raw(spark, source_dir, "pizza_toppings"),
     )
 
 

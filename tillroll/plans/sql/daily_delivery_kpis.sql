@@ -18,7 +18,8 @@ deliveries AS (
 orders AS (
     SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS first_order_time, count(*) AS pizzas,
            count(*) FILTER (WHERE len(exclusion_ids) > 0 OR len(extra_ids) > 0) AS changed_pizzas,
-           CAST(sum(CASE WHEN n.pizza_id IS NOT NULL THEN coalesce(p.price, 0) ELSE 0 END) AS BIGINT) AS base_revenue
+           CAST(sum(CASE WHEN n.pizza_id IS NOT NULL THEN coalesce(p.price, 0) ELSE 0 END) AS BIGINT) AS base_revenue,
+           count(n.pizza_id) AS named_pizzas
     FROM lines l LEFT JOIN pizza_names n USING (pizza_id) LEFT JOIN pizza_prices p USING (pizza_id)
     GROUP BY order_id
 ), dispatch AS (
@@ -30,7 +31,7 @@ SELECT CAST(o.first_order_time AS DATE) AS order_day, count(*) AS orders, CAST(s
        count(*) FILTER (WHERE coalesce(d.delivered, false)) AS delivered_orders,
        count(*) FILTER (WHERE d.order_id IS NOT NULL AND NOT d.delivered) AS cancelled_orders,
        CAST(coalesce(sum(CASE WHEN d.delivered THEN o.base_revenue END), 0) AS BIGINT) AS revenue,
-       CAST(coalesce(sum(d.pay_cents), 0) / 100 AS DECIMAL(18,2)) AS courier_pay
+       CAST(coalesce(sum(CASE WHEN o.named_pizzas > 0 THEN d.pay_cents END), 0) / 100 AS DECIMAL(18,2)) AS courier_pay
 FROM orders o LEFT JOIN dispatch d USING (order_id)
 WHERE o.first_order_time IS NOT NULL
 GROUP BY ALL

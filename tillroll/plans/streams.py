@@ -28,11 +28,19 @@ def _places(spark: SparkSession, source_dir: str, name: str, namespace: str) ->
     return target, checkpoint
 
 
+def _files(source_dir: str, table: str) -> str:
+    """All files of a table, which is one Parquet file or a folder of part files.
+
+    A stream can only be given a folder or a pattern; this pattern matches the table alone.
+    """
+    return posixpath.join(source_dir, f"{table}.parque[t]")
+
+
 def incremental_clean_lines(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Clean order lines continuously into the clean lines table."""
     target, checkpoint = _places(spark, source_dir, "lines_stream", namespace)
     return incremental.incremental_clean_lines(
-        spark, source_dir, target, checkpoint, file_pattern="customer_orders.parquet"
+        spark, _files(source_dir, "customer_orders"), target, checkpoint
     )
 
 
@@ -40,8 +48,7 @@ def streaming_customer_spend(spark: SparkSession, source_dir: str, namespace: st
     """Running spend and items per restaurant customer."""
     target, checkpoint = _places(spark, source_dir, "customer_spend_stream", namespace)
     return incremental.streaming_customer_spend(
-        spark, source_dir, raw(spark, source_dir, "diner_menu"), target, checkpoint,
-        file_pattern="diner_sales.parquet",
+        spark, _files(source_dir, "diner_sales"), raw(spark, source_dir, "diner_menu"), target, checkpoint
     )
 
 
@@ -49,7 +56,7 @@ def streaming_hourly_volume(spark: SparkSession, source_dir: str, namespace: str
     """Running pizzas per calendar hour."""
     target, checkpoint = _places(spark, source_dir, "hourly_volume_stream", namespace)
     return incremental.streaming_hourly_volume(
-        spark, source_dir, target, checkpoint, file_pattern="customer_orders.parquet"
+        spark, _files(source_dir, "customer_orders"), target, checkpoint
     )
 
 
@@ -57,5 +64,5 @@ def streaming_runner_metrics(spark: SparkSession, source_dir: str, namespace: st
     """Running dispatch and delivery counts per courier."""
     target, checkpoint = _places(spark, source_dir, "runner_metrics_stream", namespace)
     return incremental.streaming_runner_metrics(
-        spark, source_dir, target, checkpoint, file_pattern="runner_orders.parquet"
+        spark, _files(source_dir, "runner_orders"), target, checkpoint
     )

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, ratings, row_ids
 from tillroll.plans._inputs import DEFAULT_NAMESPACE, raw
-from tillroll.session import table_path
+from tillroll.session import save_scratch, table_path
 from tillroll.sources.readers import read_source
 from tillroll.sources.schemas import SOURCE_SCHEMAS
-from tillroll.sources.sinks import append_rows, publish_table, register_table, replace_table
+from tillroll.sources.sinks import append_rows, publish_table, register_table, write_version
 
 # Independent tables a job writes at the same time.
 PARALLEL_WRITES = 4
@@ -74,7 +74,7 @@ def publish_ratings(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate ratings; publish accepted rows, the quarantine and violation counts.
 
-    The flagged ratings are checkpointed once so the three outputs come from a single
+    The flagged ratings are written to the checkpoint folder once so the three outputs come from a single
     evaluation. With ``strict`` the job fails when any rating is quarantined.
     Returns (accepted table, violation counts table).
     """
@@ -135,8 +135,7 @@ def append_late_lines(spark: SparkSession, source_dir: str, namespace: str = DEF
     source = raw(spark, source_dir, "customer_orders")
     columns = source.columns
     early = F.col("order_time") < F.lit(LATE_BATCH_START)
-    path = table_path(spark, namespace, "order_lines")
-    replace_table(source.where(early), path)
+    path = write_version(source.where(early), table_path(spark, namespace, "order_lines"))
     batch = source.where(~F.coalesce(early, F.lit(False))).select(*reversed(columns))
     appended = append_rows(batch, path, columns)
     register_table(spark, namespace, "order_lines", path)

@@ -1,7 +1,7 @@
 """Schema-checked readers for the raw source tables.
 
 Each source is one Parquet file or folder named ``<table>.parquet`` under a source
-folder. Reading compares the file's own schema (from the Parquet footer, no data is
+folder. Reading compares the schemas of all its files (from their footers, no data is
 read) with the declared one and fails on any difference in column names or types,
 rather than letting a reader coerce values silently. The data is then read with the
 declared schema, so column pruning and filter pushdown reach the scan.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import posixpath
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,10 +39,6 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
         )
 
 
-# Sources whose file schema was already checked in this process: (path, declared, files).
-_VERIFIED: set[tuple[str, str, tuple[str, ...]]] = set()
-
-
 def read_source(
     spark: SparkSession,
     source_dir: str,
@@ -52,28 +49,13 @@ def read_source(
     """Read raw table ``table`` from ``source_dir`` with its declared schema."""
     declared = schema if schema is not None else SOURCE_SCHEMAS[table]
     path = source_path(source_dir, table)
-    df = spark.read.schema(declared).parquet(path)
     if verify:
-        # Reading footers costs a Spark job; a set of files is checked once per process.
-        key = (path, declared.simpleString(), tuple(sorted(df.inputFiles())))
-        if key not in _VERIFIED:
-            check_schema(spark.read.parquet(path).schema, declared, table)
-            _VERIFIED.add(key)
-    return df
-
-
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input read in fewer splits than the session has cores.
-
-    A source written as one file with one large row group is read by a single task,
-    and every per-row expression after the scan (id-list parsing, label building)
-    then runs serially. Such an input is redistributed round-robin over the cores.
-    An input already read in enough splits, as any large table on a cluster is, is
-    returned unchanged, so no shuffle is added where the scan is already parallel.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+        # Merging reads the footer of every file, as tasks, and fails where types differ.
+        try:
+            found = spark.read.option("mergeSchema", True).parquet(path).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMA" not in str(error):
+                raise
+            raise SchemaMismatchError(f"{table}: its files have different schemas") from error
+        check_schema(found, declared, table)
+    return spark.read.schema(declared).parquet(path)

@@ -1,25 +1,30 @@
 """Table sinks: replace or append a table stored as Parquet under a namespace folder.
 
-Tables are immutable files: an update is a transform of the old table written to the
-table's location with ``mode('overwrite')``; an append adds files by column name. A
+Tables are immutable files: an update is a transform of the old table written as a new
+version beside it, which the catalog then points to; an append adds files by column name.
+Versions that nobody reads any more are left to the storage's retention rules. A
 namespace is a folder ``<root>/<namespace>.db`` created on first write.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import table_path, table_root
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path``, replacing any earlier copy, and return the table read back.
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version of the table at ``path``; returns the version's folder.
 
-    ``df`` must not be read from ``path`` itself: Spark cannot overwrite a location it
-    is reading in the same job.
+    Earlier versions stay as they are, so their readers are not disturbed and ``df`` may be
+    made from the table itself.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = posixpath.join(path, f"version-{uuid.uuid4()}")
+    df.write.parquet(folder)
+    return folder
 
 
 def append_rows(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
@@ -31,21 +36,26 @@ def append_rows(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     return df.sparkSession.read.parquet(path).select(*columns)
 
 
-def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
-    """Make the files at ``path`` queryable as ``namespace.name`` in the session catalog.
+def register_table(spark: SparkSession, namespace: str, name: str, folder: str) -> None:
+    """Make the version in ``folder`` the one that ``namespace.name`` means in the catalog.
 
-    The namespace is created if missing. The table is external: re-registering it
-    after a rewrite refreshes its schema and never touches the files.
+    The namespace is created if missing. A table that keeps its columns is switched over in
+    one step; the table is external, so no files are touched.
     """
     location = f"{table_root(spark).rstrip('/')}/{namespace}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
+    table = f"`{namespace}`.`{name}`"
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema == spark.read.parquet(folder).schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
 
 
 def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Replace table ``namespace.name`` under the table root and register it by name."""
-    path = table_path(spark, namespace, name)
-    written = replace_table(df, path)
-    register_table(spark, namespace, name, path)
-    return written
+    """Write a new version of table ``namespace.name``, then let its name mean that version."""
+    folder = write_version(df, table_path(spark, namespace, name))
+    register_table(spark, namespace, name, folder)
+    return spark.read.schema(df.schema).parquet(folder)
