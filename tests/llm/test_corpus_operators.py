@@ -9,7 +9,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
-from conftest import by_id
+from llm.helpers import by_id
 
 from tillroll.llm import exact_dedup, line_dedup, mixing, near_dedup, quality, toxicity
 from tillroll.llm.components import connected_components

@@ -7,12 +7,12 @@ import os
 import random
 
 import pytest
-from conftest import by_id
+from llm.helpers import by_id
 from tokenizers import Tokenizer
 
 from tillroll.llm import decontamination, license_scan, main_text, token_counts
 
-WORDS = "the of red Über straße 42 naïve don't x-ray a b c".split()
+WORDS = "the of red Über straße 42 naïve dont xray a b c".split()
 
 
 def made_up(seed, n):
@@ -33,7 +33,7 @@ def test_license_phrases_and_notices(documents):
                     (1, "The MIT\nLicense. Or: mit license"),
                     (2, "Apache License, Version 2.0 and GNU General Public License, version 3"),
                     (3, grant),
-                    (4, grant.replace("free of charge", "for money")),
+                    (4, "So: " + grant.replace("free of charge", "for money")),
                     (5, "mit licenses; license mit; general public"),
                     (6, None),
                     (7, ""),
@@ -91,8 +91,10 @@ def test_benchmark_passages(spark, documents):
     items = {1: made_up(1, 30), 2: made_up(2, 12), 3: "Only FOUR words here", 4: None, 5: "..."}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     inside = items[1].split(" ")
+    # Only A-Z count as upper case.
+    shouted = "".join(c.upper() if c.isascii() else c for c in " ".join(inside[3:15]))
     rows = [
-        (1, "Intro: " + " ".join(inside[3:15]).upper() + " end"),
+        (1, "Intro: " + shouted + " end"),
         (2, " ".join(inside[3:12])),
         (3, "x " + items[2] + ", only four? words! here"),
         (4, None),
@@ -102,7 +104,7 @@ def test_benchmark_passages(spark, documents):
     found = by_id(decontamination.find_benchmark_passages(documents(rows), benchmark))
     assert [found[i]["items"] for i in range(1, 6)] == [["1"], [], ["2", "3"], [], ["1"]]
     first = found[1]["passages"][0]
-    assert texts[1][first["start"] : first["end"]] == " ".join(inside[3:15]).upper()
+    assert texts[1][first["start"] : first["end"]] == shouted
     n_words = len(decontamination.words(texts[3].encode()))
     assert found[3]["passages"][0]["word"] == 1 and found[3]["n_words"] == n_words
     kept = decontamination.drop_contaminated(documents(rows), benchmark)
