@@ -60,9 +60,10 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
     A dispatch sent twice arrives as identical rows; those collapse to one. Missing
     text is NULL or trims to '', 'null' or 'nan' in any case. ``delivered`` is true
     exactly when the cancellation is missing; the reason is kept raw otherwise.
+    Identical rows meet by order, so that joins on the order need no further shuffle.
     """
     delivered = is_missing_sql("cancellation")
-    return runner_orders.dropDuplicates().selectExpr(
+    return runner_orders.repartition("order_id").dropDuplicates().selectExpr(
         "order_id",
         "runner_id",
         f"{parse_pickup_sql()} AS pickup_ts",

@@ -341,15 +341,17 @@ def customer_360(
     )
 
 
-def approx_daily_customers(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per day (HyperLogLog++) and exact rows per day."""
+def approx_daily_customers(sales: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct customers per day (a HyperLogLog sketch) and exact rows per day.
+
+    2^14 buckets keep the relative error under 1% on most days.
+    """
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_buckets))
     return (
         sales.where(F.col("order_date").isNotNull())
         .groupBy("order_date")
         .agg(
-            F.approx_count_distinct("customer_id", rsd=relative_error)
-            .cast("double")
-            .alias("approx_customers"),
+            F.coalesce(customers, F.lit(0)).cast("double").alias("approx_customers"),
             F.count(F.lit(1)).alias("sales_rows"),
         )
     )

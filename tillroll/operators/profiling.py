@@ -85,11 +85,10 @@ def missing_breakdown(customer_orders: DataFrame, columns=("exclusions", "extras
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """Rows, NULLs, blanks, 'null'/'nan' text, present and distinct present values per column.
 
-    All counts of all columns come from one aggregation; the single result row is
-    then turned into one row per column.
+    All plain counts come from one aggregation. Distinct values are counted column by column,
+    each from a scan of that column alone: counted together, they would multiply every row.
     """
-    aggs = ["count(1) AS rows"]
-    stack = []
+    aggs, stack, distinct = ["count(1) AS rows"], [], []
     for i, c in enumerate(df.columns):
         q = f"`{c}`"
         if _is_text(df, c):
@@ -103,19 +102,21 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
             f"count_if({q} IS NULL) AS n{i}",
             f"count_if({blank}) AS b{i}",
             f"count_if({null_text}) AS t{i}",
-            f"count(DISTINCT CASE WHEN {present} THEN {q} END) AS d{i}",
         ]
-        stack.append(f"named_struct('column_name', '{c}', 'nulls', n{i}, 'blank', b{i}, 'null_text', t{i}, 'distinct_present', d{i})")
+        stack.append(f"named_struct('column_name', '{c}', 'nulls', n{i}, 'blank', b{i}, 'null_text', t{i})")
+        values = df.agg(F.expr(f"count(DISTINCT CASE WHEN {present} THEN {q} END)").alias("distinct_present"))
+        distinct.append(values.select(F.lit(c).alias("column_name"), "distinct_present"))
     row = df.agg(*[F.expr(a) for a in aggs])
-    return row.selectExpr("rows", f"explode(array({', '.join(stack)})) AS p").selectExpr(
+    counts = row.selectExpr("rows", f"explode(array({', '.join(stack)})) AS p").select("rows", "p.*")
+    return counts.join(reduce(DataFrame.unionByName, distinct), "column_name").selectExpr(
         f"'{table}' AS table_name",
-        "p.column_name",
+        "column_name",
         "CAST(rows AS BIGINT) AS rows",
-        "CAST(p.nulls AS BIGINT) AS nulls",
-        "CAST(p.blank AS BIGINT) AS blank",
-        "CAST(p.null_text AS BIGINT) AS null_text",
-        "CAST(rows - p.nulls - p.blank - p.null_text AS BIGINT) AS present",
-        "CAST(p.distinct_present AS BIGINT) AS distinct_present",
+        "CAST(nulls AS BIGINT) AS nulls",
+        "CAST(blank AS BIGINT) AS blank",
+        "CAST(null_text AS BIGINT) AS null_text",
+        "CAST(rows - nulls - blank - null_text AS BIGINT) AS present",
+        "CAST(distinct_present AS BIGINT) AS distinct_present",
     )
 
 
