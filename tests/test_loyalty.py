@@ -93,6 +93,15 @@ def test_customer_profile(shop):
     assert profile["may"].total_amount is None and profile["may"].member_amount == 0
 
 
+def test_retention(shop):
+    retention = rows(loyalty.customer_retention(shop[0]), "cohort_month", "months_later", "active_customers")
+    january, february, march = (dt.date(2021, m, 1) for m in (1, 2, 3))
+    # lou comes in January and February, may in February, kim and Kim in March.
+    assert retention == [
+        (january, 0, 1), (january, 1, 1), (january, 2, 0), (february, 0, 1), (february, 1, 0), (march, 0, 2),
+    ]
+
+
 def test_one_account_meets_join_dates_in_many_tasks(spark):
     sales = spark.range(20_000).selectExpr(
         "'guest' AS customer_id", "date_add(DATE'2021-01-01', int(id % 300)) AS order_date", "int(id % 40) AS product_id"

@@ -355,3 +355,32 @@ def approx_daily_customers(sales: DataFrame, log2_buckets: int = 14) -> DataFram
             F.count(F.lit(1)).alias("sales_rows"),
         )
     )
+
+
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """How many of the customers who first came in a month came back in each later month.
+
+    Sales are reduced to one row per customer and month before anything is joined. Every month
+    up to the latest sale has a row, also those in which nobody of a cohort came.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    visits = sales.where(F.col("order_date").isNotNull()).select("customer_id", month).distinct()
+    cohorts = visits.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    # Customer ids may be NULL; such sales are one customer's.
+    matched = visits.withColumnRenamed("customer_id", "_id").join(
+        cohorts, F.col("_id").eqNullSafe(F.col("customer_id"))
+    )
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    active = matched.groupBy("cohort_month", later).agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    latest = visits.agg(F.max("month")).scalar()
+    span = F.months_between(latest, F.col("cohort_month")).cast("int")
+    every = sizes.withColumn("_span", span).withColumn("months_later", F.explode(F.sequence(F.lit(0), F.col("_span"))))
+    came = F.coalesce("active_customers", F.lit(0).cast("long"))
+    return every.join(active, ["cohort_month", "months_later"], "left").select(
+        "cohort_month",
+        "months_later",
+        "cohort_customers",
+        came.alias("active_customers"),
+        (F.lit(100.0) * came / F.col("cohort_customers")).alias("retention_pct"),
+    )

@@ -1,8 +1,8 @@
 """Generic table-maintenance operators: conditional updates, column migration, defaults.
 
 Tables are immutable files, so an "update" is a projection that rewrites the chosen
-columns and keeps every row; publishing the result replaces the table. Each
-operator is a single projection and never shuffles.
+columns and keeps every row; publishing the result replaces the table. Only
+``fill_from_group``, which looks at other rows, shuffles.
 """
 
 from __future__ import annotations
@@ -52,3 +52,13 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object], missing: Mapping
 def scan_table(df: DataFrame, order_by: list[Column] | None = None) -> DataFrame:
     """Every row of a table, optionally sorted (a global sort, range-partitioned)."""
     return df.orderBy(*order_by) if order_by else df
+
+
+def fill_from_group(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Missing values of ``columns`` replaced by the smallest value that rows with the same key have.
+
+    Present values never change, and rows whose whole group lacks a value keep the gap.
+    """
+    found = df.groupBy(F.col(key).alias("_key")).agg(*[F.min(c).alias(f"_{c}") for c in columns])
+    filled = {c: F.coalesce(c, f"_{c}") for c in columns}
+    return df.join(found, F.col(key) == F.col("_key"), "left").withColumns(filled).select(*df.columns)

@@ -105,3 +105,8 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_daily_diner_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct customers per day."""
     return ops.approx_daily_customers(raw(spark, source_dir, "diner_sales"))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first month who came back in later months."""
+    return ops.customer_retention(raw(spark, source_dir, "diner_sales"))

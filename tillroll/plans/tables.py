@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, ratings, row_ids
+from tillroll.operators import cleaning, maintenance, ratings, row_ids
 from tillroll.plans._inputs import DEFAULT_NAMESPACE, raw
 from tillroll.session import save_scratch, table_path
 from tillroll.sources.readers import read_source
@@ -29,6 +29,11 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _missing(df: DataFrame, columns: list[str]) -> dict[str, int]:
+    """NULLs in each of ``columns``."""
+    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first().asDict()
+
+
 def load_typed_tables(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Read every raw source with its declared schema and publish it as a typed table.
 
@@ -176,3 +181,26 @@ def ratings_for_delivered_orders(
         cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders")),
     )
     return publish_table(spark, df, namespace, "seeded_ratings")
+
+
+def complete_order_lines(
+    spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Fill missing customers and order times of the clean lines from lines of the same order.
+
+    The table is replaced by a new version made from its own rows; if that fails, its name still
+    means the old one. ``completed_values`` tells how many values were filled per column.
+    """
+    columns = ["customer_id", "order_time"]
+    lines = publish_table(
+        spark, cleaning.clean_order_lines(raw(spark, source_dir, "customer_orders")), namespace, "completed_lines"
+    )
+    completed = publish_table(
+        spark, maintenance.fill_from_group(lines, "order_id", columns), namespace, "completed_lines"
+    )
+    before, after = (_missing(t, columns) for t in (lines, completed))
+    filled = [(c, before[c] - after[c]) for c in columns]
+    publish_table(
+        spark, spark.createDataFrame(filled, "column_name string, filled bigint"), namespace, "completed_values"
+    )
+    return completed
