@@ -26,8 +26,8 @@ MAX_EXAMPLES = 3_000
 # Letters of a word that make its stem. Insults are inflected and compounded at their end.
 STEM_LETTERS = 4
 # Stems must be in this share of the examples at least, and of the corpus at most.
-MIN_SHARE, MAX_SHARE = 0.005, 0.06
-NEIGHBOURS = 15
+MIN_SHARE, MAX_SHARE = 0.005, 0.045
+NEIGHBOURS = 31
 BLOCK_EXAMPLES = 64
 # Weight of the share of toxic examples beside the neighbours' votes.
 PRIOR_VOTE = 0.01
