@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Loyalty scheme constants: points per dollar, the bonus product and its multiplier.
@@ -30,6 +30,8 @@ FIRST_WEEK_CUTOFF = dt.date(2021, 1, 31)
 MEMBER, NOT_MEMBER = "Y", "N"
 # Tasks over which the sales of one customer are spread when they meet the join date.
 JOIN_PARTS = 32
+# Products suggested to a member at most.
+SUGGESTIONS = 3
 
 SALE_COLUMNS = ["customer_id", "order_date", "product_id", "product_name"]
 
@@ -384,3 +386,128 @@ def customer_retention(sales: DataFrame) -> DataFrame:
         came.alias("active_customers"),
         (F.lit(100.0) * came / F.col("cohort_customers")).alias("retention_pct"),
     )
+
+
+def customer_code(c: str = "customer_id") -> Column:
+    """A customer id without the case and outer spaces that differ by how it was typed."""
+    return F.lower(F.trim(c))
+
+
+def customer_register(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per real customer, spelling variants of sales and enrolments merged.
+
+    Rows are counted per spelling first, so a customer with very many sales reaches the merge
+    as a few rows.
+    """
+    no_date = F.lit(None).cast("date")
+    bought = sales.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("order_date").alias("first"),
+        F.max("order_date").alias("last"),
+        no_date.alias("joined"),
+    )
+    enrolled = members.groupBy("customer_id").agg(
+        F.lit(0).cast("long").alias("rows"),
+        no_date.alias("first"),
+        no_date.alias("last"),
+        F.min("join_date").alias("joined"),
+    )
+    return (
+        bought.unionByName(enrolled)
+        .groupBy(customer_code().alias("customer_code"))
+        .agg(
+            F.count_distinct("customer_id").alias("spellings"),
+            F.sum("rows").alias("sales_rows"),
+            F.min("first").alias("first_order_date"),
+            F.max("last").alias("last_order_date"),
+            F.min("joined").alias("join_date"),
+        )
+    )
+
+
+def loyalty_programme_effect(sales: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Visits and spending before joining, as a member and without membership.
+
+    Every customer's days between the first and the last sale of all belong to one of the three
+    phases. Sales are added up per customer and day before they meet the join dates.
+    """
+    dated = sales.where(F.col("order_date").isNotNull())
+    start, end = dated.agg(F.min("order_date"), F.max("order_date")).first()
+    visits = (
+        priced_sales(dated, menu)
+        .groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("items"), F.sum(F.coalesce("price", F.lit(0))).alias("amount"))
+        .join(join_dates(members), "customer_id", "left")
+    )
+    joined = F.col("join_date")
+    phase = F.when(joined.isNull(), "never").when(F.col("order_date") < joined, "before").otherwise("member")
+    spent = visits.groupBy(phase.alias("phase")).agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("items").alias("items"), F.sum("amount").alias("amount")
+    )
+    whole = F.datediff(F.lit(end), F.lit(start)) + 1
+    before = F.greatest(F.lit(0), F.least(F.datediff("join_date", F.lit(start)), whole))
+    days = F.when(joined.isNull(), F.create_map(F.lit("never"), whole)).otherwise(
+        F.create_map(F.lit("before"), before, F.lit("member"), whole - before)
+    )
+    lived = (
+        visits.select("customer_id", "join_date")
+        .distinct()
+        .select(F.explode(days).alias("phase", "days"))
+        .where("days > 0")
+        .groupBy("phase")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("days").alias("customer_days"))
+    )
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("visits", "items", "amount")}
+    return (
+        lived.join(spent, "phase", "left")
+        .withColumns(counts)
+        .withColumn("amount_per_visit", F.try_divide("amount", "visits"))
+        .withColumn("visits_per_30_days", 30 * F.col("visits") / F.col("customer_days"))
+    )
+
+
+def product_suggestions(
+    sales: DataFrame, members: DataFrame, menu: DataFrame, k: int = SUGGESTIONS
+) -> DataFrame:
+    """Up to ``k`` menu products per member that customers with similar purchases buy.
+
+    Two products are alike by the share of their buyers that they have in common (cosine). A
+    customer's products are at most the menu, and customers with the same products are counted
+    together before any two products meet, so work grows with the different baskets.
+    """
+    names = menu.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
+    baskets = (
+        sales.join(names.select("product_id"), "product_id", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
+    )
+    sizes = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("customers"))
+    bought = sizes.withColumn("product", F.explode("basket"))
+    buyers = bought.groupBy("product").agg(F.sum("customers").alias("buyers"))
+    both = (
+        bought.withColumn("other", F.explode("basket"))
+        .where("product <> other")
+        .groupBy("product", "other")
+        .agg(F.sum("customers").alias("both"))
+    )
+    alike = (
+        both.join(buyers, "product")
+        .join(buyers.select(F.col("product").alias("other"), F.col("buyers").alias("other_buyers")), "other")
+        .select("product", "other", (F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))).alias("likeness"))
+    )
+    best = Window.partitionBy("basket").orderBy(F.col("score").desc(), "product_id")
+    suggested = (
+        bought.join(alike, "product")
+        .where(~F.array_contains("basket", F.col("other")))
+        .groupBy("basket", F.col("other").alias("product_id"))
+        .agg(F.round(F.sum("likeness"), 6).alias("score"))
+        .where("score > 0")
+        .withColumn("suggestion_rank", F.row_number().over(best))
+        .where(F.col("suggestion_rank") <= k)
+        .join(names, "product_id")
+    )
+    return (
+        baskets.join(join_dates(members), "customer_id", "left_semi")
+        .join(suggested, "basket")
+        .select("customer_id", "suggestion_rank", "product_id", "product_name", "score")
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import loyalty as ops
-from tillroll.plans._inputs import raw
+from tillroll.plans._inputs import DEFAULT_NAMESPACE, raw
+from tillroll.sources.sinks import publish_table
 
 
 def _smm(spark: SparkSession, d: str):
@@ -110,3 +111,24 @@ def approx_daily_diner_customers(spark: SparkSession, source_dir: str) -> DataFr
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers of each first month who came back in later months."""
     return ops.customer_retention(raw(spark, source_dir, "diner_sales"))
+
+
+def customer_register(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """One row per real customer; publishes sales and enrolments under the merged code."""
+    sales, members, _ = _smm(spark, source_dir)
+    coded = sales.withColumn("customer_id", ops.customer_code()).withColumnRenamed("customer_id", "customer_code")
+    publish_table(spark, coded, namespace, "coded_sales")
+    register = publish_table(spark, ops.customer_register(sales, members), namespace, "customer_register")
+    enrolled = register.where("join_date IS NOT NULL").select("customer_code", "join_date")
+    publish_table(spark, enrolled, namespace, "coded_members")
+    return register
+
+
+def loyalty_programme_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits and spending before joining, as a member and without membership."""
+    return ops.loyalty_programme_effect(*_smm(spark, source_dir))
+
+
+def product_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products for each member that customers with similar purchases buy."""
+    return ops.product_suggestions(*_smm(spark, source_dir))
