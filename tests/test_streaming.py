@@ -10,6 +10,7 @@ from tillroll.operators import cleaning, loyalty, orders
 from tillroll.operators.couriers import runner_success_rate
 from tillroll.plans import streams
 from tillroll.sources.readers import read_source
+from tillroll.sources.sinks import latest_version
 from tillroll.streaming import incremental
 
 
@@ -105,7 +106,7 @@ def test_continuous_run_picks_up_new_files(spark, sf0001, places):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = spark.read.parquet(out)
+    got = spark.read.parquet(latest_version(spark, out))
     lines = read_source(spark, sf0001, "customer_orders")
     assert sum(r.total_pizzas for r in got.collect()) == lines.where("order_time IS NOT NULL").count()
 

@@ -31,10 +31,14 @@ SECONDS_PER_DAY = 86400
 NO_PICKUP_TEXT = "00:00:00"
 
 
+def week_start(date: Column, anchor: dt.date = WEEK_ANCHOR) -> Column:
+    """First day of a date's week, which is a multiple of 7 days from the anchor."""
+    return F.date_sub(date, F.pmod(F.datediff(date, F.lit(anchor)), F.lit(7)))
+
+
 def weekly_signups(runners: DataFrame, anchor: dt.date = WEEK_ANCHOR) -> DataFrame:
-    """Sign-ups per week; a week starts on a day a multiple of 7 days from the anchor."""
-    d = F.col("registration_date")
-    week = F.date_sub(d, F.pmod(F.datediff(d, F.lit(anchor)), F.lit(7)))
+    """Sign-ups per week."""
+    week = week_start(F.col("registration_date"), anchor)
     return runners.groupBy(week.alias("calendar_week")).agg(
         F.count(F.lit(1)).alias("total_runners")
     )
@@ -384,8 +388,7 @@ def runner_weekly_deliveries(deliveries: DataFrame, anchor: dt.date = WEEK_ANCHO
     Weeks are those of ``weekly_signups``; dispatches without a pickup time are left
     out. One row per (courier, week) with deliveries.
     """
-    d = F.to_date("pickup_ts")
-    week = F.date_sub(d, F.pmod(F.datediff(d, F.lit(anchor)), F.lit(7)))
+    week = week_start(F.to_date("pickup_ts"), anchor)
     return (
         deliveries.where(F.col("delivered") & F.col("pickup_ts").isNotNull())
         .groupBy("runner_id", week.alias("calendar_week"))

@@ -1,10 +1,9 @@
 """Dense, gap-free row numbers in a total order, computed in parallel.
 
 A global ``row_number()`` window has no partition key and runs in a single task.
-Here the rows are range-partitioned and sorted on the ordering, written to the
-session's checkpoint folder so both passes below read identical partitions, counted
-per partition, and numbered as (rows in earlier partitions) + (position in the
-partition). The per-partition counts table has one row per partition, a bound set
+Here the rows are range-partitioned and sorted on the ordering, written to a scratch table
+with their partition and position so that both passes below agree, counted per partition, and
+numbered as (rows in earlier partitions) + (position in the partition). The per-partition counts table has one row per partition, a bound set
 by the partition count, not the data, so it is safe to broadcast.
 """
 
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import save_scratch
 
 # Bits below the partition id in monotonically_increasing_id().
 _PARTITION_SHIFT = 33
@@ -28,11 +27,10 @@ def assign_row_ids(
     The numbers do not depend on the input's partitioning or file order.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = ordered.withColumns(
-        {"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = save_scratch(
+        ordered.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     )
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

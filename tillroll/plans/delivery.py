@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from tillroll.operators import cleaning, couriers, ingredients, orders, pricing, ratings, reports, row_ids
-from tillroll.plans._inputs import deliveries, lines, raw
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators import (
+    cleaning,
+    courier_planning,
+    couriers,
+    ingredients,
+    orders,
+    pricing,
+    ratings,
+    reports,
+    row_ids,
+)
+from tillroll.plans._inputs import DEFAULT_NAMESPACE, deliveries, lines, raw
+from tillroll.sources.sinks import publish_table
+
+# Delivery times are learned from pickups before this moment and estimated from then on.
+LEARN_UNTIL = dt.datetime(2021, 7, 1)
 
 
 def items_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,3 +359,32 @@ def customer_delivered_revenue(spark: SparkSession, source_dir: str) -> DataFram
         raw(spark, source_dir, "pizza_names"),
         raw(spark, source_dir, "pizza_prices"),
     )
+
+
+def courier_payroll(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Publish weekly pay statements, and the deliveries that cannot be paid with their reasons."""
+    done, runners = deliveries(spark, source_dir), raw(spark, source_dir, "runners")
+    publish_table(spark, courier_planning.unpayable_deliveries(done, runners), namespace, "unpayable_deliveries")
+    return publish_table(spark, courier_planning.pay_statements(done, runners), namespace, "pay_statements")
+
+
+def peak_deliveries_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most deliveries under way at the same time on each day."""
+    return courier_planning.peak_deliveries_under_way(deliveries(spark, source_dir))
+
+
+def delivery_time_estimates(
+    spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE, cutoff: dt.datetime = LEARN_UNTIL
+) -> DataFrame:
+    """Expected minutes of later deliveries, learned from earlier ones.
+
+    Publishes the model as ``delivery_time_model`` and, as ``delivery_time_error``, the median
+    error in minutes on the later deliveries whose duration is known.
+    """
+    done = deliveries(spark, source_dir)
+    learned = courier_planning.learn_delivery_times(done, cutoff)
+    model = publish_table(spark, learned, namespace, "delivery_time_model")
+    estimates = courier_planning.estimate_delivery_times(done, model, cutoff)
+    error = F.percentile_approx(F.abs(F.col("estimated_min") - F.col("duration_min")), 0.5, 10_000)
+    publish_table(spark, estimates.agg(error.alias("median_error_min")), namespace, "delivery_time_error")
+    return estimates

@@ -66,3 +66,11 @@ def streaming_runner_metrics(spark: SparkSession, source_dir: str, namespace: st
     return incremental.streaming_runner_metrics(
         spark, _files(source_dir, "runner_orders"), target, checkpoint
     )
+
+
+def streaming_late_pickups(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Current alerts on orders picked up late or never dispatched."""
+    target, checkpoint = _places(spark, source_dir, "late_pickups_stream", namespace)
+    return incremental.streaming_late_pickups(
+        spark, _files(source_dir, "customer_orders"), _files(source_dir, "runner_orders"), target, checkpoint
+    )

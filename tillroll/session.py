@@ -26,12 +26,6 @@ def configured_checkpoint_dir(spark: SparkSession) -> str:
     return posixpath.join(table_root(spark), "_checkpoints")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``Dataset.checkpoint()`` usable in a session whose context has no folder yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured_checkpoint_dir(spark))
-
-
 def save_scratch(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and read it back, which cuts its lineage.
 
@@ -51,7 +45,11 @@ def save_scratch(df: DataFrame) -> DataFrame:
 def drop_scratch(saved: DataFrame) -> None:
     """Remove the files of a table that ``save_scratch`` returned and nothing reads any more."""
     _, folder = _SCRATCH.pop(id(saved))
-    spark = saved.sparkSession
+    remove_folder(saved.sparkSession, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has written, on whatever storage it is."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 

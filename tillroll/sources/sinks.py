@@ -27,6 +27,14 @@ def write_version(df: DataFrame, path: str) -> str:
     return folder
 
 
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the version of the table at ``path`` that was completed last, if there is one."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "version-*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    latest = max(found, key=lambda done: done.getModificationTime(), default=None)
+    return latest and latest.getPath().getParent().toString()
+
+
 def append_rows(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     """Append ``df`` to the table at ``path`` by column name, keeping duplicates.
 
