@@ -199,3 +199,23 @@ def test_toxicity_of_held_out_documents(spark, documents, monkeypatch):
         at, weights = index.vector(counts)
         cosines = np.sort(vectors[:, at] @ weights)[::-1][: toxicity.NEIGHBOURS]
         assert index.nearest(counts)[1] == pytest.approx(cosines[cosines > 0], abs=1e-6)
+
+
+def test_toxicity_where_insults_are_frequent_or_rare(spark, documents):
+    pick = random.Random(4)
+    insults = ["zonk", "blarg", "fnord", "quux"]
+    rows = [(i, sentence(pick, 40)) for i in range(1500)]
+    labels = [(i, int(i % 5 == 0)) for i in range(1500)]
+    # A fifth of the texts are toxic, most by insults that many share and some by a rare one.
+    for i in range(0, 1500, 5):
+        rows[i] = (i, f"{rows[i][1]} {'wirp wirp' if i % 250 == 0 else ' '.join(pick.sample(insults, 3))}")
+    hot = f"{sentence(pick, 20)} blarg fnord quux"
+    copies = [(i, hot) for i in range(2000, 2300)]
+    table = spark.createDataFrame([x for x in labels if x[0] < 1400], "doc_id long, toxic int")
+    texts = documents([*rows, *copies])
+    index = toxicity.index_examples(texts, table)
+    assert {"zonk", "blar", "fnor", "quux", "wirp"} <= index.number.keys()
+    scores = by_id(toxicity.score_toxicity(texts, index))
+    assert all(scores[i]["score"] >= 0.3 for i, _ in copies)
+    right = sum((scores[i]["score"] >= 0.3) == bool(y) for i, y in labels if i >= 1400)
+    assert right >= 95

@@ -1,7 +1,8 @@
 """Toxicity scores by the votes of the most similar labelled documents.
 
 Documents are vectors of word stems, weighted by count and inverse document frequency over the
-whole corpus. Labelled examples lie in an inverted index in blocks; the index also has the
+distinct texts of the whole corpus. Stems that tell toxic examples from others always count,
+however frequent or rare they are. Labelled examples lie in an inverted index in blocks; the index also has the
 largest weight of each stem in each block. For a text these bounds tell how similar the best
 example of a block can be, so blocks are visited best first and the search stops when no
 block left can hold a nearer example: the nearest examples are exact. Their labels vote with
@@ -11,6 +12,7 @@ weights that grow with similarity, and they are returned as evidence.
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,12 @@ from tillroll.llm.texts import map_texts, words
 MAX_EXAMPLES = 3_000
 # Letters of a word that make its stem. Insults are inflected and compounded at their end.
 STEM_LETTERS = 4
-# Stems must be in this share of the examples at least, and of the corpus at most.
+# Stems that don't tell the labels apart must be in this share of the examples at least, and of
+# the corpus at most.
 MIN_SHARE, MAX_SHARE = 0.005, 0.045
+# Log-likelihood ratio from which a stem tells the labels apart; chance alone reaches it for one
+# stem in 10,000.
+TELLING = 15.0
 NEIGHBOURS = 31
 BLOCK_EXAMPLES = 64
 # Weight of the share of toxic examples beside the neighbours' votes.
@@ -114,25 +120,61 @@ _EVIDENCE = T.StructType(
         T.StructField("cosine", T.DoubleType()),
     ]
 )
-_STEMS = T.StructType([T.StructField("stems", T.MapType(T.StringType(), T.IntegerType()))])
+_STEMS = T.StructType(
+    [
+        T.StructField("stems", T.MapType(T.StringType(), T.IntegerType())),
+        T.StructField("digest", T.BinaryType()),
+    ]
+)
+_FOUND = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("found", T.BinaryType())])
 _RESULT = T.StructType(
     [T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(_EVIDENCE))]
 )
 
 
+def _digest(text: bytes) -> bytes:
+    return blake2b(text, digest_size=16).digest()
+
+
+def telling_stems(texts: list[tuple[int, dict[str, int]]]) -> set[str]:
+    """Stems whose share of the texts differs between labels by more than chance.
+
+    ``texts`` are (label, stem counts). Shares are compared by the log-likelihood ratio.
+    """
+    sizes = Counter(label for label, _ in texts)
+    held = {label: Counter(stem for y, counts in texts if y == label for stem in counts) for label in (0, 1)}
+    stems = sorted(held[0].keys() | held[1].keys())
+    with_stem = np.array([[held[label][stem] for stem in stems] for label in (0, 1)], np.float64)
+    size = np.array([[sizes[0]], [sizes[1]]], np.float64)
+    ratio = np.zeros(len(stems))
+    for seen in (with_stem, size - with_stem):
+        expected = seen.sum(axis=0) * size / max(len(texts), 1)
+        ratio += 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=0)
+    return {stem for stem, r in zip(stems, ratio.tolist()) if r >= TELLING}
+
+
 def _corpus_counts(documents: DataFrame, text_column: str, stems: set[str]) -> dict[str, int]:
-    """Documents of the whole corpus that hold each stem; '' counts all documents."""
+    """Distinct texts of the whole corpus that hold each stem; '' counts all of them."""
+    names = sorted(stems)
+
+    def find(texts):
+        number = {stem: i for i, stem in enumerate(names)}
+        for text in texts:
+            held = [number[stem] for stem in number.keys() & stem_counts(text).keys()]
+            yield _digest(text), np.array(held, np.uint32).tobytes()
 
     def count(batches):
-        total: Counter[str] = Counter()
+        n_texts, total = 0, np.zeros(len(names), np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                total[""] += 1
-                total.update(stems & stem_counts(text or b"").keys())
-        yield pa.RecordBatch.from_pydict({"stem": list(total), "n": list(total.values())})
-
-    texts = documents.select(F.col(text_column).cast("binary").alias("text"))
-    counts = texts.mapInArrow(count, _COUNT).groupBy("stem").agg(F.sum("n").alias("n"))
+            held = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32)
+            n_texts += len(batch)
+            total += np.bincount(held, minlength=len(names))
+        yield pa.RecordBatch.from_pydict({"stem": ["", *names], "n": [n_texts, *total.tolist()]})
+
+    # Equal texts hold equal stems, so any of them stands for all.
+    found = map_texts(documents, [], text_column, _FOUND, lambda: find)
+    distinct = found.groupBy("digest").agg(F.min("found").alias("found")).select("found")
+    counts = distinct.mapInArrow(count, _COUNT).groupBy("stem").agg(F.sum("n").alias("n"))
     return {row.stem: row.n for row in counts.collect()}
 
 
@@ -147,8 +189,8 @@ def index_examples(
     """Index of the ``documents`` that have a label of 0 or 1 in ``labels``.
 
     At most ``max_examples`` are used, picked by a hash of their ids, which bounds the index
-    and what reaches the machine that builds it. Stem frequencies are counted over all of
-    ``documents``. Rows whose label or id is null are no examples.
+    and what reaches the machine that builds it. Stem frequencies are counted over the distinct
+    texts of all ``documents``, so copies of a text don't change them. Rows whose label or id is null are no examples.
     """
     known = labels.filter(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_label")
@@ -158,16 +200,19 @@ def index_examples(
     texts = texts.join(F.broadcast(picked), "_id")
 
     def start():
-        return lambda batch: ((dict(stem_counts(text)),) for text in batch)
+        return lambda batch: ((dict(stem_counts(text)), _digest(text)) for text in batch)
 
     found = map_texts(texts, ["_id", "_label"], "_text", _STEMS, start).toArrow()
-    columns = [found.column(i).to_pylist() for i in range(3)]
-    examples = sorted(((i, y, dict(stems)) for i, y, stems in zip(*columns)), key=lambda e: e[:2])
-    in_examples = Counter(stem for _, _, counts in examples for stem in counts)
-    common = {s for s, n in in_examples.items() if n >= max(2, MIN_SHARE * len(examples))}
-    corpus = _corpus_counts(documents, text_column, common)
+    columns = [found.column(i).to_pylist() for i in range(4)]
+    columns[2] = [dict(stems) for stems in columns[2]]
+    examples = sorted(zip(*columns[:3]), key=lambda e: e[:2])
+    distinct = list({(digest, y): (y, stems) for _, y, stems, digest in zip(*columns)}.values())
+    in_examples = Counter(stem for _, stems in distinct for stem in stems)
+    telling = telling_stems(distinct)
+    common = {s for s, n in in_examples.items() if n >= max(2, MIN_SHARE * len(distinct))}
+    corpus = _corpus_counts(documents, text_column, common | telling)
     total = corpus.pop("", 0)
-    idf = {s: float(np.log(total / n)) for s, n in corpus.items() if n <= MAX_SHARE * total}
+    idf = {s: float(np.log(total / n)) for s, n in corpus.items() if s in telling or n <= MAX_SHARE * total}
     return ExampleIndex(examples, idf)
 
 
