@@ -140,6 +140,16 @@ ARTICLE = "The river rose in the night and the people of the town had to leave i
             f"Flood\n\n{ARTICLE.strip()}\n\nIt was so.\n\n{ARTICLE.strip()}",
         ),
         ("<main><p>" + ARTICLE + "<aside>" + ARTICLE + "</aside></main><p>" + ARTICLE, ARTICLE.strip()),
+        (  # the story stands outside the articles, which are teasers
+            f"<div><h1>Flood</h1><p>{ARTICLE}</p><p>It was so.</p><p>{ARTICLE}</p></div>"
+            "<article><h3><a href=/1>Storm</a></h3><p>More on the storm.</p></article>"
+            "<article><h3><a href=/2>Snow</a></h3><p>More on the snow.</p></article>",
+            f"Flood\n\n{ARTICLE.strip()}\n\nIt was so.\n\n{ARTICLE.strip()}",
+        ),
+        (  # a block of links ends the article, whose short blocks belong to it
+            f"<h1>Flood</h1><article><p>{ARTICLE}</p><p>Yes.</p><p><a>Water</a> <a>Rain</a></p></article>",
+            f"Flood\n\n{ARTICLE.strip()}\n\nYes.",
+        ),
     ],
 )
 def test_main_text(html, text):

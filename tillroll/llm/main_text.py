@@ -3,8 +3,9 @@
 A page is cut into blocks at the tags that start a new paragraph. The first pass judges each
 block by itself, by its length, the share of its characters inside links and the share of
 frequent function words. Short blocks often can't be told apart that way: the second pass
-gives them the class of the nearest blocks that are decided. Markup that says what a part of
-a page is, such as a navigation bar or an article, counts before the rules.
+gives them the class of the nearest blocks that are decided. Navigation bars and the like are
+never main text. Articles and the main part of a page are evidence: what they hold needs less
+to count as good, unless the page has its text elsewhere and its articles are only teasers.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ ASIDE_NAMES = re.compile(
 # links, and shares of stop words that are low and high.
 SHORT, LONG = 70, 200
 MAX_LINKS = 0.2
+# The same for blocks in an article, whose text often cites others.
+MAX_ARTICLE_LINKS = 0.5
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.10, 0.25
 
 _PART = re.compile(
@@ -62,7 +65,7 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""", re.IGN
 class Block:
     """Text between two block tags, with what the rules need to know about it."""
 
-    in_article: bool
+    article: int  # number of the outermost article around it, or 0
     in_main: bool
     aside: bool
     heading: bool
@@ -74,14 +77,14 @@ class Block:
 @dataclass
 class _Element:
     tag: str
-    article: bool
+    article: int
     main: bool
     aside: bool
     link: bool
 
 
-def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
-    """The state inside an element: what it is itself, or inherits."""
+def _opened(tag: str, attributes: str, parent: _Element, place: int) -> _Element:
+    """The state inside an element that opens at ``place``: what it is itself, or inherits."""
     named = " ".join(m[1].strip("\"'").lower() for m in _NAMED.finditer(attributes))
     apart = tag in ASIDE or tag == "header" and not parent.article
     if named and tag not in ("html", "body", "main"):
@@ -89,7 +92,7 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     apart |= bool(attributes and _HIDDEN.search(attributes))
     return _Element(
         tag,
-        article=parent.article or tag == "article",
+        article=parent.article or (place if tag == "article" else 0),
         main=parent.main or tag == "main" or named == "main",
         aside=parent.aside or apart,
         link=parent.link or tag == "a",
@@ -98,7 +101,7 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
 
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that have text, in page order, malformed markup included."""
-    open_ = [_Element("", False, False, False, False)]
+    open_ = [_Element("", 0, False, False, False)]
     found: list[Block] = []
     block, breaks, at = None, 0, 0
     while at < len(html):
@@ -140,10 +143,10 @@ def blocks(html: str) -> list[Block]:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not part[3].endswith("/"):
-            element = _opened(tag, part[3], open_[-1])
+            element = _opened(tag, part[3], open_[-1], at)
             if tag in ("p", "li") and open_[-1].tag == tag:
                 open_.pop()  # its end tag may be left out
-                element = _opened(tag, part[3], open_[-1])
+                element = _opened(tag, part[3], open_[-1], at)
             block = None if element.aside != open_[-1].aside else block
             open_.append(element)
     for one in found:
@@ -167,25 +170,52 @@ def _first_pass(block: Block, judge_words: bool) -> str:
     return "near-good" if share >= FEW_STOP_WORDS else "bad"
 
 
+def _with_evidence(found: list[Block], classes: list[str]) -> list[str]:
+    """Classes of the first pass, changed by what articles and the main part tell."""
+    elsewhere = any(c == "good" and not b.article for b, c in zip(found, classes))
+    with_text = {b.article for b, c in zip(found, classes) if c == "good"}
+    with_links = {b.article for b in found if b.link_chars and not b.aside}
+    # A teaser is short and links to its story, on a page that has its text elsewhere.
+    teasers = with_links - with_text if elsewhere else set()
+    classes = list(classes)
+    for i, block in enumerate(found):
+        if block.article and not block.aside:
+            linked = block.link_chars > MAX_ARTICLE_LINKS * len(block.text) and not block.heading
+            classes[i] = "bad" if block.article in teasers else "short" if linked else "good"
+    good = [b for b, c in zip(found, classes) if c == "good"]
+    in_main = any(b.in_main and not b.aside for b in found)
+    if in_main and (any(b.in_main for b in good) or not good):
+        return [c if b.in_main or b.article else "bad" for b, c in zip(found, classes)]
+    return classes
+
+
+def _nearest_decided(found: list[Block], classes: list[str], places: range) -> list[str]:
+    """Class of the last decided block that ``places`` pass before each block.
+
+    Blocks look no further than their own article or, outside, than the text between articles.
+    Headings also belong to an article that follows them.
+    """
+    near = ["bad"] * len(found)
+    last, article = "bad", 0
+    for i in places:
+        near[i] = last if found[i].heading or found[i].article == article else "bad"
+        if classes[i] in ("good", "bad"):
+            last, article = classes[i], found[i].article
+    return near
+
+
 def classify(found: list[Block]) -> list[bool]:
     """Whether each block belongs to the main text."""
-    if any(b.in_article and not b.aside for b in found):
-        return [b.in_article and not b.aside for b in found]
-    if any(b.in_main and not b.aside for b in found):
-        found = [b if b.in_main else Block(False, False, True, False, text=b.text) for b in found]
-    ws = " ".join(b.text for b in found if not b.aside).lower().split()
+    read = [b for b in found if not b.aside]
+    ws = " ".join(b.text for b in [b for b in read if b.in_main or b.article] or read).lower().split()
     # Where hardly any listed word occurs, the page is in a language without a list.
     judge_words = sum(w in STOP_WORDS for w in ws) >= 0.03 * len(ws)
-    classes = [_first_pass(b, judge_words) for b in found]
-    before, after = ["bad"] * len(found), ["bad"] * len(found)
-    for near, places in ((before, range(len(found))), (after, reversed(range(len(found))))):
-        last = "bad"
-        for i in places:
-            near[i] = last
-            last = classes[i] if classes[i] in ("good", "bad") else last
+    classes = _with_evidence(found, [_first_pass(b, judge_words) for b in found])
     # A page without any good block has only short ones to offer.
     if "good" not in classes:
         return [c == "near-good" for c in classes]
+    before = _nearest_decided(found, classes, range(len(found)))
+    after = _nearest_decided(found, classes, range(len(found) - 1, -1, -1))
     main = []
     for i, kind in enumerate(classes):
         if kind == "near-good":
