@@ -150,6 +150,19 @@ ARTICLE = "The river rose in the night and the people of the town had to leave i
             f"<h1>Flood</h1><article><p>{ARTICLE}</p><p>Yes.</p><p><a>Water</a> <a>Rain</a></p></article>",
             f"Flood\n\n{ARTICLE.strip()}\n\nYes.",
         ),
+        (
+            f"<div class='layout has-sidebar'><article><p>{ARTICLE}</p></article>"
+            f"<div class=sidebar><p>{ARTICLE}</p></div></div>",
+            ARTICLE.strip(),
+        ),
+        (  # by its name the wrapper is an aside, but it holds the article
+            f"<div class=sidebar-left><article><p>It rained.</p><div class=share>Tell all</div></article></div>"
+            f"<div class=related-posts><p>{ARTICLE}</p></div>",
+            "It rained.",
+        ),
+        (f"<article><p>It rained.</p><div class=promo><p>{ARTICLE}</p></div></article>", "It rained."),
+        (f"<p>{ARTICLE}</p><div class=post-comments><p>{ARTICLE}</p><p>{ARTICLE}</p></div>", ARTICLE.strip()),
+        (f"<div id=widget><p>{ARTICLE}</p><p class=ad>Buy now</p></div>", ARTICLE.strip()),
     ],
 )
 def test_main_text(html, text):

@@ -39,12 +39,16 @@ BLOCK_TAGS = frozenset(
 UNREAD = frozenset("head iframe noscript object script style svg template textarea title".split())
 ASIDE = frozenset("aside button dialog footer form menu nav select".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in an element's class, id or role that name a part outside the article.
+# Words in an element's class, id or role that name a part outside the article. Names such as
+# "has-sidebar" tell what a layout has or lacks, not what the element is.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
     r"legal|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+# Names of the parts that answer an article, which can be longer than the article itself.
+REPLIES = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?:comments?|disqus|respond)(?:$|[\s_-])")
 # Rules of the first pass: characters of short and long blocks, largest share of characters in
 # links, and shares of stop words that are low and high.
 SHORT, LONG = 70, 200
@@ -69,6 +73,7 @@ class Block:
     in_main: bool
     aside: bool
     heading: bool
+    named: tuple[int, ...] = ()  # numbers of the elements around it that are asides by name
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
@@ -81,14 +86,16 @@ class _Element:
     main: bool
     aside: bool
     link: bool
+    named: tuple[int, ...] = ()
 
 
 def _opened(tag: str, attributes: str, parent: _Element, place: int) -> _Element:
     """The state inside an element that opens at ``place``: what it is itself, or inherits."""
     named = " ".join(m[1].strip("\"'").lower() for m in _NAMED.finditer(attributes))
     apart = tag in ASIDE or tag == "header" and not parent.article
-    if named and tag not in ("html", "body", "main"):
-        apart |= named.startswith("comment") if tag == "article" else bool(ASIDE_NAMES.search(named))
+    apart |= tag == "article" and named.startswith("comment")
+    by_name = tag not in ("html", "body", "main", "article") and bool(ASIDE_NAMES.search(named))
+    apart |= by_name and bool(REPLIES.search(named))
     apart |= bool(attributes and _HIDDEN.search(attributes))
     return _Element(
         tag,
@@ -96,9 +103,37 @@ def _opened(tag: str, attributes: str, parent: _Element, place: int) -> _Element
         main=parent.main or tag == "main" or named == "main",
         aside=parent.aside or apart,
         link=parent.link or tag == "a",
+        named=(*parent.named, place) if by_name else parent.named,
     )
 
 
+def _judge_names(found: list[Block]) -> None:
+    """Makes asides of the blocks in elements that are named so, but for wrappers of the page.
+
+    A wrapper holds the page's articles or, on a page without any, most of its text.
+    """
+    read = [b for b in found if not b.aside]
+    if not any(b.named for b in read):
+        return
+    marked = [b for b in read if b.article or b.in_main]
+    # Without articles, links don't count: a menu can be longer than a short text.
+    sizes = [(b, len(b.text) if marked else len(b.text) - b.link_chars) for b in marked or read]
+    total = sum(size for _, size in sizes)
+    held: dict[int, int] = {}
+    for block, size in sizes:
+        for number in block.named:
+            if not block.article or number < block.article:  # it opened before the article
+                held[number] = held.get(number, 0) + size
+    wrappers = {number for number, size in held.items() if 2 * size > total}
+    for block in read:
+        block.aside = not wrappers.issuperset(block.named)
+
+
+def _apart(element: _Element) -> tuple[bool, tuple[int, ...]]:
+    """What must be the same for all text of a block."""
+    return element.aside, element.named
+
+
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that have text, in page order, malformed markup included."""
     open_ = [_Element("", 0, False, False, False)]
@@ -115,7 +150,7 @@ def blocks(html: str) -> list[Block]:
             if block is None:
                 here = open_[-1]
                 heading = any(e.tag in ("h1", "h2", "h3", "h4", "h5", "h6") for e in open_[-3:])
-                block = Block(here.article, here.main, here.aside, heading)
+                block = Block(here.article, here.main, here.aside, heading, here.named)
                 found.append(block)
             text = unescape(text) if "&" in text else text
             block.parts.append(text)
@@ -136,7 +171,7 @@ def blocks(html: str) -> list[Block]:
         if closing:
             depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), None)
             if depth:
-                changed = open_[depth - 1].aside != open_[-1].aside
+                changed = _apart(open_[depth - 1]) != _apart(open_[-1])
                 del open_[depth:]
                 block = None if changed else block
         elif tag in UNREAD and tag != "head":
@@ -147,11 +182,13 @@ def blocks(html: str) -> list[Block]:
             if tag in ("p", "li") and open_[-1].tag == tag:
                 open_.pop()  # its end tag may be left out
                 element = _opened(tag, part[3], open_[-1], at)
-            block = None if element.aside != open_[-1].aside else block
+            block = None if _apart(element) != _apart(open_[-1]) else block
             open_.append(element)
     for one in found:
         one.text = " ".join("".join(one.parts).split())
-    return [one for one in found if one.text]
+    found = [one for one in found if one.text]
+    _judge_names(found)
+    return found
 
 
 def _first_pass(block: Block, judge_words: bool) -> str:
