@@ -107,6 +107,16 @@ def test_near_duplicates(documents, monkeypatch, block):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 900, 901, 902, 904]
 
 
+def test_near_duplicates_of_rows_that_share_an_id(documents):
+    rows = [(1, "one two three"), (2, "ONE two three"), (2, "another text"), (3, "last"), (3, "last")]
+    kept = near_dedup.drop_near_duplicates(documents(rows))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [
+        (1, "one two three"),
+        (2, "another text"),
+        (3, "last"),
+    ]
+
+
 def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
     random.Random(1).shuffle(links)
@@ -143,6 +153,22 @@ def test_source_mix(documents):
     )
 
 
+def test_mix_of_rows_that_share_an_id_or_have_none(documents):
+    pick = random.Random(6)
+    # Ids are missing in one source, and equal in half of another.
+    rows = [(None, sentence(pick, 20 + i % 30), "a") for i in range(400)]
+    rows += [(7 if i % 2 else i, sentence(pick, 20 + i % 30), "b") for i in range(1000, 1400)]
+    taken = mixing.mix_sources(documents(rows)).select("source_size", "target").distinct().collect()
+    mixes = [mixing.take_mix(documents(rows).repartition(n)).collect() for n in (1, 4)]
+    assert Counter((r.doc_id, r.text, r.copy_) for r in mixes[0]) == Counter(
+        (r.doc_id, r.text, r.copy_) for r in mixes[1]
+    )
+    words = Counter()
+    for r in mixes[0]:
+        words[r.source] += len(r.text.split())
+    assert sorted(words.values()) == pytest.approx(sorted(r.target for r in taken), rel=0.02)
+
+
 def test_balanced_sampling_keeps_totals():
     random_numbers = np.random.default_rng(2)
     sizes, chances = random_numbers.integers(1, 1000, 400), np.full(400, 0.3)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.texts import map_texts, spaced_words, spare_name
+from tillroll.llm.texts import map_texts, number_rows, spaced_words, spare_name
 from tillroll.session import save_scratch
 
 # Weights of the sources in the order of their names, repeated as often as needed.
@@ -102,7 +102,8 @@ def _large_first(table: pa.Table) -> tuple[pa.Table, np.random.Generator]:
     The same rows always give the same order and draws, so a task that runs again, or another
     layout of the input, gives the same mix.
     """
-    table = table.sort_by([("size", "descending"), ("order", "ascending"), ("id", "ascending")])
+    by = ["order", "id", "text_hash"]
+    table = table.sort_by([("size", "descending"), *((name, "ascending") for name in by)])
     seed = int(table.column("order")[0].as_py()) & (2**63 - 1)
     return table, np.random.default_rng(seed)
 
@@ -162,26 +163,39 @@ def mix_sources(
     have size 0; rows without source are a source of their own, named last; repeated rows are
     taken independently. The same rows give the same mix in every run.
     """
+    named = documents.select(
+        F.col(id_column).alias("id"),
+        F.col(source_column).alias("source"),
+        F.col(text_column).alias("text"),
+        F.lit(0).cast("long").alias("row"),
+    )
+    taken = _deal_copies(named, weights, mix_size, max_repeats)
+    return taken.select(F.col("id").alias(id_column), "size", "source_size", "target", "copies")
+
+
+def _deal_copies(named: DataFrame, weights: tuple[float, ...], mix_size: float, max_repeats: float) -> DataFrame:
+    """``mix_sources`` for columns ``id``, ``source``, ``text`` and ``row``, which is passed on.
+
+    Chance goes by ids, sizes and texts, never by ``row``, so that the layout of a table doesn't matter.
+    """
     size = T.StructType([T.StructField("size", T.LongType())])
 
     def start():
         return lambda texts: ((len(spaced_words(text)),) for text in texts)
 
-    named = documents.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.col(text_column).alias("text")
-    )
-    sizes = save_scratch(map_texts(named, ["id", "source"], "text", size, start))
+    named = named.withColumn("text_hash", F.xxhash64("text"))
+    sizes = save_scratch(map_texts(named, ["id", "source", "row", "text_hash"], "text", size, start))
     targets = save_scratch(source_targets(sizes, weights, mix_size, max_repeats))
     targets = targets.withColumnRenamed("source", "name")
     wanted = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    block = F.pmod(F.xxhash64("id", "size"), F.ceil(F.col("n_documents") / BLOCK_DOCUMENTS))
+    block = F.pmod(F.xxhash64("id", "size", "text_hash"), F.ceil(F.col("n_documents") / BLOCK_DOCUMENTS))
     dealt = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("whole", F.floor(wanted + _CLOSE))
         .withColumn("chance", F.greatest(wanted - F.col("whole"), F.lit(0.0)))
         .withColumn("order", F.xxhash64("id", "size", "source"))
         .withColumn("block", block)
-        .select("id", "source", "size", "source_size", "target", "whole", "chance", "order", "block")
+        .select(*sizes.columns, "source_size", "target", "whole", "chance", "order", "block")
     )
     moved = save_scratch(dealt.groupBy("source", "block").applyInArrow(_balance_block, dealt.schema))
     undecided = F.col("chance").between(_CLOSE, 1 - _CLOSE)
@@ -189,13 +203,7 @@ def mix_sources(
     return (
         moved.filter(~undecided)
         .union(landed)
-        .select(
-            F.col("id").alias(id_column),
-            "size",
-            "source_size",
-            "target",
-            (F.col("whole") + F.col("chance")).cast("long").alias("copies"),
-        )
+        .withColumn("copies", (F.col("whole") + F.col("chance")).cast("long"))
     )
 
 
@@ -207,11 +215,18 @@ def take_mix(
 ) -> DataFrame:
     """The mix itself: each document as many times as ``mix_sources`` takes it.
 
-    All columns stay; one more, ``copy``, numbers the copies from 1. Rows that share an id are
-    taken equally often, and rows without id are left out, since nothing tells them apart.
+    All columns stay; one more, ``copy``, numbers the copies from 1. Every row is taken by itself,
+    also where rows share an id or have none.
     """
-    taken = mix_sources(documents, id_column, text_column, source_column)
-    taken = taken.groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").alias("_copies"))
-    joined = documents.join(taken.filter("_copies > 0"), documents[id_column] == F.col("_id"))
+    numbered, row = number_rows(documents)
+    named = numbered.select(
+        F.col(id_column).alias("id"),
+        F.col(source_column).alias("source"),
+        F.col(text_column).alias("text"),
+        F.col(row).alias("row"),
+    )
+    taken = _deal_copies(named, WEIGHTS, MIX_SIZE, MAX_REPEATS).filter("copies > 0")
+    taken = taken.select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
+    joined = numbered.join(taken, numbered[row] == taken["_row"])
     copy = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return joined.select(*[documents[c] for c in documents.columns], copy.alias(spare_name(documents, "copy")))
+    return joined.select(*[numbered[c] for c in documents.columns], copy.alias(spare_name(documents, "copy")))

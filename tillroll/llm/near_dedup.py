@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.texts import map_texts, spaced_words
+from tillroll.llm.texts import map_texts, number_rows, spaced_words
 from tillroll.session import save_scratch
 
 SHINGLE_WORDS = 5
@@ -226,7 +226,15 @@ def find_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One document of each group of near-duplicates, all columns unchanged."""
-    found = find_near_duplicates(documents, id_column, text_column)
-    dropped = found.filter(~F.col("kept")).select(F.col(id_column).alias("_id"))
-    return documents.join(dropped, documents[id_column] == dropped["_id"], "left_anti")
+    """The document with the smallest id of each group of near-duplicates, all columns unchanged.
+
+    Every row is a document of its own, also where rows share an id. Rows without id are kept.
+    """
+    numbered, row = number_rows(documents)
+    found = find_near_duplicates(numbered.filter(F.col(id_column).isNotNull()), row, text_column)
+    linked = found.filter(~F.col("kept")).select(F.col(row).alias("_row"), F.col("component_id").alias("_group"))
+    linked = save_scratch(linked.union(linked.select("_group", "_group").distinct()))
+    ids = numbered.select(F.col(row).alias("_row"), F.col(id_column).alias("_id"))
+    first = linked.join(ids, "_row").groupBy("_group").agg(F.min(F.struct("_id", "_row")).alias("first"))
+    dropped = linked.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return numbered.join(dropped, numbered[row] == dropped["_row"], "left_anti").drop(row)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tillroll.session import save_scratch
+
 
 def _folded(byte: int) -> int:
     if ord("A") <= byte <= ord("Z"):
@@ -43,6 +45,15 @@ def spare_name(table: DataFrame, name: str) -> str:
     return name
 
 
+def number_rows(documents: DataFrame) -> tuple[DataFrame, str]:
+    """``documents`` with a number of its own for every row, and the name of that column.
+
+    The table is written with its numbers, so every later read finds the same ones.
+    """
+    name = spare_name(documents, "row")
+    return save_scratch(documents.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def map_texts(
     documents: DataFrame,
     keep: list[str],
