@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    collocations,
     decontamination,
     exact_dedup,
     license_scan,
@@ -20,6 +21,7 @@ from tillroll.llm import (
     mixing,
     near_dedup,
     quality,
+    quality_rules,
     token_counts,
     toxicity,
 )
@@ -147,3 +149,24 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
         "evidence",
     )
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phrases of every language whose words belong together most."""
+    found = collocations.find_collocations(table(spark, source_dir, "documents"))
+    return found.withColumnRenamed("total", "n").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def usual_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every document is like others of its language and source."""
+    return quality_rules.judge_texts(table(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reasons",
+    )
