@@ -12,7 +12,7 @@ far, until nothing left out could be among the best.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,7 @@ def _among(members: bytes, lang: str, *words: np.ndarray) -> np.ndarray:
 
 
 def member_set(phrases: DataFrame) -> bytes:
-    """The bits of ``lang`` and ``phrase`` rows, 8 MB whatever their number."""
+    """The bits of ``lang`` and ``phrase`` rows, compressed; 8 MB at most, whatever their number."""
 
     def run(batches):
         for batch in batches:
@@ -91,7 +91,7 @@ def member_set(phrases: DataFrame) -> bytes:
     for row in bits.collect():
         start = (row.bucket - 1) * len(row.bits)
         whole[start : start + len(row.bits)] = row.bits
-    return bytes(whole)
+    return compress(whole, 1)
 
 
 def _repeated(columns: list[np.ndarray], numbers: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +108,7 @@ def _repeated(columns: list[np.ndarray], numbers: int) -> tuple[np.ndarray, np.n
 
 
 def _count_batch(
-    lang: str, words: list[bytes], text: np.ndarray, size: int, sets: tuple[bytes, bytes, bytes] | None
+    lang: str, words: list[bytes], text: np.ndarray, size: int, sets: tuple[bytes, ...]
 ) -> pa.RecordBatch:
     """Phrases of ``size`` words in ``text``, numbers of ``words`` with 0 between pieces."""
     if size == 1:
@@ -153,7 +153,7 @@ def count_phrases(texts: DataFrame, size: int, sets: tuple[bytes, bytes, bytes]
     """
     shared = texts.sparkSession.sparkContext.broadcast(sets)
 
-    def count(lang: str, rows: pa.Array) -> Iterator[pa.RecordBatch]:
+    def count(lang: str, rows: pa.Array, members: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers({_END: 0})
         pieces, held = [], 0
         for row, text in enumerate(rows):
@@ -164,14 +164,15 @@ def count_phrases(texts: DataFrame, size: int, sets: tuple[bytes, bytes, bytes]
             if held >= _BATCH_WORDS or row == len(rows) - 1:
                 text = np.concatenate(pieces)
                 if len(text) >= size:
-                    yield _count_batch(lang, list(numbers), text, size, shared.value)
+                    yield _count_batch(lang, list(numbers), text, size, members)
                 numbers, pieces, held = _Numbers({_END: 0}), [], 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = tuple(map(decompress, shared.value or ()))
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             for lang in batch.column(0).unique():
-                yield from count(lang.as_py(), texts.filter(pc.equal(batch.column(0), lang)))
+                yield from count(lang.as_py(), texts.filter(pc.equal(batch.column(0), lang)), members)
 
     found = texts.mapInArrow(run, _COUNTED)
     return found.groupBy("lang", "phrase", "inner").agg(F.sum("n").alias("n"))
@@ -204,7 +205,7 @@ def _explore(texts: DataFrame, words: DataFrame, totals: DataFrame, min_count: i
     """
     known = words.join(totals, "lang")
     frequent, near = member_set(known), member_set(known.where("n <= reach"))
-    levels, shorter = [], b""
+    levels, shorter = [], compress(b"")
     for size in range(2, max_words + 1):
         counted = count_phrases(texts, size, (frequent, near, shorter)).where(F.col("n") >= min_count)
         levels.append(save_scratch(counted.withColumn("size", F.lit(size))))
