@@ -5,16 +5,17 @@ changes these counts by a squared distance of one or two, and products of whole
 give the distances of all words in two blocks at once. Few pairs are that close; only
 these are compared letter by letter.
 
-Letters are dealt into three groups. An edit touches at most two letters, so near words have
-equal counts in at least one group. Words are blocked by their length and the counts of a group,
-which leaves out no pair and keeps blocks small however many words there are.
+Letters are dealt into four groups. An edit touches at most two letters, so near words agree on
+at least two groups. Words are blocked by their length and their letters of two groups, which
+leaves out no pair and keeps blocks small however many words there are.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,50 +35,64 @@ MIN_COUNT = 2
 # A word is a variant of a near one that is at least this many times as frequent.
 FORM_FACTOR = 10
 
-_LETTER_GROUPS = 3
-# Words on one side of a block; products of two sides take some 30 MB.
-_SIDE_WORDS = 2048
+_LETTER_GROUPS = 4
+# Pairs of letter groups on which near words may agree.
+AGREEMENTS = list(combinations(range(_LETTER_GROUPS), 2))
+# Words in a part of a block; products of two parts take some 30 MB.
+_PART_WORDS = 2048
 # Rows that one task compares at a time, in many small blocks.
 _TASK_ROWS = 20_000
 
 _PLACE = np.full(0x100, -1)
 _PLACE[LETTERS] = np.arange(len(LETTERS))
-_GROUP_OF = np.array(LETTERS) % _LETTER_GROUPS
+_GROUP_MASKS = [np.array(LETTERS) % _LETTER_GROUPS == group for group in range(_LETTER_GROUPS)]
 
 
-def letter_counts(words: list[str]) -> np.ndarray:
+def letter_counts(letters: np.ndarray, owners: np.ndarray, words: int) -> np.ndarray:
     """One row per word with the number of times it holds each letter."""
-    letters = np.frombuffer("".join(words).encode("latin-1"), np.uint8)
-    owners = np.repeat(np.arange(len(words)), [len(word) for word in words])
-    cells = np.bincount(owners * len(LETTERS) + _PLACE[letters], minlength=len(words) * len(LETTERS))
-    return cells.reshape(len(words), len(LETTERS)).astype(np.float64)
+    cells = np.bincount(owners * len(LETTERS) + _PLACE[letters], minlength=words * len(LETTERS))
+    return cells.reshape(words, len(LETTERS)).astype(np.float64)
 
 
-def one_edit_apart(one: str, other: str) -> bool:
-    """Whether one letter inserted, deleted or replaced turns one word into the other."""
-    if len(one) > len(other):
-        one, other = other, one
-    if len(other) - len(one) > 1 or one == other:
-        return False
-    at = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), len(one))
-    return one[at + (len(one) == len(other)) :] == other[at + 1 :]
+def _shared_letters(text: np.ndarray, one: np.ndarray, other: np.ndarray, step: int) -> np.ndarray:
+    """Letters that pairs of different words have in common from one end on.
+
+    ``one`` and ``other`` are the places of their first letters in ``text``, or of their last ones with a
+    ``step`` of -1. A 0 stands between words.
+    """
+    shared = np.zeros(len(one), np.int64)
+    alike = np.arange(len(one))
+    while len(alike):
+        at = step * shared[alike]
+        alike = alike[text[one[alike] + at] == text[other[alike] + at]]
+        shared[alike] += 1
+    return shared
 
 
-def near_pairs(words: list[str], left: list[int], right: list[int], group: int) -> Iterator[tuple[int, int]]:
-    """Near words between the two sides of a block whose words agree on a group of letters.
+def near_pairs(words: list[str], blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Places of words that one edit turns into each other, and the first agreement of each pair.
 
-    Pairs that also agree on an earlier group are left to the block of that group.
+    Each of ``blocks`` has two sides, which hold places in ``words``; words of one side are compared with those
+    of the other.
     """
-    counts = letter_counts(words)
+    text = np.frombuffer(f"\0{chr(0).join(words)}\0".encode("latin-1"), np.uint8)
+    ends = np.flatnonzero(text == 0)
+    starts, lengths = ends[:-1] + 1, np.diff(ends) - 1
+    counts = letter_counts(text[text > 0], np.repeat(np.arange(len(words)), lengths), len(words))
     sizes = (counts**2).sum(axis=1)
-    distances = sizes[left][:, None] + sizes[right][None, :] - 2 * counts[left] @ counts[right].T
-    rows, columns = np.nonzero((distances > 0) & (distances <= 2))
-    one, other = np.array(left)[rows], np.array(right)[columns]
-    for earlier in range(group):
-        letters = _GROUP_OF == earlier
-        apart = (counts[one][:, letters] != counts[other][:, letters]).any(axis=1)
-        one, other = one[apart], other[apart]
-    return ((a, b) for a, b in zip(one.tolist(), other.tolist()) if one_edit_apart(words[a], words[b]))
+    pairs = [np.zeros((2, 0), np.int64)]
+    for left, right in blocks:
+        distances = sizes[left][:, None] + sizes[right][None, :] - 2 * counts[left] @ counts[right].T
+        rows, columns = np.nonzero((distances > 0) & (distances <= 2))
+        one, other = left[rows], right[columns]
+        ahead = _shared_letters(text, starts[one], starts[other], 1)
+        behind = _shared_letters(text, ends[one + 1] - 1, ends[other + 1] - 1, -1)
+        near = ahead + behind >= np.maximum(lengths[one], lengths[other]) - 1
+        pairs.append(np.stack([one[near], other[near]]))
+    one, other = np.concatenate(pairs, axis=1)
+    agreed = np.stack([(counts[one][:, g] == counts[other][:, g]).all(axis=1) for g in _GROUP_MASKS])
+    first = np.argmax([agreed[list(kept)].all(axis=0) for kept in AGREEMENTS], axis=0)
+    return one, other, first
 
 
 def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -106,63 +121,52 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all pairs of ``words`` one edit apart, both ways round."""
-    letters = "array_sort(split(word, ''))"
-    agreed = [
-        F.expr(f"array_join(filter({letters}, c -> ascii(c) % {_LETTER_GROUPS} = {group}), '')")
-        for group in range(_LETTER_GROUPS)
+    kept_letters = [
+        F.expr(f"array_join(filter(letters, c -> ascii(c) % {_LETTER_GROUPS} IN {kept}), '')") for kept in AGREEMENTS
     ]
-    length = F.char_length("word")
-    # On the left of a block stand words of its length, on the right these and those one longer.
-    places = F.array(
-        F.struct(length.alias("block"), F.lit(True).alias("is_left")),
-        F.struct(length.alias("block"), F.lit(False).alias("is_left")),
-        F.struct((length - 1).alias("block"), F.lit(False).alias("is_left")),
+    # A block holds words of one length and those one letter longer.
+    lengths = F.array(
+        F.struct(F.char_length("word").alias("length"), F.lit(False).alias("longer")),
+        F.struct((F.char_length("word") - 1).alias("length"), F.lit(True).alias("longer")),
     )
-    blocked = words.select(
-        "word", "n", places.alias("places"), F.posexplode(F.array(*agreed)).alias("letter_group", "letters")
-    ).select("word", "n", "letter_group", "letters", F.inline("places"))
-    key = ["letter_group", "letters", "block"]
-    # Large blocks are cut into parts, and each part of the left side meets each of the right.
-    part_counts = blocked.groupBy(*key).agg(
-        F.ceil(F.count_if("is_left") / _SIDE_WORDS).alias("lefts"),
-        F.ceil(F.count_if(~F.col("is_left")) / _SIDE_WORDS).alias("rights"),
+    blocked = (
+        words.withColumn("letters", F.array_sort(F.split("word", "")))
+        .select("word", "n", lengths.alias("lengths"), F.posexplode(F.array(*kept_letters)).alias("agreement", "letters"))
+        .select("word", "n", "agreement", "letters", F.inline("lengths"))
+        .select("word", "n", "agreement", "longer", F.xxhash64("agreement", "letters", "length").alias("block"))
+    )
+    # Large blocks are cut into parts, and each part meets itself and every other one.
+    parts = blocked.groupBy("block").agg(
+        F.ceil(F.count(F.lit(1)) / _PART_WORDS).alias("parts"), F.count_if(~F.col("longer")).alias("own_length")
     )
-    own = F.pmod(F.xxhash64("word"), F.when(F.col("is_left"), F.col("lefts")).otherwise(F.col("rights")))
-    other_parts = F.when(F.col("is_left"), F.col("rights")).otherwise(F.col("lefts"))
     dealt = (
-        blocked.join(part_counts.where("lefts > 0 AND rights > 0"), key)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), other_parts - 1)))
-        .withColumn("left_part", F.when(F.col("is_left"), F.col("own")).otherwise(F.col("other")))
-        .withColumn("right_part", F.when(F.col("is_left"), F.col("other")).otherwise(F.col("own")))
+        blocked.join(parts.where("own_length > 0"), "block")
+        .withColumn("part", F.pmod(F.xxhash64("word"), F.col("parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     )
-    key += ["left_part", "right_part"]
-    tasks = 1 + words.count() * 3 * _LETTER_GROUPS // _TASK_ROWS
+    tasks = 1 + words.count() * 2 * len(AGREEMENTS) // _TASK_ROWS
 
     def compare(rows: pa.Table) -> pa.Table:
-        words, n, is_left = (rows.column(c).to_pylist() for c in ("word", "n", "is_left"))
-        blocks: dict[tuple, tuple[list[int], list[int]]] = {}
-        for row, block in enumerate(zip(*[rows.column(c).to_pylist() for c in key])):
-            blocks.setdefault(block, ([], []))[0 if is_left[row] else 1].append(row)
-        links = []
-        for (group, *_), (left, right) in blocks.items():
-            if not left or not right:
-                continue
-            members = left + right
-            texts = [words[row] for row in members]
-            sides = list(range(len(left))), list(range(len(left), len(members)))
-            for a, b in near_pairs(texts, *sides, group):
-                # Words of one length stand on both sides; each pair is taken once.
-                if len(texts[a]) < len(texts[b]) or texts[a] < texts[b]:
-                    links.append((texts[a], texts[b], n[members[b]]))
-                    links.append((texts[b], texts[a], n[members[a]]))
-        kinds = (pa.string(), pa.string(), pa.int64())
-        columns = [pa.array([link[i] for link in links], kind) for i, kind in enumerate(kinds)]
-        return pa.Table.from_arrays(columns, ["word", "near", "near_n"])
-
-    task = F.pmod(F.xxhash64(*key), F.lit(tasks))
+        words = rows.column("word").to_pylist()
+        n, agreement, longer, part, block, low, high = (
+            rows.column(c).to_numpy() for c in ("n", "agreement", "longer", "part", "block", "low", "high")
+        )
+        order = np.lexsort((high, low, block))
+        changes = np.any([np.diff(column[order]) != 0 for column in (block, low, high)], axis=0)
+        members = [m for m in np.split(order, np.flatnonzero(changes) + 1) if len(m) > 1]
+        sides = ((m[part[m] == low[m[0]]], m[part[m] == high[m[0]]]) for m in members)
+        one, other, first = near_pairs(words, sides)
+        # Each pair counts once: in the block of its first agreement and of its shorter word, and
+        # in one order where a part meets itself.
+        once = (first == agreement[one]) & ~(longer[one] & longer[other]) & ((part[one] != part[other]) | (one < other))
+        one, other = np.concatenate([one[once], other[once]]), np.concatenate([other[once], one[once]])
+        spelt = rows.column("word").combine_chunks()
+        return pa.table({"word": spelt.take(pa.array(one)), "near": spelt.take(pa.array(other)), "near_n": n[other]})
+
+    task = F.pmod(F.xxhash64("block", "low", "high"), F.lit(tasks))
     return (
-        dealt.select("word", "n", "is_left", *key, task.alias("task"))
+        dealt.select("word", "n", "agreement", "longer", "part", "block", "low", "high", task.alias("task"))
         .groupBy("task")
         .applyInArrow(compare, "word string, near string, near_n long")
     )
