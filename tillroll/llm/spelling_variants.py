@@ -108,15 +108,15 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
             for text in texts:
                 found.update(_WORD.findall(text.lower()))
             # All counts of the batch stand in the row of its first text.
-            yield ([(word.decode(), n) for word, n in found.items()],)
+            spelt = ((word.decode(), n) for word, n in found.items() if len(word) >= MIN_LENGTH)
+            yield ([(word, n) for word, n in spelt if len(word) >= MIN_LENGTH],)
             for _ in texts[1:]:
                 yield (None,)
 
         return compute
 
     found = map_texts(documents, [], text_column, T.StructType([T.StructField("found", counts)]), start)
-    words = found.select(F.inline("found")).where(F.char_length("word") >= MIN_LENGTH)
-    return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+    return found.select(F.inline("found")).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
 def near_words(words: DataFrame) -> DataFrame:
