@@ -7,6 +7,8 @@ return the string itself for composing larger expressions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,3 +83,8 @@ def parse_measure(c: str) -> Column:
 def measure_parses(c: str) -> Column:
     """True when the digits and dots of present text read as a number and no minus sign."""
     return F.expr(f"({parse_measure_sql(c)} IS NOT NULL AND NOT contains({c}, '-'))")
+
+
+def without_zone(moment: dt.datetime) -> Column:
+    """A clock time as ``timestamp_ntz``, the same in every session time zone."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import seconds_between_sql
+from tillroll.functions.text import without_zone
 from tillroll.operators.couriers import SECONDS_PER_DAY, week_start
 from tillroll.operators.pricing import COURIER_RATE_PER_KM
 
@@ -18,6 +19,13 @@ MAX_MINUTES = 1e10
 MAX_KM_BAND = 200
 # Deliveries that a distance needs for an estimate of its own.
 MIN_BAND_DELIVERIES = 20
+# A courier who picks up nothing for longer than this has ended the shift.
+SHIFT_GAP = dt.timedelta(hours=3)
+# Claims above this many times the customer's usual distance are looked into, if that is known
+# from enough deliveries. The house account orders for many addresses.
+CLAIM_FACTOR = 2
+MIN_CLAIMS = 5
+HOUSE_ACCOUNT = 7000000000
 
 
 def pay_statements(
@@ -97,6 +105,72 @@ def peak_deliveries_under_way(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _joined_shifts(spells: DataFrame, keys: list[str], gap: dt.timedelta) -> DataFrame:
+    """Spells of work of the same ``keys`` put together where no gap is too long."""
+    in_order = Window.partitionBy(*keys).orderBy("first_pickup", "last_pickup")
+    pause = F.col("first_pickup") - F.lag("last_pickup").over(in_order)
+    starts = F.coalesce(pause > F.lit(gap), F.lit(True)).cast("int")
+    return (
+        spells.withColumn("starts", starts)
+        .withColumn("shift", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "shift")
+        .agg(
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            *[F.sum(c).alias(c) for c in ("deliveries", "distance_km", "delivery_min")],
+        )
+        .drop("shift")
+    )
+
+
+def courier_shifts(deliveries: DataFrame, gap: dt.timedelta = SHIFT_GAP) -> DataFrame:
+    """Each courier's deliveries grouped into shifts, which end when no pickup follows within ``gap``.
+
+    Pickups are first added up per moment and joined within each day, so that a courier's whole history
+    meets as a few rows per day.
+    """
+    done = deliveries.where("delivered AND runner_id IS NOT NULL AND pickup_ts IS NOT NULL")
+    moments = done.groupBy("runner_id", F.col("pickup_ts").alias("first_pickup")).agg(
+        F.max("pickup_ts").alias("last_pickup"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("distance_km"),
+        F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("delivery_min"),
+    )
+    daily = _joined_shifts(moments.withColumn("day", F.to_date("first_pickup")), ["runner_id", "day"], gap)
+    return _joined_shifts(daily.drop("day"), ["runner_id"], gap)
+
+
+def distance_claims(lines: DataFrame, deliveries: DataFrame, rate: Decimal = COURIER_RATE_PER_KM) -> DataFrame:
+    """Deliveries claimed at more than ``CLAIM_FACTOR`` times the median distance to the same customer.
+
+    An order's customer is the smallest one its lines name. Distances are compared by their
+    decimal digits, so one that is exactly at the limit is not above it.
+    """
+    customers = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+    claims = (
+        deliveries.where("delivered AND distance_km IS NOT NULL")
+        .select("order_id", "runner_id", "distance_km")
+        .join(customers.where(F.col("customer_id") != HOUSE_ACCOUNT), "order_id")
+    )
+    # The two middle distances, which are the same one where their number is odd.
+    middle = "percentile_disc(0.5) WITHIN GROUP (ORDER BY distance_km{})"
+    usual = (
+        claims.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("claims"), F.expr(middle.format("")).alias("low"), F.expr(middle.format(" DESC")).alias("high"))
+        .where(F.col("claims") >= MIN_CLAIMS)
+    )
+    digits = "CAST({} AS DECIMAL(38, 10))".format
+    return (
+        claims.join(usual, "customer_id")
+        .where(f"2 * {digits('distance_km')} > {CLAIM_FACTOR} * ({digits('low')} + {digits('high')})")
+        .withColumn("usual_km", F.expr(f"({digits('low')} + {digits('high')}) / 2").cast("double"))
+        .select(
+            "order_id", "runner_id", "customer_id", "distance_km", "usual_km",
+            ((F.col("distance_km") - F.col("usual_km")) * F.lit(float(rate))).alias("excess_pay"),
+        )
+    )
+
+
 def _km_band(km: str = "distance_km") -> Column:
     return F.least(F.floor(km), F.lit(MAX_KM_BAND)).cast("int")
 
@@ -108,7 +182,7 @@ def learn_delivery_times(deliveries: DataFrame, cutoff: dt.datetime) -> DataFram
     model stays small whatever couriers type.
     """
     known = deliveries.where(
-        F.col("delivered") & (F.col("pickup_ts") < F.lit(cutoff).cast("timestamp_ntz")) & F.col("duration_min").isNotNull()
+        F.col("delivered") & (F.col("pickup_ts") < without_zone(cutoff)) & F.col("duration_min").isNotNull()
     )
     median = F.percentile_approx("duration_min", 0.5, 10_000).alias("median_min")
     counted = F.count(F.lit(1)).alias("deliveries")
@@ -124,7 +198,7 @@ def estimate_delivery_times(deliveries: DataFrame, model: DataFrame, cutoff: dt.
     """
     overall = model.where("km_band IS NULL").first()
     usual = (overall and overall.median_min) or 0.0
-    later = deliveries.where(F.col("delivered") & (F.col("pickup_ts") >= F.lit(cutoff).cast("timestamp_ntz")))
+    later = deliveries.where(F.col("delivered") & (F.col("pickup_ts") >= without_zone(cutoff)))
     return (
         later.withColumn("km_band", _km_band())
         .join(model.select("km_band", "median_min"), "km_band", "left")

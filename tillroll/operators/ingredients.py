@@ -272,14 +272,14 @@ def ingredient_usage(
     return _name_counts(per_topping, toppings, "n")
 
 
+def topping_uses(lines: DataFrame, recipes: DataFrame, *keys: Column) -> DataFrame:
+    """``n``, the uses of each topping id on ``lines``, per ``keys`` if there are any."""
+    uses = with_recipe(lines, recipes).select(F.explode(_final_ids()).alias("topping_id"), *keys)
+    return uses.groupBy(*uses.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
 def ingredient_usage_per_line(
     lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Uses of each topping in delivered pizzas, exclusions acting per line."""
-    done = with_recipe(delivered_lines(lines, deliveries), recipes)
-    uses = (
-        done.select(F.explode(_final_ids()).alias("topping_id"))
-        .groupBy("topping_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return _name_counts(uses, toppings, "n")
+    return _name_counts(topping_uses(delivered_lines(lines, deliveries), recipes), toppings, "n")

@@ -87,9 +87,10 @@ def revenue_with_extra_fees(
 def courier_pay_cents(rate: Decimal = COURIER_RATE_PER_KM) -> Column:
     """Pay for one dispatch in cents: distance x rate, half away from zero; 0 without distance.
 
-    Decimals hold any distance a courier can mistype, such as a phone number.
+    Decimals hold any distance a courier can mistype, such as a phone number, up to 10^18 km; no
+    total that the reports can state would hold more.
     """
-    km = F.expr("try_cast(distance_km AS DECIMAL(18,4))")
+    km = F.expr("try_cast(distance_km AS DECIMAL(28,10))")
     return F.coalesce(F.round(km * F.lit(rate) * F.lit(100), 0), F.lit(0)).cast("decimal(28,0)")
 
 

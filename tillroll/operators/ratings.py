@@ -134,3 +134,9 @@ def ratings_for_delivered_orders(lines: DataFrame, deliveries: DataFrame) -> Dat
         (F.pmod(F.xxhash64("order_id"), F.lit(RATING_MAX)) + 1).cast("int").alias("rating"),
         F.to_date("first_time").alias("rating_date"),
     )
+
+
+def orders_without_courier(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Successful orders none of whose delivered dispatches names a courier."""
+    couriers = deliveries.where("delivered").groupBy("order_id").agg(F.max("runner_id").alias("runner_id"))
+    return couriers.where("runner_id IS NULL").select("order_id").join(lines, "order_id", "left_semi")

@@ -11,6 +11,7 @@ from tillroll.operators import (
     cleaning,
     courier_planning,
     couriers,
+    demand,
     ingredients,
     orders,
     pricing,
@@ -19,10 +20,13 @@ from tillroll.operators import (
     row_ids,
 )
 from tillroll.plans._inputs import DEFAULT_NAMESPACE, deliveries, lines, raw
+from tillroll.session import save_scratch
 from tillroll.sources.sinks import publish_table
 
 # Delivery times are learned from pickups before this moment and estimated from then on.
 LEARN_UNTIL = dt.datetime(2021, 7, 1)
+# Topping demand is forecast from this Friday on, from the orders before.
+FORECAST_FROM = dt.date(2021, 7, 2)
 
 
 def items_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,3 +392,34 @@ def delivery_time_estimates(
     error = F.percentile_approx(F.abs(F.col("estimated_min") - F.col("duration_min")), 0.5, 10_000)
     publish_table(spark, estimates.agg(error.alias("median_error_min")), namespace, "delivery_time_error")
     return estimates
+
+
+def courier_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When and how long couriers work, from their pickups."""
+    return courier_planning.courier_shifts(deliveries(spark, source_dir))
+
+
+def distance_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries claimed at far more than the usual distance to the same customer."""
+    return courier_planning.distance_claims(raw(spark, source_dir, "customer_orders"), deliveries(spark, source_dir))
+
+
+def ingredient_demand_forecast(
+    spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE, cutoff: dt.date = FORECAST_FROM
+) -> DataFrame:
+    """Portions of each topping expected per week from ``cutoff`` on, beside those used.
+
+    Publishes the model as ``topping_demand_model`` and the mean weekly error per topping as
+    ``topping_demand_error``.
+    """
+    toppings = raw(spark, source_dir, "pizza_toppings")
+    weekly = save_scratch(
+        demand.weekly_topping_use(
+            lines(spark, source_dir), deliveries(spark, source_dir), raw(spark, source_dir, "pizza_recipes"), toppings
+        )
+    )
+    model = publish_table(spark, demand.learn_demand(weekly, toppings, cutoff), namespace, "topping_demand_model")
+    forecast = demand.forecast_demand(model, weekly, cutoff)
+    error = F.avg(F.abs(F.col("estimated") - F.col("used"))).alias("mean_weekly_error")
+    publish_table(spark, forecast.groupBy("topping_name").agg(error), namespace, "topping_demand_error")
+    return forecast

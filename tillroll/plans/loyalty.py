@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import guests
 from tillroll.operators import loyalty as ops
 from tillroll.plans._inputs import DEFAULT_NAMESPACE, raw
 from tillroll.sources.sinks import publish_table
@@ -132,3 +133,23 @@ def loyalty_programme_effect(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products for each member that customers with similar purchases buy."""
     return ops.product_suggestions(*_smm(spark, source_dir))
+
+
+def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who have stayed away much longer than they usually do."""
+    return guests.lapsed_customers(raw(spark, source_dir, "diner_sales"))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by month, product and membership with every subtotal."""
+    sales, members, menu = _smm(spark, source_dir)
+    return guests.sales_cube(ops.membership_ledger(sales, members, menu))
+
+
+def customers_of_any_period(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Different customers of every period of whole months.
+
+    Publishes the daily summaries as ``daily_customers``, which answer any other period too.
+    """
+    summaries = guests.daily_summaries(raw(spark, source_dir, "diner_sales"))
+    return guests.customers_of_month_ranges(publish_table(spark, summaries, namespace, "daily_customers"))

@@ -12,17 +12,30 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, maintenance, ratings, row_ids
+from tillroll.functions.text import without_zone
+from tillroll.operators import cleaning, maintenance, ratings, retention, row_ids
 from tillroll.plans._inputs import DEFAULT_NAMESPACE, raw
-from tillroll.session import save_scratch, table_path
+from tillroll.session import drop_scratch, save_scratch, table_path
 from tillroll.sources.readers import read_source
 from tillroll.sources.schemas import SOURCE_SCHEMAS
-from tillroll.sources.sinks import append_rows, publish_table, register_table, write_version
+from tillroll.sources.sinks import (
+    append_rows,
+    publish_table,
+    register_table,
+    remove_replaced_versions,
+    write_version,
+)
 
 # Independent tables a job writes at the same time.
 PARALLEL_WRITES = 4
 # Lines placed before this time form the existing table in the append job.
 LATE_BATCH_START = dt.datetime(2021, 7, 1)
+# Orders placed before this time are deleted.
+KEEP_FROM = dt.datetime(2021, 1, 1)
+# Where the order tables that are subject to deletion live, with their sources. The lines decide which
+# orders go, so they are the last to lose them: a deletion that failed half-way can be repeated.
+ORDERS_NAMESPACE = "tillroll_orders"
+ORDER_TABLES = {"dispatches": "runner_orders", "ratings": "runner_ratings", "lines": "customer_orders"}
 
 
 def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -41,7 +54,8 @@ def load_typed_tables(spark: SparkSession, source_dir: str, namespace: str = DEF
     kept. Returns one row per table with the number of rows written.
     """
     def load(table: str) -> tuple[str, int]:
-        written = publish_table(spark, read_source(spark, source_dir, table), namespace, table)
+        source = read_source(spark, source_dir, table, verify_each_file=True)
+        written = publish_table(spark, source, namespace, table)
         return table.lower(), written.count()
 
     # The tables are independent; their write jobs run side by side on the cluster.
@@ -139,7 +153,7 @@ def append_late_lines(spark: SparkSession, source_dir: str, namespace: str = DEF
     """
     source = raw(spark, source_dir, "customer_orders")
     columns = source.columns
-    early = F.col("order_time") < F.lit(LATE_BATCH_START)
+    early = F.col("order_time") < without_zone(LATE_BATCH_START)
     path = write_version(source.where(early), table_path(spark, namespace, "order_lines"))
     batch = source.where(~F.coalesce(early, F.lit(False))).select(*reversed(columns))
     appended = append_rows(batch, path, columns)
@@ -175,11 +189,14 @@ def assign_line_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def ratings_for_delivered_orders(
     spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
-    """Publish one stand-in rating per successful order as the ratings table."""
-    df = ratings.ratings_for_delivered_orders(
-        raw(spark, source_dir, "customer_orders"),
-        cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders")),
-    )
+    """Publish one stand-in rating per successful order as the ratings table.
+
+    Successful orders without a known courier can't be rated and are published as ``unrated_orders``.
+    """
+    lines = raw(spark, source_dir, "customer_orders")
+    deliveries = cleaning.clean_deliveries(raw(spark, source_dir, "runner_orders"))
+    publish_table(spark, ratings.orders_without_courier(lines, deliveries), namespace, "unrated_orders")
+    df = ratings.ratings_for_delivered_orders(lines, deliveries)
     return publish_table(spark, df, namespace, "seeded_ratings")
 
 
@@ -204,3 +221,59 @@ def complete_order_lines(
         spark, spark.createDataFrame(filled, "column_name string, filled bigint"), namespace, "completed_values"
     )
     return completed
+
+
+def purge_orders(spark: SparkSession, cutoff: dt.datetime, namespace: str = ORDERS_NAMESPACE) -> DataFrame:
+    """Delete orders last changed before ``cutoff`` from the published order tables.
+
+    Each table is replaced by a version without these orders, and the replaced versions are removed; a table
+    that loses nothing keeps its version. Versions that an earlier application left behind are not
+    removed: if they still hold deleted orders, the job fails and names them. Returns the rows
+    before, deleted and left per table.
+    """
+    tables = {name: spark.table(f"`{namespace}`.`{name}`") for name in ORDER_TABLES}
+    expired = save_scratch(retention.expired_orders(tables["lines"], cutoff))
+    counts, holding = [], []
+    for name, table in tables.items():
+        before = table.count()
+        deleted = table.join(expired, "order_id", "left_semi").count()
+        if deleted:
+            kept = publish_table(spark, retention.delete_keys(table, expired, "order_id"), namespace, name)
+            if kept.count() != before - deleted:
+                raise RuntimeError(f"{name} has {kept.count()} rows after deleting {deleted} of {before}")
+        for folder in remove_replaced_versions(spark, namespace, name):
+            version = spark.read.schema(table.schema).parquet(folder)
+            if not version.join(expired, "order_id", "left_semi").isEmpty():
+                holding.append(folder)
+        counts.append((name, before, deleted, before - deleted))
+    drop_scratch(expired)
+    if holding:
+        raise RuntimeError(f"these table versions of earlier runs hold deleted orders and must be removed: {holding}")
+    return spark.createDataFrame(counts, "table_name string, rows_before long, rows_deleted long, rows_left long")
+
+
+def delete_orders(
+    spark: SparkSession, source_dir: str, namespace: str = ORDERS_NAMESPACE, cutoff: dt.datetime = KEEP_FROM
+) -> DataFrame:
+    """Publish order lines, dispatches and ratings as they are, then delete expired orders from all."""
+    for name, source in ORDER_TABLES.items():
+        publish_table(spark, raw(spark, source_dir, source), namespace, name)
+    return purge_orders(spark, cutoff, namespace)
+
+
+def correct_deliveries(
+    spark: SparkSession, corrections: DataFrame, namespace: str = DEFAULT_NAMESPACE, name: str = "corrected_deliveries"
+) -> DataFrame:
+    """Merge late dispatches into the published table ``name``, replacing what it holds for their orders.
+
+    If the merge fails, the table's name still means the old version. ``<name>_log`` tells how many orders
+    were replaced and how many were new.
+    """
+    table = spark.table(f"`{namespace}`.`{name}`")
+    keys = corrections.select("order_id").distinct()
+    known = table.select(F.col("order_id").alias("known")).distinct()
+    log = keys.join(known, F.col("order_id").eqNullSafe(F.col("known")), "left").agg(
+        F.count("known").alias("orders_replaced"), F.count_if(F.col("known").isNull()).alias("orders_added")
+    )
+    publish_table(spark, log, namespace, f"{name}_log")
+    return publish_table(spark, retention.replace_keys(table, corrections, "order_id"), namespace, name)

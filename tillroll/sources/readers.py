@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import posixpath
 
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,6 +20,10 @@ from pyspark.sql import types as T
 from tillroll.sources.schemas import SOURCE_SCHEMAS
 
 
+# Footers that are read at the same time.
+PARALLEL_FOOTERS = 16
+
+
 class SchemaMismatchError(ValueError):
     """A source file's columns or types differ from its declared schema."""
 
@@ -39,14 +45,30 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
         )
 
 
+def check_each_file(spark: SparkSession, path: str, declared: T.StructType, table: str) -> None:
+    """Raise ``SchemaMismatchError`` if any file of a table lacks a declared column.
+
+    The merged schema of all files can't show this. Only footers are read.
+    """
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(max_workers=PARALLEL_FOOTERS) as pool:
+            for found in pool.map(lambda file: spark.read.parquet(file).schema, files):
+                check_schema(found, declared, table)
+
+
 def read_source(
     spark: SparkSession,
     source_dir: str,
     table: str,
     schema: T.StructType | None = None,
     verify: bool = True,
+    verify_each_file: bool = False,
 ) -> DataFrame:
-    """Read raw table ``table`` from ``source_dir`` with its declared schema."""
+    """Read raw table ``table`` from ``source_dir`` with its declared schema.
+
+    With ``verify_each_file`` a part file that lacks a column fails too, instead of giving NULLs.
+    """
     declared = schema if schema is not None else SOURCE_SCHEMAS[table]
     path = source_path(source_dir, table)
     if verify:
@@ -58,4 +80,6 @@ def read_source(
                 raise
             raise SchemaMismatchError(f"{table}: its files have different schemas") from error
         check_schema(found, declared, table)
+        if verify_each_file:
+            check_each_file(spark, path, declared, table)
     return spark.read.schema(declared).parquet(path)

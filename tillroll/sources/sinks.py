@@ -2,18 +2,23 @@
 
 Tables are immutable files: an update is a transform of the old table written as a new
 version beside it, which the catalog then points to; an append adds files by column name.
-Versions that nobody reads any more are left to the storage's retention rules. A
-namespace is a folder ``<root>/<namespace>.db`` created on first write.
+``remove_replaced_versions`` removes the versions that this application wrote and replaced, and
+``replaced_versions`` lists all that can go. A namespace is a folder ``<root>/<namespace>.db``
+created on first write.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import table_path, table_root
+from tillroll.session import remove_folder, table_path, table_root
+
+# Folders of table versions that this process has written.
+_WRITTEN: set[str] = set()
 
 
 def write_version(df: DataFrame, path: str) -> str:
@@ -23,6 +28,7 @@ def write_version(df: DataFrame, path: str) -> str:
     made from the table itself.
     """
     folder = posixpath.join(path, f"version-{uuid.uuid4()}")
+    _WRITTEN.add(folder)
     df.write.parquet(folder)
     return folder
 
@@ -67,3 +73,48 @@ def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str)
     folder = write_version(df, table_path(spark, namespace, name))
     register_table(spark, namespace, name, folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def _same_folder(location: str) -> str:
+    """A folder's path without scheme and host, as catalog and listings may write them differently."""
+    return urlsplit(location).path.rstrip("/")
+
+
+def current_version(spark: SparkSession, namespace: str, name: str) -> str | None:
+    """Folder of the version that ``namespace.name`` means in the catalog, if there is one."""
+    if not spark.catalog.tableExists(f"`{namespace}`.`{name}`"):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`{name}`")
+    return described.where("col_name = 'Location'").first().data_type
+
+
+def replaced_versions(spark: SparkSession, namespace: str, name: str) -> list[str]:
+    """Folders of all versions of a table, half-written ones included, but for the current one.
+
+    Without a current version in the catalog none is listed, since any may still be in use.
+    """
+    current = current_version(spark, namespace, name)
+    if current is None:
+        return []
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(table_path(spark, namespace, name), "version-*"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [version.getPath().toString() for version in found]
+    return [folder for folder in folders if _same_folder(folder) != _same_folder(current)]
+
+
+def remove_replaced_versions(spark: SparkSession, namespace: str, name: str) -> list[str]:
+    """Remove the replaced versions of a table that this application wrote; returns the others.
+
+    The current version is never removed. What earlier applications left behind is only
+    reported, for whoever runs the storage to remove.
+    """
+    own = {_same_folder(folder): folder for folder in _WRITTEN}
+    left = []
+    for folder in replaced_versions(spark, namespace, name):
+        if _same_folder(folder) in own:
+            written = own[_same_folder(folder)]
+            remove_folder(spark, written)
+            _WRITTEN.discard(written)
+        else:
+            left.append(folder)
+    return left
