@@ -245,3 +245,10 @@ def test_toxicity_where_insults_are_frequent_or_rare(spark, documents):
     assert all(scores[i]["score"] >= 0.3 for i, _ in copies)
     right = sum((scores[i]["score"] >= 0.3) == bool(y) for i, y in labels if i >= 1400)
     assert right >= 95
+
+
+def test_words_with_equal_checksums_are_told_apart(documents):
+    # Made-up words; "plumless" and "buckeroo" have the same 32-bit checksum.
+    texts = [(1, "plumless one two three"), (2, "buckeroo one two three")]
+    found = by_id(near_dedup.find_near_duplicates(documents(texts), shingle_words=4))
+    assert {row["component_id"] for row in found.values()} == {1, 2}

@@ -11,13 +11,13 @@ passed on, never all pairs.
 from __future__ import annotations
 
 from hashlib import blake2b
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.texts import map_texts, number_rows, spaced_words
@@ -45,7 +45,7 @@ def shingles(text_words: list[bytes], size: int = SHINGLE_WORDS) -> np.ndarray:
     size = min(size, len(text_words))
     if not size:
         return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(crc32, text_words), np.uint64, len(text_words))
+    codes = np.fromiter(map(xxh3_64_intdigest, text_words), np.uint64, len(text_words))
     count = len(codes) - size + 1
     runs = np.full(count, size, np.uint64)
     for i in range(size):
