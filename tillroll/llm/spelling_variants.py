@@ -14,16 +14,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillroll.llm.texts import map_texts
 from tillroll.session import drop_scratch, save_scratch
 
 # Letters of a word: ASCII ones and those from U+00C0 to U+00FF, which UTF-8 writes as C3 and
@@ -100,23 +99,18 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
     Only A-Z are lower-cased. Occurrences are added up per batch of texts before the shuffle.
     """
-    counts = T.ArrayType(T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]))
 
-    def start():
-        def compute(texts):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             found: Counter[bytes] = Counter()
-            for text in texts:
-                found.update(_WORD.findall(text.lower()))
-            # All counts of the batch stand in the row of its first text.
-            spelt = ((word.decode(), n) for word, n in found.items() if len(word) >= MIN_LENGTH)
-            yield ([(word, n) for word, n in spelt if len(word) >= MIN_LENGTH],)
-            for _ in texts[1:]:
-                yield (None,)
-
-        return compute
-
-    found = map_texts(documents, [], text_column, T.StructType([T.StructField("found", counts)]), start)
-    return found.select(F.inline("found")).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+            for text in batch.column(0).cast(pa.binary()):
+                found.update(_WORD.findall((text.as_py() or b"").lower()))
+            words = pa.array(found.keys(), pa.binary()).cast(pa.string())
+            counted = pa.RecordBatch.from_arrays([words, pa.array(found.values(), pa.int64())], ["word", "n"])
+            yield counted.filter(pc.greater_equal(pc.utf8_length(words), MIN_LENGTH))
+
+    found = documents.select(text_column).mapInArrow(run, "word string, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
 def near_words(words: DataFrame) -> DataFrame:
