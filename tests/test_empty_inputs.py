@@ -1,5 +1,6 @@
 """Every job runs on empty source tables and returns an empty or zero result."""
 
+import inspect
 import os
 
 import pytest
@@ -8,17 +9,18 @@ from tillroll.plans import delivery, loyalty, quality, streams, tables
 from tillroll.sources.schemas import SOURCE_SCHEMAS
 
 JOB_MODULES = (tables, quality, loyalty, delivery, streams)
-SKIP = {"raw", "lines", "deliveries"}
 
 
 def all_jobs():
+    """Public functions of a session and a source folder, by name."""
     jobs = {}
     for module in JOB_MODULES:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
-                jobs[name] = fn
-    return {n: f for n, f in sorted(jobs.items()) if n not in SKIP and n != "publish_ratings"}
+                if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
+                    jobs[name] = fn
+    return jobs
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,7 @@ SINGLE_ROW = {
     "fully_customised_items", "delivered_revenue", "revenue_with_extra_fees", "net_profit",
     "delivery_time_spread", "delivery_duration_range", "prep_time_size_fit",
     "prep_time_relationship_verdict", "null_counts", "missing_counts", "profile_raw_sources",
-    "rating_violations", "reference_integrity",
+    "rating_violations", "reference_integrity", "delete_orders",
 }
 
 
