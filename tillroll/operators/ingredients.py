@@ -2,7 +2,8 @@
 
 Where toppings are only counted, ids are exploded, counted and then joined with their
 names. Labels need the names of one line together: its ids are exploded, joined and put
-together again (``with_names``), whatever the number of toppings.
+together again (``with_names``), whatever the number of toppings. Lines without ids, which are
+most of them, are left out of that.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import parse_id_list
 from tillroll.operators.cleaning import delivered_lines
+from tillroll.operators.orders import has_change
 
 LIST_SEPARATOR = ", "
 EXCLUDE_PREFIX, EXTRA_PREFIX, PART_SEPARATOR = "Exclude ", "Extra ", " - "
@@ -22,14 +24,17 @@ EXCLUSION_KIND, EXTRA_KIND = "exclusion", "extra"
 def with_names(rows: DataFrame, toppings: DataFrame, *id_lists: str) -> DataFrame:
     """``rows`` with ``_names``, a map from the topping ids in their ``id_lists`` to names.
 
-    Ids without a topping are not in the map. Rows are spread over their ids, joined with the
-    toppings and put together again; identical rows go through that as one.
+    Ids without a topping are not in the map. Rows with ids are spread over them, joined with
+    the toppings and put together again; identical rows go through that as one. Rows without
+    ids get an empty map where they are.
     """
-    once = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    used = once.withColumn("_id", F.explode_outer(F.array_distinct(F.concat(*id_lists))))
+    ids = F.concat(*id_lists)
+    has_ids = F.coalesce(F.size(ids) > 0, F.lit(False))
+    once = rows.where(has_ids).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    used = once.withColumn("_id", F.explode(F.array_distinct(ids)))
     names = toppings.select(F.col("topping_id").alias("_id"), "topping_name", F.lit(True).alias("_known"))
     entry = F.when(F.col("_known"), F.struct("_id", "_name"))
-    return (
+    named = (
         used.join(names.withColumnRenamed("topping_name", "_name"), "_id", "left")
         .withColumn("_entry", entry)
         .groupBy(*rows.columns, "_copies")
@@ -37,6 +42,8 @@ def with_names(rows: DataFrame, toppings: DataFrame, *id_lists: str) -> DataFram
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
         .drop("_copy", "_copies")
     )
+    nothing = F.create_map().cast(named.schema["_names"].dataType)
+    return named.unionByName(rows.where(~has_ids).withColumn("_names", nothing))
 
 
 def with_recipe(lines: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -214,11 +221,20 @@ def ingredient_labels_full(
 ) -> DataFrame:
     """Per named line, 'Name: ' + its full ingredient list, 'Nx' on repeats.
 
-    Entries are sorted by lower-cased name, then name, then id.
+    Entries are sorted by lower-cased name, then name, then id. Lines without changes take the
+    label of their product, which is made once.
     """
-    products = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id")
-    final = with_recipe(products, recipes).select("order_id", "pizza_name", _final_ids().alias("_ids"))
-    rows = with_names(final, toppings, "_ids")
+    products = with_recipe(names.select("pizza_id", "pizza_name"), recipes)
+    changed = lines.where(has_change()).join(products, "pizza_id")
+    changed = _full_labels(changed.select("order_id", "pizza_name", _final_ids().alias("_ids")), toppings)
+    standard = _full_labels(products.select("pizza_id", "pizza_name", F.col("_recipe").alias("_ids")), toppings)
+    unchanged = lines.where(~has_change()).join(standard, "pizza_id")
+    return changed.select("order_id", "ingredients").unionByName(unchanged.select("order_id", "ingredients"))
+
+
+def _full_labels(products: DataFrame, toppings: DataFrame) -> DataFrame:
+    """``products`` with ``ingredients``, the label made of their name and the topping ids in ``_ids``."""
+    rows = with_names(products, toppings, "_ids")
 
     def sortable(x: Column) -> Column:
         name = F.element_at("_names", x)
@@ -230,10 +246,8 @@ def ingredient_labels_full(
 
     known = F.filter(F.array_distinct("_ids"), lambda x: F.element_at("_names", x).isNotNull())
     entries = F.transform(F.array_sort(F.transform(known, sortable)), entry)
-    return rows.select(
-        "order_id",
-        F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(entries, LIST_SEPARATOR)).alias("ingredients"),
-    )
+    label = F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(entries, LIST_SEPARATOR))
+    return rows.withColumn("ingredients", label)
 
 
 def _name_counts(uses: DataFrame, toppings: DataFrame, count_col: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import units_to_decimal
 from tillroll.operators.cleaning import delivered_lines
-from tillroll.operators.ingredients import with_names
 from tillroll.operators.orders import has_change
 
 SURCHARGE_TOPPING = "Mozzarella"
@@ -50,10 +49,13 @@ def surcharge_pricing(
     topping: str = SURCHARGE_TOPPING,
     fee: int = SURCHARGE_FEE,
 ) -> DataFrame:
-    """Per named line, delivered or not: base price plus a fee when the topping is an extra."""
-    rows = with_names(priced_named_lines(lines, names, prices), toppings, "extra_ids")
-    charged = F.exists("extra_ids", lambda x: F.element_at("_names", x) == topping)
-    has = F.coalesce(charged, F.lit(False)).cast("int")
+    """Per named line, delivered or not: base price plus a fee when the topping is an extra.
+
+    Extras are compared with the few ids that have the topping's name, line by line.
+    """
+    rows = priced_named_lines(lines, names, prices)
+    charged_ids = toppings.where(F.col("topping_name") == topping).agg(F.collect_set("topping_id")).scalar()
+    has = F.coalesce(F.arrays_overlap("extra_ids", charged_ids), F.lit(False)).cast("int")
     return rows.select(
         "order_id",
         "pizza_name",
