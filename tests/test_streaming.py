@@ -1,6 +1,7 @@
 """Streaming jobs: stopped and restarted runs end with the batch answer, no row lost or repeated."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,9 @@ from tillroll.operators import cleaning, loyalty, orders
 from tillroll.operators.couriers import runner_success_rate
 from tillroll.plans import streams
 from tillroll.sources.readers import read_source
+from tillroll.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
 from tillroll.sources.sinks import latest_version
-from tillroll.streaming import incremental
+from tillroll.streaming import incremental, waits
 
 
 def split_source(source_dir, table, out_dir, parts):
@@ -119,3 +121,52 @@ def test_jobs_read_tables_of_many_files(spark, sf0001, scratch_dir):
     total = streams.streaming_hourly_volume(spark, scratch_dir)
     lines = read_source(spark, sf0001, "customer_orders").where("order_time IS NOT NULL")
     assert total.agg({"total_pizzas": "sum"}).first()[0] == lines.count()
+
+
+def test_live_pickup_waits(spark, places):
+    src, out, ckpt = places
+    lines, dispatches = os.path.join(src, "lines"), os.path.join(src, "dispatches")
+
+    def ordered(*rows):
+        rows = [(order, 1, 1, None, None, time and datetime.fromisoformat(time)) for order, time in rows]
+        spark.createDataFrame(rows, CUSTOMER_ORDERS).write.mode("append").parquet(lines)
+
+    def dispatched(*rows):
+        rows = [(order, 1, time, "5km", "9", cancelled) for order, time, cancelled in rows]
+        spark.createDataFrame(rows, RUNNER_ORDERS).write.mode("append").parquet(dispatches)
+
+    def run():
+        return sorted(tuple(r) for r in waits.live_pickup_waits(spark, lines, dispatches, out, ckpt).collect())
+
+    ordered((1, "2021-03-01 23:50:00"), (1, "2021-03-01 23:40:00"), (2, "2021-03-01 10:00:00"), (3, None))
+    dispatched((2, "2021-03-01 13:00:00", None), (2, "2021-03-01 13:00:01", "null"), (3, "null", None))
+    first = (datetime(2021, 3, 1, 13), 1, 180.0)
+    assert run() == [first]
+    # The pickup of order 1 follows after midnight and comes twice; order 4 was cancelled.
+    ordered((4, "2021-03-02 00:00:00"), (5, "2021-03-02 00:10:00"))
+    dispatched((1, "2021-03-02 00:10:00", ""), (1, "2021-03-02 00:10:00", ""), (4, "2021-03-02 00:20:00", "late"))
+    dispatched((5, "2021-03-02 00:10:00", None))
+    second = (datetime(2021, 3, 2), 2, 15.0)
+    assert run() == [first, second]
+    assert run() == [first, second]
+    # Part of the order of number 5 becomes known later.
+    ordered((5, "2021-03-02 00:00:00"))
+    dispatched((6, "2021-03-02 09:00:00", None))
+    assert run() == [first, (datetime(2021, 3, 2), 2, 20.0)]
+
+
+def test_live_pickup_waits_forget_old_rows(spark, places):
+    src, out, ckpt = places
+    lines, dispatches = os.path.join(src, "lines"), os.path.join(src, "dispatches")
+    kept = []
+    for day in range(1, 7):
+        rows = [(100 * day + i, 1, 1, None, None, datetime(2021, 3, day, 12)) for i in range(50)]
+        spark.createDataFrame(rows, CUSTOMER_ORDERS).write.mode("append").parquet(lines)
+        rows = [(100 * day + i, 1, f"2021-03-0{day} 12:30:00", None, None, None) for i in range(50)]
+        spark.createDataFrame(rows, RUNNER_ORDERS).write.mode("append").parquet(dispatches)
+        query = waits.live_pickup_waits(spark, lines, dispatches, out, ckpt, wait=False)
+        query.awaitTermination()
+        kept.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    # State holds the rows of two days, however long the stream runs.
+    assert kept[1] == 2 * kept[0] and kept[1:] == [kept[1]] * 5
+    assert spark.read.parquet(latest_version(spark, os.path.join(out, "waits"))).count() == 6
