@@ -64,7 +64,9 @@ def test_exact_copies(documents, monkeypatch):
 
 
 def test_copies_of_known_texts(documents):
-    known = exact_dedup.DigestIndex(exact_dedup.text_digests(documents([(1, "old"), (2, "OLD")]), "doc_id", "text"))
+    known = exact_dedup.DigestIndex(
+        exact_dedup.distinct_digests(exact_dedup.text_digests(documents([(1, "old"), (2, "OLD")]), "doc_id", "text"))
+    )
     batch = documents([(10, "Old"), (11, "new"), (12, "NEW"), (13, "single")])
     found = by_id(exact_dedup.find_copies_of_known(batch, known))
     summary = {i: (r["keep_id"], r["copies"], r["kept"]) for i, r in found.items()}

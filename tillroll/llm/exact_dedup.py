@@ -5,6 +5,9 @@ block is one row with a minimal perfect hash: as many slots as digests, each slo
 full digest, the document that stays and the number of copies. Rows of documents meet the
 block of their digest in a stream: a lookup is one slot, and it counts only if all bytes of the
 digest agree. Documents that the index doesn't know are grouped among themselves.
+
+Within one table the half with the larger ids is indexed first, since of equal texts the one
+with the largest id stays: what the other half has in common with it can't stay.
 """
 
 from __future__ import annotations
@@ -105,14 +108,18 @@ def _build_block(key: tuple, table: pa.Table) -> pa.Table:
     )
 
 
+def distinct_digests(digests: DataFrame) -> DataFrame:
+    """Each ``digest`` with ``keeper``, its largest id, and ``copies``, its number of rows."""
+    return digests.groupBy("digest").agg(
+        F.max(F.coalesce("id", F.lit(_NO_ID))).alias("keeper"), F.count("*").alias("copies")
+    )
+
+
 class DigestIndex:
     """Blocks of an index, and the blocks whose documents are spread over several parts."""
 
-    def __init__(self, digests: DataFrame) -> None:
-        """Indexes ``id`` and ``digest`` rows: each distinct digest with its largest id."""
-        known = digests.groupBy("digest").agg(
-            F.max(F.coalesce("id", F.lit(_NO_ID))).alias("keeper"), F.count("*").alias("copies")
-        )
+    def __init__(self, known: DataFrame) -> None:
+        """Indexes ``digest``, ``keeper`` and ``copies``, one row for each distinct digest."""
         self.n_blocks = 1 + known.count() // BLOCK_DIGESTS
         known = known.withColumn("block", self.block(F.col("digest")))
         # At most one block for every PART_ROWS documents, so this table is always small.
@@ -179,7 +186,18 @@ def find_copies(
     one stays. A row without id stays only if no copy has an id.
     """
     digests = save_scratch(text_digests(documents, id_column, text_column))
-    return DigestIndex(digests).look_up(digests).withColumnRenamed("id", id_column)
+    middle = digests.agg(F.percentile_approx("id", 0.5)).first()[0]
+    later = F.coalesce(F.col("id") >= F.lit(middle), F.lit(False))
+    known = save_scratch(distinct_digests(digests.filter(later)))
+    found = save_scratch(DigestIndex(known).look_up(digests.filter(~later)))
+    # Repeats only add to the copies of a known text; who stays is settled.
+    repeats = found.filter("copies is not null").groupBy("digest").agg(F.count("*").alias("more"))
+    known = known.join(repeats, "digest", "left").select(
+        "digest", "keeper", (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies")
+    )
+    fresh = distinct_digests(found.filter("copies is null"))
+    whole = DigestIndex(save_scratch(known.union(fresh)))
+    return whole.look_up(digests).withColumnRenamed("id", id_column)
 
 
 def find_copies_of_known(
@@ -198,7 +216,7 @@ def find_copies_of_known(
     repeats = found.filter("keep_id is not null or copies is not null")
     fresh = found.filter("copies is null").select("id", "digest")
     repeats = repeats.withColumn("kept", F.lit(False))
-    grouped = DigestIndex(fresh).look_up(fresh)
+    grouped = DigestIndex(distinct_digests(fresh)).look_up(fresh)
     return repeats.unionByName(grouped).withColumnRenamed("id", id_column)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from tillroll.llm.components import connected_components
+from tillroll.llm.components import connected_components, join_frequent
 from tillroll.llm.texts import map_texts, number_rows, spaced_words
 from tillroll.session import save_scratch
 
@@ -193,22 +193,23 @@ def find_near_duplicates(
     features = save_scratch(_features(documents, id_column, text_column, shingle_words))
     usable = features.filter("n_shingles > 0 and id is not null")
     # Equal word sequences: one of them stands for all from here on.
-    copies = usable.groupBy("same").agg(F.min("id").alias("first"))
-    equal = usable.join(copies, "same").filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    firsts = usable.join(copies, "same").filter("id = first")
+    copies = usable.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("_n"))
+    equal = join_frequent(usable.select("id", "same"), copies, "same").filter("id <> first")
+    equal = equal.select(F.col("id").alias("a"), F.col("first").alias("b"))
+    firsts = usable.join(copies.select("same", F.col("first").alias("id")), ["same", "id"])
     keys = firsts.select("id", F.explode("bands").alias("band"))
-    meeting = keys.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    candidates = keys.join(meeting.filter("least < most"), "band").filter("id <> least")
+    meeting = keys.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("_n"))
+    candidates = join_frequent(keys, meeting.filter("least < most"), "band").filter("id <> least")
     clusters = connected_components(candidates.select(F.col("id").alias("a"), F.col("least").alias("b")))
     clusters = save_scratch(clusters.withColumnsRenamed({"node": "id", "component": "cluster"}))
     sizes = usable.groupBy("id").agg(F.max("n_shingles").alias("n"))
     blocks = (
         clusters.join(sizes, "id")
         .groupBy("cluster")
-        .agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("n_blocks"))
+        .agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("n_blocks"), F.count("*").alias("_n"))
     )
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = clusters.join(blocks, "cluster").join(texts, "id")
+    texts = join_frequent(clusters, blocks, "cluster").join(texts, "id")
     links = _links_within(texts, shingle_words, min_percent)
     groups = connected_components(links.union(equal))
     return (

@@ -110,9 +110,11 @@ def train_quality_model(
     known = labels.filter(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_label")
     )
-    picked = known.orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_examples)
+    picked = known.orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_examples).distinct()
     texts = documents.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-    texts = texts.join(F.broadcast(picked), "_id")
+    # Of documents that share an id one is the example, so labels bound the examples.
+    one = F.min_by("_text", F.xxhash64("_text")).alias("_text")
+    texts = texts.join(F.broadcast(picked), "_id").groupBy("_id", "_label").agg(one)
 
     def start():
         return lambda batch: (tuple(x.tolist() for x in example(text)) for text in batch)
