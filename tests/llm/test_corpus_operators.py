@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from llm.helpers import by_id
 
-from tillroll.llm import exact_dedup, line_dedup, mixing, near_dedup, quality, toxicity
+from tillroll.llm import components, exact_dedup, line_dedup, mixing, near_dedup, quality, toxicity
 from tillroll.llm.components import connected_components
 
 
@@ -119,6 +119,21 @@ def test_near_duplicates_of_rows_that_share_an_id(documents):
     ]
 
 
+def test_rows_of_a_frequent_key_are_joined_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(components, "PART_ROWS", 3)
+    links = spark.createDataFrame([(i, 0) for i in range(1, 30)] + [(51, 50), (52, 51)], "a long, b long")
+    found = connected_components(links).collect()
+    assert {r.node: r.component for r in found} == {i: 0 for i in range(30)} | {50: 50, 51: 50, 52: 50}
+    assert len(found) == 33
+
+
+def test_documents_that_share_a_labelled_id_are_one_example(spark, documents):
+    texts = documents([(1, f"text {i}") for i in range(5000)] + [(2, "bad")])
+    labels = spark.createDataFrame([(1, 0), (1, 0), (2, 1)], "doc_id long, toxic int")
+    index = toxicity.index_examples(texts, labels)
+    assert sorted(zip(index.ids.tolist(), index.labels.tolist())) == [(1, 0.0), (2, 1.0)]
+
+
 def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
     random.Random(1).shuffle(links)
