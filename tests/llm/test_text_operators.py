@@ -150,6 +150,14 @@ ARTICLE = "The river rose in the night and the people of the town had to leave i
             f"<h1>Flood</h1><article><p>{ARTICLE}</p><p>Yes.</p><p><a>Water</a> <a>Rain</a></p></article>",
             f"Flood\n\n{ARTICLE.strip()}\n\nYes.",
         ),
+        (  # a long list of links in the article is no text, nor is its heading
+            f"<article><p>{ARTICLE}</p><h2>See also</h2><ul><li><a>{ARTICLE}</a></ul><p>It was so.</p></article>",
+            f"{ARTICLE.strip()}\n\nIt was so.",
+        ),
+        (  # a short citation stays between paragraphs, and so does a block without function words
+            f"<article><p>{ARTICLE}</p><p><a>River report</a></p><p>{'Rain 12 mm, ' * 9}</p><p>{ARTICLE}</p></article>",
+            f"{ARTICLE.strip()}\n\nRiver report\n\n{('Rain 12 mm, ' * 9).strip()}\n\n{ARTICLE.strip()}",
+        ),
         (
             f"<div class='layout has-sidebar'><article><p>{ARTICLE}</p></article>"
             f"<div class=sidebar><p>{ARTICLE}</p></div></div>",

@@ -4,8 +4,9 @@ A page is cut into blocks at the tags that start a new paragraph. The first pass
 block by itself, by its length, the share of its characters inside links and the share of
 frequent function words. Short blocks often can't be told apart that way: the second pass
 gives them the class of the nearest blocks that are decided. Navigation bars and the like are
-never main text. Articles and the main part of a page are evidence: what they hold needs less
-to count as good, unless the page has its text elsewhere and its articles are only teasers.
+never main text. Articles are evidence: their blocks may hold more links and fewer function
+words, and undecided ones count as text unless their neighbours speak against it. On a page that
+has its text elsewhere, articles that are only teasers are left out.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -192,10 +194,14 @@ def blocks(html: str) -> list[Block]:
 
 
 def _first_pass(block: Block, judge_words: bool) -> str:
-    """Class of a block by itself: good, bad, or undecided as near-good or short."""
+    """Class of a block by itself: good, bad, or undecided as near-good, short or linked."""
     length = len(block.text)
-    if block.aside or block.link_chars > MAX_LINKS * length:
+    if block.aside:
         return "bad"
+    if block.link_chars > (MAX_ARTICLE_LINKS if block.article else MAX_LINKS) * length:
+        if block.article and block.heading:
+            return "short"
+        return "linked" if block.article and length <= LONG else "bad"
     if length < SHORT:
         return "short"
     if not judge_words:
@@ -204,21 +210,56 @@ def _first_pass(block: Block, judge_words: bool) -> str:
     share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in ws) / len(ws)
     if share >= MANY_STOP_WORDS:
         return "good" if length > LONG else "near-good"
-    return "near-good" if share >= FEW_STOP_WORDS else "bad"
+    return "near-good" if share >= FEW_STOP_WORDS or block.article else "bad"
 
 
-def _with_evidence(found: list[Block], classes: list[str]) -> list[str]:
-    """Classes of the first pass, changed by what articles and the main part tell."""
-    elsewhere = any(c == "good" and not b.article for b, c in zip(found, classes))
+def _without_teasers(found: list[Block], classes: list[str]) -> list[str]:
+    """Classes with the blocks of teasers as bad.
+
+    A teaser is a short article that links to its story, on a page that has its text elsewhere.
+    """
+    if not any(c == "good" and not b.article for b, c in zip(found, classes)):
+        return classes
     with_text = {b.article for b, c in zip(found, classes) if c == "good"}
-    with_links = {b.article for b in found if b.link_chars and not b.aside}
-    # A teaser is short and links to its story, on a page that has its text elsewhere.
-    teasers = with_links - with_text if elsewhere else set()
+    teasers = {b.article for b in found if b.article and b.link_chars and not b.aside} - with_text
+    return ["bad" if b.article in teasers else c for b, c in zip(found, classes)]
+
+
+def _last_decided(classes: list[str]) -> list[str]:
+    """Class of the last decided block before each block, or nothing."""
+    near, last = [], ""
+    for kind in classes:
+        near.append(last)
+        last = kind if kind in ("good", "bad") else last
+    return near
+
+
+def _judge_articles(found: list[Block], classes: list[str]) -> list[str]:
+    """Second pass inside articles: what is undecided becomes good or bad.
+
+    An article is expected to be text: an undecided block goes only where the decided ones on
+    both sides are bad, and a heading where the one below it is. Short blocks of links come last
+    and stay only between good ones.
+    """
     classes = list(classes)
-    for i, block in enumerate(found):
-        if block.article and not block.aside:
-            linked = block.link_chars > MAX_ARTICLE_LINKS * len(block.text) and not block.heading
-            classes[i] = "bad" if block.article in teasers else "short" if linked else "good"
+    for article, blocks_ in groupby(range(len(found)), key=lambda i: found[i].article):
+        places = [i for i in blocks_ if article and not found[i].aside]
+        for linked in (False, True):
+            before = _last_decided([classes[i] for i in places])
+            after = _last_decided([classes[i] for i in reversed(places)])[::-1]
+            for i, above, below in zip(places, before, after):
+                if classes[i] in ("good", "bad") or (classes[i] == "linked") != linked:
+                    continue
+                if linked:
+                    stays = above == below == "good"
+                else:
+                    stays = below != "bad" or not found[i].heading and above != "bad"
+                classes[i] = "good" if stays else "bad"
+    return classes
+
+
+def _in_main(found: list[Block], classes: list[str]) -> list[str]:
+    """Classes with what lies outside the main part of the page as bad, if that part has text."""
     good = [b for b, c in zip(found, classes) if c == "good"]
     in_main = any(b.in_main and not b.aside for b in found)
     if in_main and (any(b.in_main for b in good) or not good):
@@ -247,7 +288,8 @@ def classify(found: list[Block]) -> list[bool]:
     ws = " ".join(b.text for b in [b for b in read if b.in_main or b.article] or read).lower().split()
     # Where hardly any listed word occurs, the page is in a language without a list.
     judge_words = sum(w in STOP_WORDS for w in ws) >= 0.03 * len(ws)
-    classes = _with_evidence(found, [_first_pass(b, judge_words) for b in found])
+    classes = _without_teasers(found, [_first_pass(b, judge_words) for b in found])
+    classes = _in_main(found, _judge_articles(found, classes))
     # A page without any good block has only short ones to offer.
     if "good" not in classes:
         return [c == "near-good" for c in classes]
