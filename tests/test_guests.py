@@ -1,6 +1,7 @@
 """Guests, shifts, claims and demand on a few rows, made up for the tests and worked out by hand."""
 
 import datetime as dt
+from itertools import product
 
 from tillroll.operators import courier_planning, demand, guests
 
@@ -29,6 +30,40 @@ def test_lapsed_customers(spark):
     assert [r[0] for r in rows(guests.lapsed_customers(sales, factor=1))] == ["a", "c"]
 
 
+def test_customer_code_matches(spark):
+    sales = visits(
+        spark,
+        [("anna", n) for n in range(40)]
+        + [("Ana", 3), ("ana ", 50), ("annna", 1), ("anno", None), ("nana", 2), ("nan", 2), ("", 1), ("ahna", 5)]
+        + [("a", n) for n in range(20)]
+        + [("aa", 4)],
+    )
+    members = spark.createDataFrame([("AHNA", None)], "customer_id string, join_date date")
+    assert rows(guests.customer_code_matches(sales, members)) == [
+        ("", 1, "a", 20, 1),
+        ("aa", 1, "a", 20, 1),
+        ("ana", 2, "anna", 40, 1),
+        ("annna", 1, "anna", 40, 1),
+        ("anno", 1, "anna", 40, 0),
+    ]
+
+
+def test_code_matches_are_all_codes_within_one_edit(spark):
+    codes = ["".join(c) for n in range(5) for c in product("ab", repeat=n)] + ["é", "éa", "xé"]
+    sales = visits(spark, [(c, n) for i, c in enumerate(codes) for n in range(1 + i % 3)])
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        short, long = sorted((a, b), key=len)
+        return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    n = {c: 1 + i % 3 for i, c in enumerate(codes)}
+    expected = sorted((a, n[a], b, n[b], n[a]) for a in codes for b in codes if n[b] >= 2 * n[a] and near(a, b))
+    members = spark.createDataFrame([], "customer_id string, join_date date")
+    assert sorted(map(tuple, guests.customer_code_matches(sales, members, factor=2).collect())) == expected
+
+
 def test_customers_of_any_period(spark):
     sales = visits(spark, [("a", 0), ("a", 0), ("b", 20), ("a", 40), ("c", 100), ("d", None)])
     summaries = guests.daily_summaries(sales)

@@ -1,4 +1,4 @@
-"""Restaurant guests over time: any period's customers, lapsed regulars and sales totals."""
+"""Restaurant guests: any period's customers, lapsed regulars, mistyped codes and sales totals."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ LOG2_REGISTERS = 14
 # A customer has lapsed after this many times the usual gap, known from this many visits.
 LAPSE_FACTOR = 3
 MIN_VISITS = 4
+# A code may be a slip for one with this many times its sales.
+TYPO_FACTOR = 20
 
 
 def daily_summaries(sales: DataFrame) -> DataFrame:
@@ -118,3 +120,49 @@ def sales_cube(ledger: DataFrame) -> DataFrame:
             "amount",
         )
     )
+
+
+def _typing_keys(shorter: str, longer: str) -> str:
+    """Keys of a code that it shares with exactly the codes one typed character away.
+
+    Leaving out the character at one place gives the same rest for codes that differ there.
+    A code with one character less equals a rest as a whole: ``shorter`` marks what this side
+    offers as the shorter of two codes, ``longer`` what it offers as the longer one.
+    """
+    rests = (
+        "transform(filter(sequence(1, length(code)), i -> i BETWEEN 1 AND length(code)), "
+        "i -> struct(cast(i AS string) AS kind, concat(left(code, i - 1), substr(code, i + 1)) AS text))"
+    )
+    return (
+        f"concat({rests}, array(struct('{shorter}' AS kind, code AS text)), "
+        f"array_distinct(transform({rests}, r -> struct('{longer}' AS kind, r.text AS text))))"
+    )
+
+
+def customer_code_matches(sales: DataFrame, members: DataFrame, factor: int = TYPO_FACTOR) -> DataFrame:
+    """Customer codes that may be slips for a code with at least ``factor`` times their sales.
+
+    The two codes differ by one inserted, left out or replaced character. Codes of members are
+    real and never count as slips. ``shared_days`` is on how many days both codes bought: a slip
+    at the till often splits one visit. Codes meet on what is left without one character, so a
+    code is compared only with its near ones.
+    """
+    coded = sales.withColumn("code", customer_code())
+    days = coded.groupBy("code", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    codes = days.groupBy("code").agg(F.sum("n").alias("n"))
+    slips = codes.join(members.select(customer_code().alias("code")), "code", "left_anti")
+    slips = slips.select(
+        F.col("code").alias("customer_code"), F.col("n").alias("sales_rows"), F.explode(F.expr(_typing_keys("-", "+"))).alias("key")
+    )
+    likely = codes.select(
+        F.col("code").alias("likely_code"), F.col("n").alias("likely_sales_rows"), F.explode(F.expr(_typing_keys("+", "-"))).alias("key")
+    )
+    pairs = slips.join(likely, "key").where(F.col("likely_sales_rows") >= factor * F.col("sales_rows")).drop("key")
+    slip_days = days.select(F.col("code").alias("customer_code"), "order_date")
+    likely_days = days.select(F.col("code").alias("likely_code"), "order_date", F.lit(1).alias("shared"))
+    return (
+        pairs.join(slip_days, "customer_code")
+        .join(likely_days, ["likely_code", "order_date"], "left")
+        .groupBy("customer_code", "sales_rows", "likely_code", "likely_sales_rows")
+        .agg(F.count("shared").alias("shared_days"))
+    )

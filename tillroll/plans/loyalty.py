@@ -140,6 +140,11 @@ def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return guests.lapsed_customers(raw(spark, source_dir, "diner_sales"))
 
 
+def customer_code_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rare customer codes one typed character away from a much more frequent one."""
+    return guests.customer_code_matches(raw(spark, source_dir, "diner_sales"), raw(spark, source_dir, "diner_members"))
+
+
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by month, product and membership with every subtotal."""
     sales, members, menu = _smm(spark, source_dir)
