@@ -117,3 +117,16 @@ def test_one_account_meets_join_dates_in_many_tasks(spark):
         for key, value in old.items():
             spark.conf.set(key, value)
     assert sum(sizes) == 20_000 and max(sizes) < 10_000
+
+
+def test_only_large_accounts_have_copies_of_their_join_date(spark, monkeypatch):
+    monkeypatch.setattr(loyalty, "SALES_PER_PART", 10)
+    sales = spark.range(40).selectExpr(
+        "if(id < 35, 'guest', 'kim') AS customer_id", "DATE'2021-01-01' AS order_date", "int(id) AS product_id"
+    )
+    members = spark.createDataFrame(
+        [(c, dt.date(2021, 2, 1)) for c in ("guest", "kim", "lou")], "customer_id string, join_date date"
+    )
+    dates = loyalty.join_dates_by_part(members, loyalty.large_accounts(sales))
+    assert rows(dates.groupBy("customer_id").count()) == [("guest", 4), ("kim", 1), ("lou", 1)]
+    assert loyalty.with_join_date(sales, members).count() == 40
