@@ -130,3 +130,13 @@ def test_only_large_accounts_have_copies_of_their_join_date(spark, monkeypatch):
     dates = loyalty.join_dates_by_part(members, loyalty.large_accounts(sales))
     assert rows(dates.groupBy("customer_id").count()) == [("guest", 4), ("kim", 1), ("lou", 1)]
     assert loyalty.with_join_date(sales, members).count() == 40
+
+
+def test_suggestions_leave_baskets_where_they_were_counted(shop, spark, capsys):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        loyalty.product_suggestions(*shop).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin [product" in capsys.readouterr().out
