@@ -151,3 +151,12 @@ def test_report(spark, shop):
     report = reports.delivery_report_per_order(shop["lines"], shop["deliveries"], ratings)
     found = {r.order_id: (r.time_to_pickup_mins, r.avg_speed_kmph, r.total_pizzas) for r in report.collect()}
     assert {order: found[order] for order in (501, 502, 503)} == {501: (10, 24, 2), 502: (20, 28, 1), 503: (8, 48, 1)}
+
+
+def test_repeated_dispatches_count_lines_once(shop):
+    lines, recipes, toppings = shop["lines"], shop["recipes"], shop["toppings"]
+    repeated = cleaning.clean_dispatches(shop["raw_deliveries"].unionByName(shop["raw_deliveries"]))
+    expected = rows(orders.change_breakdown(lines, shop["deliveries"]))
+    assert rows(orders.change_breakdown(lines, repeated)) == expected != []
+    used = rows(ingredients.ingredient_usage(lines, shop["deliveries"], recipes, toppings))
+    assert rows(ingredients.ingredient_usage(lines, repeated, recipes, toppings)) == used != []

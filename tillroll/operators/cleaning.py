@@ -54,16 +54,15 @@ def _present_measure_sql(c: str) -> str:
     return f"CASE WHEN NOT {is_missing_sql(c)} THEN {parse_measure_sql(c)} END"
 
 
-def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
-    """Typed deliveries from dispatch text.
+def clean_dispatches(runner_orders: DataFrame) -> DataFrame:
+    """Typed dispatches from their text, one row per input row.
 
-    A dispatch sent twice arrives as identical rows; those collapse to one. Missing
-    text is NULL or trims to '', 'null' or 'nan' in any case. ``delivered`` is true
-    exactly when the cancellation is missing; the reason is kept raw otherwise.
-    Identical rows meet by order, so that joins on the order need no further shuffle.
+    Missing text is NULL or trims to '', 'null' or 'nan' in any case. ``delivered`` is true
+    exactly when the cancellation is missing; the reason is kept raw otherwise. Enough where
+    it only matters whether an order was delivered, as repeated dispatches don't change that.
     """
     delivered = is_missing_sql("cancellation")
-    return runner_orders.repartition("order_id").dropDuplicates().selectExpr(
+    return runner_orders.selectExpr(
         "order_id",
         "runner_id",
         f"{parse_pickup_sql()} AS pickup_ts",
@@ -74,6 +73,15 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """Typed dispatches, each once.
+
+    A dispatch sent twice arrives as identical rows; those collapse to one. Identical rows
+    meet by order, so that joins on the order need no further shuffle.
+    """
+    return clean_dispatches(runner_orders.repartition("order_id").dropDuplicates())
+
+
 def clean_deliveries_as_written(runner_orders: DataFrame) -> DataFrame:
     """Dispatches cleaned with sentinel values for consumers of the original table.
 
@@ -123,14 +131,10 @@ def migrate_measure_columns(runner_orders: DataFrame) -> DataFrame:
     return migrate_column(migrated, "duration", "duration_numeric", parse_measure_sql("trim(duration)"))
 
 
-def delivered_order_ids(deliveries: DataFrame) -> DataFrame:
-    """Distinct order ids with at least one delivered dispatch."""
-    return deliveries.where("delivered").select("order_id").distinct()
-
-
 def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Lines whose order has a delivered dispatch; each line once however many.
 
-    A semi join: the line side is never multiplied by repeated dispatches.
+    A semi join: the line side is never multiplied by repeated dispatches, so these need not
+    be collapsed before.
     """
-    return lines.join(delivered_order_ids(deliveries), "order_id", "left_semi")
+    return lines.join(deliveries.where("delivered").select("order_id"), "order_id", "left_semi")

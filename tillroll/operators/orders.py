@@ -68,9 +68,10 @@ def has_change():
 
 def change_breakdown(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     flag = F.when(has_change(), CHANGED).otherwise(UNCHANGED)
+    flagged = lines.select("order_id", "customer_id", flag.alias("change_flag"))
     return (
-        delivered_lines(lines, deliveries)
-        .groupBy("customer_id", flag.alias("change_flag"))
+        delivered_lines(flagged, deliveries)
+        .groupBy("customer_id", "change_flag")
         .agg(F.count(F.lit(1)).alias("total_pizzas"))
     )
 

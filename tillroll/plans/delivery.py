@@ -19,7 +19,7 @@ from tillroll.operators import (
     reports,
     row_ids,
 )
-from tillroll.plans._inputs import DEFAULT_NAMESPACE, deliveries, lines, raw
+from tillroll.plans._inputs import DEFAULT_NAMESPACE, deliveries, dispatches, lines, raw
 from tillroll.session import save_scratch
 from tillroll.sources.sinks import publish_table
 
@@ -47,7 +47,7 @@ def deliveries_per_runner(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivered_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered pizzas per product."""
     return orders.delivered_by_product(
-        lines(spark, source_dir), deliveries(spark, source_dir), raw(spark, source_dir, "pizza_names")
+        lines(spark, source_dir), dispatches(spark, source_dir), raw(spark, source_dir, "pizza_names")
     )
 
 
@@ -58,17 +58,17 @@ def customer_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def largest_delivered_order(spark: SparkSession, source_dir: str, k: int = 1) -> DataFrame:
     """Delivered orders with the most pizzas (top k)."""
-    return orders.largest_delivered_order(lines(spark, source_dir), deliveries(spark, source_dir), k)
+    return orders.largest_delivered_order(lines(spark, source_dir), dispatches(spark, source_dir), k)
 
 
 def change_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered pizzas with and without changes per customer."""
-    return orders.change_breakdown(lines(spark, source_dir), deliveries(spark, source_dir))
+    return orders.change_breakdown(lines(spark, source_dir), dispatches(spark, source_dir))
 
 
 def fully_customised_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered pizzas with both an exclusion and an extra."""
-    return orders.fully_customised_items(lines(spark, source_dir), deliveries(spark, source_dir))
+    return orders.fully_customised_items(lines(spark, source_dir), dispatches(spark, source_dir))
 
 
 def hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def ingredient_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingredient uses in delivered pizzas, exclusions per order."""
     return ingredients.ingredient_usage(
         lines(spark, source_dir),
-        deliveries(spark, source_dir),
+        dispatches(spark, source_dir),
         raw(spark, source_dir, "pizza_recipes"),
         raw(spark, source_dir, "pizza_toppings"),
     )
@@ -248,7 +248,7 @@ def ingredient_usage_per_line(spark: SparkSession, source_dir: str) -> DataFrame
     """Ingredient uses in delivered pizzas, exclusions per line."""
     return ingredients.ingredient_usage_per_line(
         lines(spark, source_dir),
-        deliveries(spark, source_dir),
+        dispatches(spark, source_dir),
         raw(spark, source_dir, "pizza_recipes"),
         raw(spark, source_dir, "pizza_toppings"),
     )
@@ -258,7 +258,7 @@ def delivered_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered revenue at base prices."""
     return pricing.delivered_revenue(
         raw(spark, source_dir, "customer_orders"),
-        deliveries(spark, source_dir),
+        dispatches(spark, source_dir),
         raw(spark, source_dir, "pizza_names"),
         raw(spark, source_dir, "pizza_prices"),
     )
@@ -278,7 +278,7 @@ def revenue_with_extra_fees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered revenue with a fee per extra topping."""
     return pricing.revenue_with_extra_fees(
         lines(spark, source_dir),
-        deliveries(spark, source_dir),
+        dispatches(spark, source_dir),
         raw(spark, source_dir, "pizza_names"),
         raw(spark, source_dir, "pizza_prices"),
         raw(spark, source_dir, "pizza_toppings"),
@@ -359,7 +359,7 @@ def customer_delivered_revenue(spark: SparkSession, source_dir: str) -> DataFram
     """Delivered pizzas and base revenue per customer."""
     return pricing.customer_delivered_revenue(
         raw(spark, source_dir, "customer_orders"),
-        deliveries(spark, source_dir),
+        dispatches(spark, source_dir),
         raw(spark, source_dir, "pizza_names"),
         raw(spark, source_dir, "pizza_prices"),
     )
@@ -415,7 +415,7 @@ def ingredient_demand_forecast(
     toppings = raw(spark, source_dir, "pizza_toppings")
     weekly = save_scratch(
         demand.weekly_topping_use(
-            lines(spark, source_dir), deliveries(spark, source_dir), raw(spark, source_dir, "pizza_recipes"), toppings
+            lines(spark, source_dir), dispatches(spark, source_dir), raw(spark, source_dir, "pizza_recipes"), toppings
         )
     )
     model = publish_table(spark, demand.learn_demand(weekly, toppings, cutoff), namespace, "topping_demand_model")
