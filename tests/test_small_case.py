@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, couriers, ingredients, orders, pricing, profiling, reports
 from tillroll.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
@@ -160,3 +161,15 @@ def test_repeated_dispatches_count_lines_once(shop):
     assert rows(orders.change_breakdown(lines, repeated)) == expected != []
     used = rows(ingredients.ingredient_usage(lines, shop["deliveries"], recipes, toppings))
     assert rows(ingredients.ingredient_usage(lines, repeated, recipes, toppings)) == used != []
+
+
+def test_lines_meet_dispatches_in_all_partitions(spark):
+    lines = spark.range(1000).selectExpr("id AS order_id")
+    deliveries = spark.range(1000).selectExpr("id AS order_id", "true AS delivered")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        parts = cleaning.delivered_lines(lines, deliveries).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -131,10 +131,19 @@ def migrate_measure_columns(runner_orders: DataFrame) -> DataFrame:
     return migrate_column(migrated, "duration", "duration_numeric", parse_measure_sql("trim(duration)"))
 
 
+def by_order(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by order over all shuffle partitions, for joins on the order.
+
+    Order ids compress so well that by their size in the shuffle Spark would merge very many rows
+    into one task, which then has to sort them all. With a fixed number of partitions it doesn't.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
+
+
 def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Lines whose order has a delivered dispatch; each line once however many.
 
     A semi join: the line side is never multiplied by repeated dispatches, so these need not
     be collapsed before.
     """
-    return lines.join(deliveries.where("delivered").select("order_id"), "order_id", "left_semi")
+    return lines.join(by_order(deliveries.where("delivered").select("order_id")), "order_id", "left_semi")
