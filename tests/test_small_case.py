@@ -173,3 +173,16 @@ def test_lines_meet_dispatches_in_all_partitions(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_one_full_label_for_equal_changes(shop, spark, monkeypatch):
+    made, label = [], ingredients._full_labels
+    monkeypatch.setattr(ingredients, "_full_labels", lambda rows, toppings: made.append(rows.count()) or label(rows, toppings))
+    lines = spark.range(60).selectExpr(
+        "id AS order_id", "1 AS pizza_id", "if(id % 2 = 0, array(3, 1, 3), array(1, 3)) AS exclusion_ids",
+        "if(id % 3 = 0, array(2, 3), array(3, 2)) AS extra_ids",
+    )
+    labels = ingredients.ingredient_labels_full(lines, shop["recipes"], shop["toppings"], shop["names"])
+    assert rows(labels) == sorted(((i, "Funghi: Capers, Olives") for i in range(60)), key=repr)
+    # One for the changed pizza and one for each product without changes.
+    assert made == [1, 2]

@@ -221,12 +221,21 @@ def ingredient_labels_full(
 ) -> DataFrame:
     """Per named line, 'Name: ' + its full ingredient list, 'Nx' on repeats.
 
-    Entries are sorted by lower-cased name, then name, then id. Lines without changes take the
-    label of their product, which is made once.
+    Entries are sorted by lower-cased name, then name, then id. A label is made once for every
+    product and set of changes; lines carry only these until they meet their label.
     """
     products = with_recipe(names.select("pizza_id", "pizza_name"), recipes)
-    changed = lines.where(has_change()).join(products, "pizza_id")
-    changed = _full_labels(changed.select("order_id", "pizza_name", _final_ids().alias("_ids")), toppings)
+    # The order of the ids and repeated exclusions don't show in a label.
+    changed = lines.where(has_change()).select(
+        "order_id",
+        "pizza_id",
+        F.array_sort(F.array_distinct("exclusion_ids")).alias("exclusion_ids"),
+        F.array_sort("extra_ids").alias("extra_ids"),
+    )
+    variant = ["pizza_id", "exclusion_ids", "extra_ids"]
+    variants = changed.select(*variant).distinct().join(products, "pizza_id")
+    labels = _full_labels(variants.select(*variant, "pizza_name", _final_ids().alias("_ids")), toppings)
+    changed = changed.join(labels, variant)
     standard = _full_labels(products.select("pizza_id", "pizza_name", F.col("_recipe").alias("_ids")), toppings)
     unchanged = lines.where(~has_change()).join(standard, "pizza_id")
     return changed.select("order_id", "ingredients").unionByName(unchanged.select("order_id", "ingredients"))
