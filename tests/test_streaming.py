@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.functions import udf
 
 from helpers import bag
 from tillroll.operators import cleaning, loyalty, orders
@@ -170,3 +171,23 @@ def test_live_pickup_waits_forget_old_rows(spark, places):
     # State holds the rows of two days, however long the stream runs.
     assert kept[1] == 2 * kept[0] and kept[1:] == [kept[1]] * 5
     assert spark.read.parquet(latest_version(spark, os.path.join(out, "waits"))).count() == 6
+
+
+def test_live_pickup_waits_join_each_batch_once(spark, places, monkeypatch):
+    src, out, ckpt = places
+    lines, dispatches = os.path.join(src, "lines"), os.path.join(src, "dispatches")
+    rows = [(i, 1, 1, None, None, datetime(2021, 3, 1, 12)) for i in range(50)]
+    spark.createDataFrame(rows, CUSTOMER_ORDERS).write.parquet(lines)
+    rows = [(i, 1, "2021-03-01 12:30:00", None, None, None) for i in range(50)]
+    spark.createDataFrame(rows, RUNNER_ORDERS).write.parquet(dispatches)
+    joined, match = spark.sparkContext.accumulator(0), waits.match_pickups
+
+    @udf("boolean")
+    def counted(order):
+        joined.add(1)
+        return True
+
+    counted = counted.asNondeterministic()
+    monkeypatch.setattr(waits, "match_pickups", lambda *streams: match(*streams).where(counted("order_id")))
+    assert waits.live_pickup_waits(spark, lines, dispatches, out, ckpt).first().deliveries == 50
+    assert joined.value == 50
