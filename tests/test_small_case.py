@@ -163,16 +163,18 @@ def test_repeated_dispatches_count_lines_once(shop):
     assert rows(ingredients.ingredient_usage(lines, repeated, recipes, toppings)) == used != []
 
 
-def test_lines_meet_dispatches_in_all_partitions(spark):
-    lines = spark.range(1000).selectExpr("id AS order_id")
-    deliveries = spark.range(1000).selectExpr("id AS order_id", "true AS delivered")
+def test_lines_meet_dispatches_in_all_partitions(spark, capsys):
+    lines = spark.range(1000).selectExpr("id AS order_id", "id AS customer_id")
+    deliveries = spark.range(1000).selectExpr("id AS order_id", "true AS delivered", "2.5D AS distance_km")
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
         parts = cleaning.delivered_lines(lines, deliveries).select(F.spark_partition_id()).distinct().count()
+        couriers.avg_distance_per_customer(lines, deliveries).explain()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
 def test_one_full_label_for_equal_changes(shop, spark, monkeypatch):

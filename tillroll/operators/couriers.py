@@ -20,6 +20,7 @@ from tillroll.functions.numeric import (
     to_units,
     units_to_decimal,
 )
+from tillroll.operators.cleaning import by_order
 from tillroll.operators.profiling import earliest_order_times
 
 # Courier sign-up weeks start on Fridays, counted from this anchor.
@@ -177,7 +178,7 @@ def avg_distance_per_customer(lines: DataFrame, deliveries: DataFrame) -> DataFr
     """
     km = "CASE WHEN delivered THEN coalesce(distance_km, CAST(0 AS DOUBLE)) ELSE CAST(0 AS DOUBLE) END"
     per_customer = (
-        lines.select("order_id", "customer_id")
+        by_order(lines.select("order_id", "customer_id"))
         .join(deliveries.select("order_id", "delivered", "distance_km"), "order_id")
         .groupBy("customer_id")
         .agg(F.sum(to_units(km, MEASURE_SCALE)).alias("s"), F.count(F.lit(1)).alias("n"))
