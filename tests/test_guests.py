@@ -111,6 +111,19 @@ def test_sales_cube(spark):
     assert len({key[0] for key in found}) == 8
 
 
+def test_subtotals_count_customers_where_they_lie(spark, capsys):
+    ledger = spark.range(100).selectExpr(
+        "string(id) AS customer_id",
+        "date_add(DATE'2021-01-05', int(id)) AS order_date",
+        "if(id < 50, 'Soup', 'Tea') AS product_name",
+        "3 AS price",
+        "if(id < 70, 'N', 'Y') AS member",
+    )
+    guests.sales_cube(ledger).explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert sum("customer_id" in line and "month" in line for line in moves) == 1
+
+
 def at(text):
     return text and dt.datetime.fromisoformat(f"2022-{text}")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,32 +94,37 @@ def lapsed_customers(sales: DataFrame, factor: int = LAPSE_FACTOR, min_visits: i
 def sales_cube(ledger: DataFrame) -> DataFrame:
     """Items, customers and amount by month, product and membership, with every subtotal.
 
-    The ledger is first reduced to one row per customer and finest group, so that only these are
-    counted again for each of the eight ways to group.
+    The ledger is first reduced to one row per customer and finest group. All rows of a customer
+    then lie together, so the eight ways to group count each customer once without moving rows again.
     """
-    columns = ["month", "product_name", "member"]
+    columns = {"month": "month", "product_name": "product", "member": "member"}
     finest = (
         ledger.withColumn("month", F.trunc("order_date", "month"))
         .groupBy(*columns, "customer_id")
         .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("amount"))
     )
-    names = [F.when(F.grouping(c) == 0, F.lit(name)) for c, name in zip(columns, ("month", "product", "member"))]
-    grouped_by = F.concat_ws("+", *names)
+    ways = [
+        F.struct(
+            F.lit("+".join(columns[c] for c in way) or "all").alias("grouped_by"),
+            *(F.when(F.lit(c in way), F.col(c)).alias(c) for c in columns),
+        )
+        for n in range(len(columns) + 1)
+        for way in combinations(columns, n)
+    ]
+    groups = ["grouped_by", *columns]
+    # A fixed number: Spark would merge parts by their size before each row becomes eight.
+    parts = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        finest.cube(*columns)
+        finest.repartition(parts, "customer_id")
+        .select("customer_id", "items", "amount", F.inline(F.array(*ways)))
+        .groupBy("customer_id", *groups)
+        .agg(F.sum("items").alias("items"), F.sum("amount").alias("amount"))
+        .groupBy(*groups)
         .agg(
-            grouped_by.alias("grouped_by"),
             F.sum("items").alias("items"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.count("customer_id").alias("customers"),
             F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("amount"),
         )
-        .select(
-            F.when(F.col("grouped_by") == "", "all").otherwise(F.col("grouped_by")).alias("grouped_by"),
-            *columns,
-            "items",
-            "customers",
-            "amount",
-        )
     )
 
 
